@@ -31,7 +31,8 @@ from marquee.plans.movies import (
     score_components,
     top_by_score,
 )
-from marquee.sources.tables import read_table
+from marquee.session import new_work_folder
+from marquee.sources.tables import read_table, write_table
 from marquee.sources.text import drop_header_lines, split_fields
 
 # Score components in long form: label and wide column.
@@ -236,3 +237,31 @@ def director_component_scores_long_job(spark: SparkSession, folder: str) -> Data
 
 def validate_movie_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     return validate_movie_lines(_lines(spark, folder))
+
+
+def movie_lines_to_table_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Parse raw lines into a typed movie table, setting aside bad lines.
+
+    One pass over the lines writes both outcomes as one Parquet table
+    partitioned by ``status``: ``<out>/status=parsed`` holds the typed
+    records (file_name, line_no and the 28 fields) and
+    ``<out>/status=quarantined`` holds the lines that could not be parsed
+    (file_name, line_no, value).  Returns the parsed records.
+    """
+    out = out or new_work_folder(spark, "movie-lines-table")
+    parsed = parse_movie_lines(_lines(spark, folder))
+    record_cols = [F.when(F.col("parsed"), F.col(c)).alias(c) for c in L.MOVIE_COLUMNS]
+    staged = parsed.select(
+        "file_name",
+        "line_no",
+        *record_cols,
+        F.when(~F.col("parsed"), F.col("value")).alias("value"),
+        F.when(F.col("parsed"), F.lit("parsed")).otherwise(F.lit("quarantined")).alias("status"),
+    )
+    write_table(staged, out, partition_by=("status",))
+    return spark.read.parquet(f"{out}/status=parsed").select("file_name", "line_no", *L.MOVIE_COLUMNS)
+
+
+def quarantined_lines(spark: SparkSession, out: str) -> DataFrame:
+    """The lines ``movie_lines_to_table_job`` set aside under ``out``."""
+    return spark.read.parquet(f"{out}/status=quarantined").select("file_name", "line_no", "value")
