@@ -176,6 +176,17 @@ def score_components(inputs: DataFrame, key: str) -> DataFrame:
     # two uses into two different aggregates, each with its own scan.
     ensure_checkpoint_folder(inputs.sparkSession)
     metrics = key_metrics(inputs, key, with_maxima=True).checkpoint(eager=True)
+    return scores_from_metrics(metrics, key)
+
+
+def scores_from_metrics(metrics: DataFrame, key: str) -> DataFrame:
+    """Scale per-key metrics (from ``key_metrics(..., with_maxima=True)``) by
+    the global maxima and add the components.
+
+    The global maximum of each measure is the maximum of the per-key maxima;
+    it is one row, broadcast to every key.  ``metrics`` is read twice, so it
+    should be a stored or cached table.
+    """
     maxima = global_maxima(metrics, {name: f"_{name}" for name in MAXIMUM_OF})
     scored = attach_scalars(metrics, maxima)
     rating = F.when(F.col("total_reviews") == 0, F.lit(0.0)).otherwise(
@@ -198,7 +209,12 @@ def leaderboard_order(key: str, score: str = "total_score") -> list[Column]:
 
 def top_by_score(inputs: DataFrame, key: str, k: int = TOP) -> DataFrame:
     """The ``k`` keys with the highest composite score: rank, key, total_score."""
-    totals = score_components(inputs, key).select(key, "total_score")
+    return top_scores(score_components(inputs, key), key, k)
+
+
+def top_scores(scores: DataFrame, key: str, k: int = TOP) -> DataFrame:
+    """The ``k`` best rows of a scored table: rank, key, total_score."""
+    totals = scores.select(key, "total_score")
     return top_k(totals, leaderboard_order(key), k).select("rank", key, "total_score")
 
 
