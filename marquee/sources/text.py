@@ -84,15 +84,21 @@ def write_line_files(
     order_col: str = "line_no",
     value_col: str = "value",
     mode: str = "errorifexists",
+    lines_per_task: int = 1_000_000,
 ) -> None:
-    """Write each source file's lines as one plain text file, in line order.
+    """Write each source file's lines as plain text, in line order.
 
     Lines are written byte for byte (empty lines kept, nothing quoted), one
-    per line, under ``<path>/<file_col>=<name>/``.  All lines of one source
-    file go to one task, so each file is written whole by one writer.
+    per line, under ``<path>/<file_col>=<name>/``.  Lines are grouped into
+    blocks of ``lines_per_task`` consecutive line numbers of one file, and
+    each block is written whole, in order, by one task.  A file of up to
+    ``lines_per_task`` lines is therefore one text file; a larger one is
+    spread over several tasks and part files instead of loading one task
+    with all of it.
     """
+    block = F.floor(F.col(order_col) / F.lit(lines_per_task))
     (
-        lines.repartition(file_col)
+        lines.repartition(F.col(file_col), block)
         .sortWithinPartitions(file_col, order_col)
         .select(file_col, value_col)
         .write.mode(mode)

@@ -30,6 +30,11 @@ from marquee.functions.scoring import profit_ratio, review_weight
 from marquee.functions.text import trim_key
 from marquee.plans import layout as L
 from marquee.plans.lines import eligible_lines, field, line_fields
+from marquee.session import ensure_checkpoint_folder
+
+# New batch ids up to this many are broadcast to filter the lines; beyond
+# it the lines are joined to them with a shuffle instead.
+BROADCAST_BATCH_IDS = 100_000
 
 # Columns of the stored director table.
 SUM_COLUMNS = (
@@ -116,9 +121,19 @@ def merge_batches(spark: SparkSession, lines: DataFrame, store: str, batch_col:
     """
     version, folder = _latest_version(spark, store)
     applied = applied_batches(spark, store).withColumnRenamed("file_name", batch_col)
-    fresh = lines.join(applied, batch_col, "left_anti")
-    if fresh.limit(1).count() == 0:
+    # Decide on batch ids first (one row per batch; stored once because three
+    # steps read them), then keep the lines of the new ones.  A counted, small
+    # id list is broadcast, so the lines are filtered where they are read and
+    # one very large batch never lands in a single task.  A longer list is
+    # joined with a shuffle, where Spark's adaptive skew handling splits an
+    # oversized batch.
+    ensure_checkpoint_folder(spark)
+    fresh_ids = lines.select(batch_col).distinct().join(applied, batch_col, "left_anti").checkpoint(eager=True)
+    fresh_count = fresh_ids.count()
+    if fresh_count == 0:
         return director_table(spark, store)
+    ids = F.broadcast(fresh_ids) if fresh_count <= BROADCAST_BATCH_IDS else fresh_ids
+    fresh = lines.join(ids, batch_col, "left_semi")
 
     current = director_table(spark, store)
     merged = (
@@ -128,7 +143,7 @@ def merge_batches(spark: SparkSession, lines: DataFrame, store: str, batch_col:
     )
     target = f"{store}/versions/v{version + 1:010d}-{uuid.uuid4().hex}"
     merged.write.parquet(f"{target}/table")
-    batches = fresh.select(F.col(batch_col).alias("file_name")).distinct()
+    batches = fresh_ids.select(F.col(batch_col).alias("file_name"))
     applied.withColumnRenamed(batch_col, "file_name").unionByName(batches).distinct().write.parquet(f"{target}/applied")
     commit = spark.createDataFrame([(version + 1, target)], "version bigint, folder string")
     commit.write.mode("append").parquet(f"{store}/commits")
