@@ -22,14 +22,20 @@ def text_line_scan(spark: SparkSession, path: str, line_sep: str = "\n") -> Data
     return spark.read.option("lineSep", line_sep).text(path)
 
 
-def drop_header_lines(lines: DataFrame, header: str, value_col: str = "value") -> DataFrame:
+def drop_header_lines(lines: DataFrame, header: str | None = None, value_col: str = "value") -> DataFrame:
     """Drop every line whose text equals ``header``, wherever it occurs.
 
     Files that were concatenated keep their header lines in the middle; all
-    of them go.  The header is given, not read from the data, so no action
-    runs on the driver and the result does not depend on which line happens
-    to come first.
+    of them go.  Pass the header when it is known (the movie jobs do), so no
+    action runs on the driver.  Without it, the first line of ``lines`` is
+    fetched (one row) and taken as the header; that is only meaningful when
+    the input has a defined first line, such as one file read in order.
     """
+    if header is None:
+        first = lines.select(value_col).first()
+        if first is None:
+            return lines
+        header = first[0]
     return lines.filter(F.col(value_col) != F.lit(header))
 
 
