@@ -20,11 +20,16 @@ from marquee.sources.csv import csv_header_scan, csv_positional_scan
 from marquee.sources.text import text_line_scan
 
 
-def movies_from_csv(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
+# Files read to infer column types; every file is still read for the data.
+INFER_FILES = 16
+
+
+def movies_from_csv(spark: SparkSession, path: str, infer_files: int | None = INFER_FILES) -> DataFrame:
     """A movie table from CSV files with a header: names from the header,
-    numeric types inferred and then widened to the layout's types; the text
-    fields stay text whatever they look like."""
-    raw = csv_header_scan(spark, path, text_columns=TEXT_COLUMNS, sampling_ratio=sampling_ratio)
+    types inferred from the text of up to ``infer_files`` files (all files
+    with ``None``), then brought to the layout's types - numbers widened or
+    read leniently, the text fields kept as text whatever they look like."""
+    raw = csv_header_scan(spark, path, text_columns=TEXT_COLUMNS, infer_files=infer_files)
     return table_jobs.conform_types(raw)
 
 

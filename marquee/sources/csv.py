@@ -70,23 +70,33 @@ def csv_header_scan(
     text_columns: Iterable[str] = (),
     sampling_ratio: float = 1.0,
     multi_line: bool = True,
+    infer_files: int | None = None,
     **options: str,
 ) -> DataFrame:
     """Read CSV with column names from the header and inferred types.
 
     With ``schema`` the files are read once with those types.  Without it,
-    types are inferred from the text (over ``sampling_ratio`` of the rows),
-    then small numeric types are widened (int to bigint, float to double)
-    and ``text_columns`` are kept as strings whatever they look like, so
-    that a column of digit-only names is not misread as numbers.  The data
-    is then read with that schema.
+    types are inferred from the text, then small numeric types are widened
+    (int to bigint, float to double) and ``text_columns`` are kept as
+    strings whatever they look like, so that a column of digit-only names is
+    not misread as numbers.  The data is then read with that schema.
+
+    Inference reads ``sampling_ratio`` of the rows of every file, or, with
+    ``infer_files``, only the first that many files (by name) - a bounded
+    read however much data there is.  A sample can only see narrower types
+    than the whole, which is what the widening is for; callers that need
+    exact types should also cast the columns they use.
     """
     if schema is None:
+        sample = path
+        if infer_files:
+            listed = sorted(_reader(spark, True, multi_line, options).schema("_line string").csv(path).inputFiles())
+            sample = listed[:infer_files] or path
         inferred = (
             _reader(spark, True, multi_line, options)
             .option("inferSchema", "true")
             .option("samplingRatio", str(sampling_ratio))
-            .csv(path)
+            .csv(sample)
             .schema
         )
         keep_text = set(text_columns)

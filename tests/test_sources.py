@@ -91,3 +91,15 @@ def test_jobs_on_files_match_jobs_on_tables(spark, small_dir):
         files.top_directors_from_text_files(spark, texts).collect(),
         text_jobs.top_directors_text(lines).collect(),
     )
+
+
+def test_inference_from_a_few_files_reads_every_file(spark, small_dir):
+    movies = read_table(spark, small_dir, "movie_metadata")
+    out = fresh("many-files")
+    write_csv(movies, out, header=True, max_records_per_file=500)
+    back = files.movies_from_csv(spark, out, infer_files=2)
+    assert back.count() == movies.count()
+    assert [f.dataType for f in back.schema.fields] == [f.dataType for f in movies.schema.fields]
+    assert_rows_match(
+        table_jobs.rating_by_language(back).collect(), table_jobs.rating_by_language(movies).collect()
+    )
