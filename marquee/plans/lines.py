@@ -24,7 +24,6 @@ from marquee.operators.aggregate import group_mean, group_sum
 from marquee.operators.combine import stack_columns
 from marquee.plans import layout as L
 from marquee.plans.movies import (
-    COMPONENTS,
     ELIGIBLE_COLOR,
     MIN_CRITICS,
     TOP,
@@ -88,21 +87,34 @@ def text_score_inputs(fields: DataFrame) -> DataFrame:
     """Per-line score inputs of eligible lines, keyed by trimmed director name.
 
     Columns as the table jobs' score inputs, with every measure a double:
-    a raw field may hold any number the line's writer printed.
+    a raw field may hold any number the line's writer printed.  Each field
+    is parsed once, in its own projection; the weight and profit are then
+    computed from the parsed values.
     """
     rows = eligible_lines(fields)
-    weight = review_weight(_number(L.CRITICS), _number(L.VOTED_USERS), _number(L.USER_REVIEWS))
-    rating = _number(L.RATING)
-    return rows.select(
+    parsed = rows.select(
         trim_key(field(L.DIRECTOR)).alias("director_name"),
-        rating.alias("imdb_score"),
-        weight.alias("review_weight"),
-        weighted_score(rating, weight).alias("weighted_score"),
-        profit_ratio(_number(L.GROSS), _number(L.BUDGET)).alias("percent_profit"),
+        _number(L.RATING).alias("rating"),
+        _number(L.CRITICS).alias("critics"),
+        _number(L.VOTED_USERS).alias("voted_users"),
+        _number(L.USER_REVIEWS).alias("user_reviews"),
+        _number(L.GROSS).alias("gross"),
+        _number(L.BUDGET).alias("budget"),
         _number(L.DIRECTOR_LIKES).alias("director_facebook_likes"),
         _number(L.CAST_LIKES).alias("cast_total_facebook_likes"),
         _number(L.MOVIE_LIKES).alias("movie_facebook_likes"),
     )
+    weight = review_weight("critics", "voted_users", "user_reviews")
+    return parsed.select(
+        "director_name",
+        F.col("rating").alias("imdb_score"),
+        weight.alias("review_weight"),
+        weighted_score("rating", weight).alias("weighted_score"),
+        profit_ratio("gross", "budget").alias("percent_profit"),
+        "director_facebook_likes",
+        "cast_total_facebook_likes",
+        "movie_facebook_likes",
+    )
 
 
 # ---------------------------------------------------------------- jobs on DataFrames
