@@ -48,8 +48,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_folder(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint`` has somewhere to write."""
-    shared_folder(spark)
+    """Make sure ``DataFrame.checkpoint`` has somewhere to write.
+
+    When the folder is only named in the session's settings, the Spark
+    context is pointed at it too.
+    """
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
 
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
