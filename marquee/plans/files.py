@@ -6,7 +6,11 @@
 * Plain text files of CSV lines with header lines, read one row per line.
 
 Each reads the files with Spark's own readers and hands the DataFrame to
-the same job that runs on the stored tables, so the answers agree.
+the same job that runs on the stored tables, so the answers agree.  CSV
+files are read with quoted line breaks allowed (``multi_line``), which
+reads each file in one task: right for files of bounded size such as
+``write_csv`` makes; pass ``multi_line=False`` to split large files of
+single-line records between tasks.
 """
 
 from __future__ import annotations
@@ -24,28 +28,30 @@ from marquee.sources.text import text_line_scan
 INFER_FILES = 16
 
 
-def movies_from_csv(spark: SparkSession, path: str, infer_files: int | None = INFER_FILES) -> DataFrame:
+def movies_from_csv(
+    spark: SparkSession, path: str, infer_files: int | None = INFER_FILES, multi_line: bool = True
+) -> DataFrame:
     """A movie table from CSV files with a header: names from the header,
     types inferred from the text of up to ``infer_files`` files (all files
     with ``None``), then brought to the layout's types - numbers widened or
     read leniently, the text fields kept as text whatever they look like."""
-    raw = csv_header_scan(spark, path, text_columns=TEXT_COLUMNS, infer_files=infer_files)
+    raw = csv_header_scan(spark, path, text_columns=TEXT_COLUMNS, infer_files=infer_files, multi_line=multi_line)
     return table_jobs.conform_types(raw)
 
 
-def faces_by_color_from_csv(spark: SparkSession, path: str) -> DataFrame:
+def faces_by_color_from_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Faces per color from headerless CSV files read positionally as text."""
-    return table_jobs.faces_by_color(csv_positional_scan(spark, path))
+    return table_jobs.faces_by_color(csv_positional_scan(spark, path, multi_line=multi_line))
 
 
-def rating_by_language_from_csv(spark: SparkSession, path: str) -> DataFrame:
+def rating_by_language_from_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Mean rating per language from CSV files with a header."""
-    return table_jobs.rating_by_language(movies_from_csv(spark, path))
+    return table_jobs.rating_by_language(movies_from_csv(spark, path, multi_line=multi_line))
 
 
-def top_directors_from_csv(spark: SparkSession, path: str, k: int = table_jobs.TOP) -> DataFrame:
+def top_directors_from_csv(spark: SparkSession, path: str, k: int = table_jobs.TOP, multi_line: bool = True) -> DataFrame:
     """The ``k`` best directors from CSV files with a header."""
-    return table_jobs.top_directors(movies_from_csv(spark, path), k)
+    return table_jobs.top_directors(movies_from_csv(spark, path, multi_line=multi_line), k)
 
 
 def top_directors_from_text_files(spark: SparkSession, path: str, k: int = table_jobs.TOP) -> DataFrame:

@@ -26,6 +26,12 @@ ROUND_TRIP_OPTIONS = {
     "lineSep": "\n",
 }
 
+# Spark's reader turns both an empty field and a quoted empty string ("")
+# into NULL when its null text is the empty string.  Reading with a null text
+# that data does not hold makes the parser return it only for unquoted empty
+# fields, which then read as NULL, while "" stays an empty string.
+_READ_NULL = "\u0000\u0001null\u0001\u0000"
+
 _WIDER = {
     T.ByteType(): T.LongType(),
     T.ShortType(): T.LongType(),
@@ -58,7 +64,8 @@ def write_csv(
 
 
 def _reader(spark: SparkSession, header: bool, multi_line: bool, options: dict):
-    reader = spark.read.options(**ROUND_TRIP_OPTIONS).option("header", str(header).lower())
+    reader = spark.read.options(**ROUND_TRIP_OPTIONS).option("nullValue", _READ_NULL)
+    reader = reader.option("header", str(header).lower())
     reader = reader.option("multiLine", str(multi_line).lower())
     return reader.options(**options)
 
@@ -69,7 +76,7 @@ def csv_header_scan(
     schema: T.StructType | None = None,
     text_columns: Iterable[str] = (),
     sampling_ratio: float = 1.0,
-    multi_line: bool = True,
+    multi_line: bool = False,
     infer_files: int | None = None,
     **options: str,
 ) -> DataFrame:
@@ -81,6 +88,10 @@ def csv_header_scan(
     strings whatever they look like, so that a column of digit-only names is
     not misread as numbers.  The data is then read with that schema.
 
+    ``multi_line=True`` reads quoted values that span lines; each file is
+    then read by one task, so use it for files of bounded size (such as
+    ``write_csv`` makes).  Without it, large files are split between tasks.
+
     Inference reads ``sampling_ratio`` of the rows of every file, or, with
     ``infer_files``, only the first that many files (by name) - a bounded
     read however much data there is.  A sample can only see narrower types
@@ -114,9 +125,12 @@ def csv_header_scan(
 
 
 def csv_positional_scan(
-    spark: SparkSession, path: str, multi_line: bool = True, **options: str
+    spark: SparkSession, path: str, multi_line: bool = False, **options: str
 ) -> DataFrame:
-    """Read headerless CSV as text columns ``_c0`` .. ``_cN``; nothing is cast."""
+    """Read headerless CSV as text columns ``_c0`` .. ``_cN``; nothing is cast.
+
+    ``multi_line`` as for ``csv_header_scan``.
+    """
     return (
         _reader(spark, False, multi_line, options)
         .option("inferSchema", "false")

@@ -26,7 +26,7 @@ def test_positional_csv_round_trip_keeps_every_value(spark, odd_dir):
     records = read_table(spark, odd_dir, "movie_fields")
     out = fresh("fields-csv")
     write_csv(records, out, header=False)
-    back = csv_positional_scan(spark, out)
+    back = csv_positional_scan(spark, out, multi_line=True)
     assert back.columns == records.columns
     assert_rows_match(back.collect(), records.collect())
 
@@ -41,6 +41,15 @@ def test_header_csv_round_trip_keeps_every_value(spark, odd_dir):
     assert_rows_match(back.collect(), movies.collect())
 
 
+def test_quoted_line_breaks_survive(spark):
+    # Made-up values with line breaks, quotes and padding.
+    df = spark.createDataFrame([("a\nb", ' "q" '), ("c\r\nd", None), ("", "x,y")], "s string, t string")
+    out = fresh("breaks")
+    write_csv(df, out, header=True)
+    back = csv_header_scan(spark, out, schema=df.schema, multi_line=True)
+    assert_rows_match(back.collect(), df.collect())
+
+
 def test_inferred_types_keep_text_columns_text(spark):
     df = spark.createDataFrame([("1900", "7"), ("2001", "8")], "director_name string, num_faces string")
     out = fresh("digits")
