@@ -23,10 +23,12 @@ from marquee.functions.text import trim_key, unquote_field
 from marquee.operators.aggregate import group_mean, group_sum
 from marquee.operators.combine import stack_columns
 from marquee.plans import layout as L
+from marquee.operators.rank import global_rank
 from marquee.plans.movies import (
     ELIGIBLE_COLOR,
     MIN_CRITICS,
     TOP,
+    leaderboard_order,
     score_components,
     top_by_score,
 )
@@ -153,6 +155,18 @@ def top_directors_text(lines: DataFrame, header: str = L.HEADER_LINE, k: int = T
     return best.select("rank", "director_name", round_score("total_score").alias("total_score"))
 
 
+def director_rankings_text(lines: DataFrame, header: str = L.HEADER_LINE) -> DataFrame:
+    """Every director (trimmed name) with an eligible line, ranked 1..n.
+
+    Ranked on the exact composite total, descending with NULL last, then by
+    name; the reported total is rounded to cents like the top ten's.  The
+    first ten rows are ``top_directors_text``.
+    """
+    totals = score_components(text_score_inputs(line_fields(lines, header)), "director_name")
+    ranked = global_rank(totals.select("director_name", "total_score"), leaderboard_order("director_name"))
+    return ranked.select("rank", "director_name", round_score("total_score").alias("total_score"))
+
+
 def director_component_scores_long(lines: DataFrame, header: str = L.HEADER_LINE) -> DataFrame:
     """Each director's five scaled components as rows (director, component, score)."""
     wide = score_components(text_score_inputs(line_fields(lines, header)), "director_name")
@@ -243,6 +257,10 @@ def top_directors_text_job(spark: SparkSession, folder: str) -> DataFrame:
     return top_directors_text(_lines(spark, folder))
 
 
+def director_rankings_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    return director_rankings_text(_lines(spark, folder))
+
+
 def director_component_scores_long_job(spark: SparkSession, folder: str) -> DataFrame:
     return director_component_scores_long(_lines(spark, folder))
 
