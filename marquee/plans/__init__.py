@@ -10,13 +10,13 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The SQL text stating what job ``name`` returns."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql_names() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+def expected_sql_names() -> list[str]:
+    """Names of the jobs that have SQL stating their result."""
     return sorted(
         p.name[: -len(".sql")]
         for p in resources.files(__package__).iterdir()

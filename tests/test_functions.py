@@ -105,7 +105,7 @@ def test_printed_numbers(spark):
 # ---------------------------------------------------------------- splitting
 
 
-def reference_split(line: str) -> list[str]:
+def regex_split(line: str) -> list[str]:
     return re.split(FIELD_SEPARATOR.replace("*+", "*"), line) if line else [""]
 
 
@@ -132,7 +132,7 @@ CASES = [
 def test_split_line_cases(spark):
     df = one_column(spark, CASES)
     got = values_of(df, split_line("v"))
-    assert got == [reference_split(c) for c in CASES]
+    assert got == [regex_split(c) for c in CASES]
 
 
 @settings(max_examples=30, deadline=None)
