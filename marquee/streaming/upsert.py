@@ -148,3 +148,39 @@ def merge_batches(spark: SparkSession, lines: DataFrame, store: str, batch_col:
     commit = spark.createDataFrame([(version + 1, target)], "version bigint, folder string")
     commit.write.mode("append").parquet(f"{store}/commits")
     return spark.read.parquet(f"{target}/table")
+
+
+def merge_arriving_files(
+    spark: SparkSession,
+    landing: str,
+    store: str,
+    checkpoint: str,
+    pattern: str = "*/*.txt",
+    available_now: bool = True,
+    max_files_per_batch: int | None = None,
+):
+    """Merge CSV line files into the store as they arrive under ``landing``.
+
+    Each micro-batch merges the lines of the files it took, one batch per
+    file (its path is the batch id).  The stream's checkpoint records which
+    files were taken and the store's ledger which were merged, so a
+    micro-batch that runs again after a failure changes nothing.
+    """
+    reader = spark.readStream.format("text").option("lineSep", "\n")
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    lines = reader.load(f"{landing.rstrip('/')}/{pattern}").select(
+        F.col("_metadata.file_path").alias("file_name"), "value"
+    )
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        # The merge reads the batch more than once (ids, then lines).
+        batch = batch.persist()
+        try:
+            merge_batches(spark, batch, store)
+        finally:
+            batch.unpersist()
+
+    query = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="30 seconds")
+    return query.start()

@@ -90,3 +90,27 @@ def test_unfinished_merge_is_ignored(spark, small_dir):
     assert_rows_match(upsert.director_table(spark, store).collect(), upsert.batch_sums(first).collect())
     upsert.merge_batches(spark, second, store)
     assert_rows_match(upsert.director_table(spark, store).collect(), upsert.batch_sums(lines).collect())
+
+
+def test_merge_as_files_arrive(spark, small_dir):
+    lines = split_into_files(read_table(spark, small_dir, "movie_lines"), files=3)
+    base = workdir("merge-stream")
+    landing, store, checkpoint = (os.path.join(base, n) for n in ("landing", "store", "checkpoint"))
+    for wave in waves(lines, 2):
+        write_line_files(wave, landing, mode="append")
+        upsert.merge_arriving_files(spark, landing, store, checkpoint, max_files_per_batch=2).awaitTermination()
+    upsert.merge_arriving_files(spark, landing, store, checkpoint).awaitTermination()
+    assert_rows_match(upsert.director_table(spark, store).collect(), upsert.batch_sums(lines).collect())
+
+
+def test_a_replayed_batch_is_published_once(spark):
+    from marquee.streaming.publish import latest_snapshot, snapshot_writer
+
+    out = os.path.join(workdir("snapshots"), "published")
+    write = snapshot_writer(out)
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
+    second = spark.createDataFrame([("a", 3), ("b", 5)], "k string, n long")
+    write(first, 0)
+    write(second, 1)
+    write(second, 1)
+    assert_rows_match(latest_snapshot(spark, out, ["k"]).collect(), [("a", 3), ("b", 5)])
