@@ -36,6 +36,10 @@ EXACT_DECIMAL_PATTERN = r"-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 
 BLANK_PATTERN = r"^\s*$"
 
+# Every character from U+0000 to U+0020: the set stripped from keys and
+# from around numbers in raw fields.
+CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x21))
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -117,6 +121,3 @@ def parse_or_zero(c: Column | str, kind: str = "bigint") -> Column:
         .otherwise(bad)
     )
 
-
-# Every character from U+0000 to U+0020: the set stripped from keys.
-CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x21))

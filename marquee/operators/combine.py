@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row table (such as global maxima) to every row.
 
-    ``one_row`` must be a global aggregate (``df.agg(...)`` with no grouping),
-    which always has exactly one row; that bound is what makes it safe to
-    broadcast it to every task instead of shuffling ``df``.
+    Each column becomes a scalar subquery: Spark computes ``one_row`` once
+    (subqueries over the same table are merged into one), then uses the
+    values as constants in every task.  No join is planned and ``df`` is not
+    moved.  ``one_row`` should be a global aggregate (``df.agg(...)`` with no
+    grouping), which always has exactly one row; more than one row is an
+    error.
     """
-    return df.crossJoin(F.broadcast(one_row))
+    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
 
 
 def union_scores(*tables: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ The leaderboard ("composite score") works on any grouping key:
 4. The global maximum of each measure is the maximum of the per-key
    maxima.  The grouped table is checkpointed to the shared folder, so the
    maxima and the scaling both read it and the input is scanned and
-   shuffled once.  The one-row maxima are broadcast to every grouped row.
+   shuffled once.  The one-row maxima reach every grouped row as constants
+   (scalar subqueries), with no join.
 5. Each value is scaled so that the maximum is 100, and the five are added.
 """
 
@@ -184,7 +185,7 @@ def scores_from_metrics(metrics: DataFrame, key: str) -> DataFrame:
     the global maxima and add the components.
 
     The global maximum of each measure is the maximum of the per-key maxima;
-    it is one row, broadcast to every key.  ``metrics`` is read twice, so it
+    it is one row, read as constants by every key.  ``metrics`` is read twice, so it
     should be a stored or cached table.
     """
     maxima = global_maxima(metrics, {name: f"_{name}" for name in MAXIMUM_OF})

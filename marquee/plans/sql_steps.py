@@ -3,8 +3,9 @@
 SQL users often build a report as a series of views, each reading the one
 before.  This is the leaderboard in that form, run through ``staged_views``;
 Spark inlines the views and optimises the chain as one query, so it returns
-the same rows as ``movies.top_directors``.  View names carry a unique suffix
-so that concurrent runs in one session do not collide.
+the same rows as ``movies.top_directors``.  The maxima are read as scalar
+subqueries, which Spark merges into one and computes once.  View names carry
+a unique suffix so that concurrent runs in one session do not collide.
 """
 
 from __future__ import annotations
@@ -66,12 +67,16 @@ LEADERBOARD_STEPS = (
         "scaled",
         """SELECT director_name,
                   try_divide(CASE WHEN total_reviews = 0 THEN 0.0 ELSE total_weighted_score / total_reviews END,
-                             max_rating) * 100 AS rating_score,
-                  CASE WHEN max_profit = 0 THEN 0.0 ELSE avg_profit / max_profit * 100 END AS profit_score,
-                  CASE WHEN max_director_likes = 0 THEN 0.0 ELSE avg_director_likes / max_director_likes * 100 END AS director_likes_score,
-                  CASE WHEN max_cast_likes = 0 THEN 0.0 ELSE avg_cast_likes / max_cast_likes * 100 END AS cast_likes_score,
-                  CASE WHEN max_movie_likes = 0 THEN 0.0 ELSE avg_movie_likes / max_movie_likes * 100 END AS movie_likes_score
-           FROM director_totals_{n} CROSS JOIN maxima_{n}""",
+                             (SELECT max_rating FROM maxima_{n})) * 100 AS rating_score,
+                  CASE WHEN (SELECT max_profit FROM maxima_{n}) = 0 THEN 0.0
+                       ELSE avg_profit / (SELECT max_profit FROM maxima_{n}) * 100 END AS profit_score,
+                  CASE WHEN (SELECT max_director_likes FROM maxima_{n}) = 0 THEN 0.0
+                       ELSE avg_director_likes / (SELECT max_director_likes FROM maxima_{n}) * 100 END AS director_likes_score,
+                  CASE WHEN (SELECT max_cast_likes FROM maxima_{n}) = 0 THEN 0.0
+                       ELSE avg_cast_likes / (SELECT max_cast_likes FROM maxima_{n}) * 100 END AS cast_likes_score,
+                  CASE WHEN (SELECT max_movie_likes FROM maxima_{n}) = 0 THEN 0.0
+                       ELSE avg_movie_likes / (SELECT max_movie_likes FROM maxima_{n}) * 100 END AS movie_likes_score
+           FROM director_totals_{n}""",
     ),
     (
         "leaderboard",

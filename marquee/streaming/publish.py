@@ -42,6 +42,7 @@ def snapshot_writer(out: str, shape: Callable[[DataFrame], DataFrame] | None = N
 def latest_snapshot(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
     """The rows of the newest snapshot under ``out``, one per key."""
     snapshots = spark.read.parquet(out)
-    newest = snapshots.agg(F.max("epoch").alias("epoch"))
-    rows = snapshots.join(F.broadcast(newest), "epoch").drop("epoch")
+    # The newest epoch is a scalar subquery, so only its folder is read.
+    newest = snapshots.agg(F.max("epoch")).scalar()
+    rows = snapshots.filter(F.col("epoch") == newest).drop("epoch")
     return rows.dropDuplicates(list(keys))

@@ -38,11 +38,12 @@ def test_only_needed_columns_are_read(spark, small_dir):
     assert "ReadSchema: struct<color:string,num_critic_for_reviews:bigint,language:string,imdb_score:double>" in text
 
 
-def test_leaderboard_broadcasts_one_row_and_takes_top_k(spark, small_dir):
+def test_leaderboard_reads_maxima_as_scalars_and_takes_top_k(spark, small_dir):
     df = table_jobs.top_directors_job(spark, small_dir)
     df.collect()
     text = plan(df)
-    assert "BroadcastNestedLoopJoin" in text
+    assert "Subquery" in text
+    assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
     assert "TakeOrderedAndProject" in text
     # The movies were aggregated once, before the plan: it reads the stored groups.
     assert "Scan parquet" not in text
@@ -60,6 +61,14 @@ def test_no_python_in_any_plan(spark, small_dir):
         assert "EvalPython" not in text and "PythonUDF" not in text and "ArrowEval" not in text
 
 
+def test_no_job_joins_every_row_to_every_row(spark, small_dir):
+    from marquee.plans import sql_steps
+
+    for job in (table_jobs.director_score_components_job, table_jobs.top_languages_by_score_job, sql_steps.top_directors_sql_job):
+        text = plan(job(spark, small_dir))
+        assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
 def test_each_line_is_split_once(spark, small_dir):
     for job in (text_jobs.rating_by_language_text_job, text_jobs.validate_movie_lines_job):
         text = optimized(job(spark, small_dir))
