@@ -12,6 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.views import shared_input
+
 
 def snapshot_writer(out: str, shape: Callable[[DataFrame], DataFrame] | None = None, reuse_batch: bool = False):
     """A ``foreachBatch`` function that appends each batch's rows (optionally
@@ -23,7 +25,7 @@ def snapshot_writer(out: str, shape: Callable[[DataFrame], DataFrame] | None = N
 
     def write(batch: DataFrame, epoch: int) -> None:
         if reuse_batch:
-            batch = batch.persist()
+            batch = shared_input(batch)
         try:
             rows = batch if shape is None else shape(batch)
             (

@@ -28,6 +28,8 @@ from pyspark.sql import types as T
 from marquee.functions.numbers import parse_or_zero
 from marquee.functions.scoring import profit_ratio, review_weight
 from marquee.functions.text import trim_key
+from marquee.operators.combine import union_scores
+from marquee.operators.views import shared_input
 from marquee.plans import layout as L
 from marquee.plans.lines import eligible_lines, field, line_fields
 from marquee.session import ensure_checkpoint_folder
@@ -137,7 +139,7 @@ def merge_batches(spark: SparkSession, lines: DataFrame, store: str, batch_col:
 
     current = director_table(spark, store)
     merged = (
-        current.unionByName(batch_sums(fresh))
+        union_scores(current, batch_sums(fresh))
         .groupBy("director_name")
         .agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
     )
@@ -175,7 +177,7 @@ def merge_arriving_files(
 
     def merge(batch: DataFrame, epoch: int) -> None:
         # The merge reads the batch more than once (ids, then lines).
-        batch = batch.persist()
+        batch = shared_input(batch)
         try:
             merge_batches(spark, batch, store)
         finally:
