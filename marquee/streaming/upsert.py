@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,7 +91,10 @@ def batch_sums(lines: DataFrame, header: str = L.HEADER_LINE) -> DataFrame:
 def _latest_version(spark: SparkSession, store: str) -> tuple[int, str | None]:
     try:
         commits = spark.read.parquet(f"{store}/commits")
-    except Exception:
+    except AnalysisException as missing:
+        # No commit has been made yet: the store starts empty.
+        if "PATH_NOT_FOUND" not in str(missing):
+            raise
         return 0, None
     newest = commits.orderBy(F.desc("version")).limit(1).collect()
     if not newest:
