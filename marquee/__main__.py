@@ -1,8 +1,17 @@
-"""Run one batch movie job and store its result as Parquet.
+"""Run the movie jobs from the command line.
+
+    marquee/__main__.py JOB TABLES OUT         run a batch job, store its result as Parquet
+    marquee/__main__.py merge TABLES STORE     merge the lines of TABLES/movie_lines.parquet
+                                               into the director store (new files only)
+    marquee/__main__.py stream NAME LANDING STATE
+                                               take the files now under LANDING into the
+                                               running job NAME, then print its result
+
+For example:
 
     spark-submit --py-files marquee.zip marquee/__main__.py top_directors /data/movies /results/top
 
-The job reads ``<tables>/<table>.parquet`` and its result is written to
+A batch job reads ``<tables>/<table>.parquet`` and writes its result to
 ``out`` (which must not exist yet).  The session comes from ``spark-submit``;
 set ``spark.checkpoint.dir`` to a folder every executor can reach.
 """
@@ -15,6 +24,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from marquee.plans import lines, movies, reports, sql_steps
+from marquee.sources.tables import read_table
+from marquee.streaming import running, upsert
 
 JOBS = {
     "faces_by_color": movies.faces_by_color_job,
@@ -48,14 +59,44 @@ JOBS = {
 }
 
 
+STREAMS = {
+    "faces_by_color": (running.faces_by_color_stream, running.faces_by_color_result),
+    "rating_by_language": (running.rating_by_language_stream, running.rating_by_language_result),
+    "top_directors": (running.top_directors_stream, running.top_directors_result),
+}
+
+
+def _session(name: str) -> SparkSession:
+    return SparkSession.builder.appName(f"marquee {name}").getOrCreate()
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = list(sys.argv[1:] if argv is None else argv)
+    if argv[:1] == ["merge"]:
+        parser = argparse.ArgumentParser(prog="marquee merge", description="Merge new line files into the director store.")
+        parser.add_argument("tables", help="folder holding movie_lines.parquet")
+        parser.add_argument("store", help="the director store folder")
+        args = parser.parse_args(argv[1:])
+        spark = _session("merge")
+        upsert.merge_batches(spark, read_table(spark, args.tables, "movie_lines"), args.store)
+        return 0
+    if argv[:1] == ["stream"]:
+        parser = argparse.ArgumentParser(prog="marquee stream", description="Take newly arrived files into a running job.")
+        parser.add_argument("name", choices=sorted(STREAMS))
+        parser.add_argument("landing", help="folder the line files arrive in")
+        parser.add_argument("state", help="the job's state folder (keep it between runs)")
+        args = parser.parse_args(argv[1:])
+        spark = _session(f"stream {args.name}")
+        start, result = STREAMS[args.name]
+        start(spark, args.landing, args.state).awaitTermination()
+        result(spark, args.state).show(truncate=False)
+        return 0
     parser = argparse.ArgumentParser(prog="marquee", description="Run one movie job and store its result.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables", help="folder holding the movie tables as <name>.parquet")
     parser.add_argument("out", help="folder to write the result to, as Parquet")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"marquee {args.job}").getOrCreate()
-    JOBS[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.out)
+    JOBS[args.job](_session(args.job), args.tables).write.mode("errorifexists").parquet(args.out)
     return 0
 
 

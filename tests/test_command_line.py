@@ -19,3 +19,14 @@ def test_command_line_writes_the_result(spark, tiny_dir):
 
 def test_every_batch_job_is_listed():
     assert {"top_directors", "top_directors_text", "faces_by_color", "rating_by_language_text"} <= set(JOBS)
+
+
+def test_command_line_merges_lines_once(spark, tiny_dir):
+    from marquee.sources.tables import read_table
+    from marquee.streaming import upsert
+
+    store = os.path.join(tempfile.mkdtemp(prefix="cli-store-", dir="/tmp"), "store")
+    assert main(["merge", tiny_dir, store]) == 0
+    assert main(["merge", tiny_dir, store]) == 0
+    expected = upsert.batch_sums(read_table(spark, tiny_dir, "movie_lines")).collect()
+    assert_rows_match(upsert.director_table(spark, store).collect(), expected)
