@@ -7,6 +7,7 @@ from marquee.sources.tables import read_table, write_table
 from marquee.sources.text import (
     FIELD_SEPARATOR,
     drop_header_lines,
+    read_line_files,
     split_fields,
     split_line,
     text_line_scan,
@@ -18,6 +19,7 @@ __all__ = [
     "csv_header_scan",
     "csv_positional_scan",
     "drop_header_lines",
+    "read_line_files",
     "read_table",
     "report_line",
     "report_lines",

@@ -22,6 +22,14 @@ def text_line_scan(spark: SparkSession, path: str, line_sep: str = "\n") -> Data
     return spark.read.option("lineSep", line_sep).text(path)
 
 
+def read_line_files(spark: SparkSession, path: str, file_col: str = "file_name", line_sep: str = "\n") -> DataFrame:
+    """Read line files written by ``write_line_files``: one row per line,
+    with the source file's name (``file_col``) kept as text and the line
+    as ``value``."""
+    schema = f"value string, `{file_col}` string"
+    return spark.read.schema(schema).option("lineSep", line_sep).text(path).select(file_col, "value")
+
+
 def drop_header_lines(lines: DataFrame, header: str | None = None, value_col: str = "value") -> DataFrame:
     """Drop every line whose text equals ``header``, wherever it occurs.
 
