@@ -44,7 +44,7 @@ def write_csv(
     df: DataFrame,
     path: str,
     header: bool = True,
-    max_records_per_file: int = 1_000_000,
+    max_records_per_file: int = 250_000,
     mode: str = "errorifexists",
 ) -> None:
     """Write ``df`` as comma-separated files that read back unchanged.

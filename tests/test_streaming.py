@@ -19,8 +19,10 @@ def workdir(label):
 
 
 def waves(table, n=3):
-    bucket = F.abs(F.xxhash64("file_name")) % n
-    return [table.filter(bucket == i) for i in range(n)]
+    """Source files in ``n`` groups of consecutive names, arriving in turn."""
+    names = [r[0] for r in table.select("file_name").distinct().orderBy("file_name").collect()]
+    size = -(-len(names) // n)
+    return [table.filter(F.col("file_name").isin(names[i * size : (i + 1) * size])) for i in range(n)]
 
 
 def run_waves(spark, table, start, label):
@@ -34,9 +36,10 @@ def run_waves(spark, table, start, label):
     return state
 
 
-def split_into_files(table, files=4):
-    """Give every line one of ``files`` file names, keeping line order."""
-    return table.withColumn("file_name", F.concat(F.col("file_name"), F.lit("#"), (F.col("line_no") % files).cast("string")))
+def split_into_files(table, lines_per_file=400):
+    """Cut every source file into files of consecutive lines."""
+    part = F.floor((F.col("line_no") - 1) / lines_per_file).cast("string")
+    return table.withColumn("file_name", F.concat(F.col("file_name"), F.lit("#"), part))
 
 
 def test_faces_stream_counts_each_file_once(spark, small_dir):
@@ -67,7 +70,7 @@ def test_leaderboard_stream_matches_batch(spark, small_dir):
 
 
 def test_merge_is_idempotent_and_order_free(spark, small_dir):
-    lines = split_into_files(read_table(spark, small_dir, "movie_lines"), files=3)
+    lines = split_into_files(read_table(spark, small_dir, "movie_lines"), lines_per_file=1000)
     expected = upsert.batch_sums(lines).collect()
     store = os.path.join(workdir("store"), "store")
     parts = waves(lines, 3)
@@ -93,7 +96,7 @@ def test_unfinished_merge_is_ignored(spark, small_dir):
 
 
 def test_merge_as_files_arrive(spark, small_dir):
-    lines = split_into_files(read_table(spark, small_dir, "movie_lines"), files=3)
+    lines = split_into_files(read_table(spark, small_dir, "movie_lines"), lines_per_file=1000)
     base = workdir("merge-stream")
     landing, store, checkpoint = (os.path.join(base, n) for n in ("landing", "store", "checkpoint"))
     for wave in waves(lines, 2):
