@@ -3,7 +3,8 @@
 The package loads delimited movie records (typed tables, positional text
 records, or raw CSV lines), cleans and filters them, aggregates them by key
 and ranks keys by a composite score.  Every job is a DataFrame plan that
-Spark optimises and runs in parallel; nothing is pulled to the driver.
+Spark optimises and runs in parallel; only small bookkeeping (a count, a
+commit row, a file listing) ever reaches the driver.
 
 Subpackages:
 
