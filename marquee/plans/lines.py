@@ -33,7 +33,7 @@ from marquee.plans.movies import (
     top_by_score,
 )
 from marquee.session import new_work_folder
-from marquee.sources.tables import read_table, write_table
+from marquee.sources.tables import read_table
 from marquee.sources.text import drop_header_lines, split_fields
 
 # Score components in long form: label and wide column.
@@ -273,10 +273,10 @@ def movie_lines_to_table_job(spark: SparkSession, folder: str, out: str | None =
     """Parse raw lines into a typed movie table, setting aside bad lines.
 
     One pass over the lines writes both outcomes as one Parquet table
-    partitioned by ``status``: ``<out>/status=parsed`` holds the typed
-    records (file_name, line_no and the 28 fields) and
-    ``<out>/status=quarantined`` holds the lines that could not be parsed
-    (file_name, line_no, value).  Returns the parsed records.
+    partitioned by ``status``: ``parsed`` rows hold the typed records
+    (file_name, line_no and the 28 fields) and ``quarantined`` rows hold the
+    lines that could not be parsed (file_name, line_no, value).  Returns the
+    parsed records; ``quarantined_lines(spark, out)`` returns the others.
     """
     out = out or new_work_folder(spark, "movie-lines-table")
     parsed = parse_movie_lines(_lines(spark, folder))
@@ -288,10 +288,24 @@ def movie_lines_to_table_job(spark: SparkSession, folder: str, out: str | None =
         F.when(~F.col("parsed"), F.col("value")).alias("value"),
         F.when(F.col("parsed"), F.lit("parsed")).otherwise(F.lit("quarantined")).alias("status"),
     )
-    write_table(staged, out, partition_by=("status",))
-    return spark.read.parquet(f"{out}/status=parsed").select("file_name", "line_no", *L.MOVIE_COLUMNS)
+    staged.write.partitionBy("status").parquet(out)
+    return _stored_lines(spark, out, "parsed").select("file_name", "line_no", *L.MOVIE_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, out: str) -> DataFrame:
     """The lines ``movie_lines_to_table_job`` set aside under ``out``."""
-    return spark.read.parquet(f"{out}/status=quarantined").select("file_name", "line_no", "value")
+    return _stored_lines(spark, out, "quarantined").select("file_name", "line_no", "value")
+
+
+# Schema of the table movie_lines_to_table_job writes, status last.
+_STORED_LINES = (
+    "file_name string, line_no bigint, "
+    + ", ".join(f"{name} {kind}" for name, kind in L.MOVIE_FIELDS)
+    + ", value string, status string"
+)
+
+
+def _stored_lines(spark: SparkSession, out: str, status: str) -> DataFrame:
+    # Reading with the known schema works even when one outcome has no rows
+    # (and so no folder); the status filter prunes to one folder.
+    return spark.read.schema(_STORED_LINES).parquet(out).filter(F.col("status") == status)
