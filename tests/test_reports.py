@@ -69,3 +69,15 @@ def test_leaderboard_text_report_prints_cents(spark, small_dir):
         assert m and m.group(1) == row.director_name
         assert java_float(m.group(2)) == row.total_score
         assert not m.group(2).endswith("0") or m.group(2).endswith(".0")
+
+
+def test_reports_with_nothing_eligible(spark):
+    from tests.movie_rows import GOLDEN, line_table, movie_table
+
+    failing = GOLDEN[7:]
+    movies = movie_table(spark, failing)
+    movie_lines = line_table(spark, failing)
+    assert reports.top_directors_report(spark, movies, out_folder("empty-board")).count() == 0
+    assert reports.rating_by_language_report(spark, movies, out_folder("empty-rating")).count() == 0
+    assert reports.top_directors_text_report(spark, movie_lines, out_folder("empty-text-board")).count() == 0
+    assert reports.rating_by_language_text_report(spark, movie_lines, out_folder("empty-text-rating")).count() == 0
