@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,9 +42,18 @@ def snapshot_writer(out: str, shape: Callable[[DataFrame], DataFrame] | None = N
     return write
 
 
-def latest_snapshot(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
-    """The rows of the newest snapshot under ``out``, one per key."""
-    snapshots = spark.read.parquet(out)
+def latest_snapshot(spark: SparkSession, out: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """The rows of the newest snapshot under ``out``, one per key.
+
+    ``schema`` gives the published columns (without ``epoch``); before the
+    first batch has been published the result is empty.
+    """
+    try:
+        snapshots = spark.read.schema(f"{schema}, epoch bigint").parquet(out)
+    except AnalysisException as missing:
+        if "PATH_NOT_FOUND" not in str(missing):
+            raise
+        return spark.createDataFrame([], schema)
     # The newest epoch is a scalar subquery, so only its folder is read.
     newest = snapshots.agg(F.max("epoch")).scalar()
     rows = snapshots.filter(F.col("epoch") == newest).drop("epoch")

@@ -63,7 +63,7 @@ def faces_by_color_stream(
 
 
 def faces_by_color_result(spark: SparkSession, state: str) -> DataFrame:
-    return latest_snapshot(spark, f"{state}/published", ["color"]).select("color", "total_faces")
+    return latest_snapshot(spark, f"{state}/published", ["color"], "color string, total_faces bigint")
 
 
 def rating_by_language_stream(
@@ -80,7 +80,7 @@ def rating_by_language_stream(
 
 
 def rating_by_language_result(spark: SparkSession, state: str) -> DataFrame:
-    return latest_snapshot(spark, f"{state}/published", ["language"]).select("language", "avg_rating")
+    return latest_snapshot(spark, f"{state}/published", ["language"], "language string, avg_rating double")
 
 
 def _leaderboard(k: int):
@@ -112,4 +112,6 @@ def top_directors_stream(
 
 
 def top_directors_result(spark: SparkSession, state: str) -> DataFrame:
-    return latest_snapshot(spark, f"{state}/published", ["rank"]).select("rank", "director_name", "total_score")
+    return latest_snapshot(
+        spark, f"{state}/published", ["rank"], "rank int, director_name string, total_score double"
+    )

@@ -116,4 +116,10 @@ def test_a_replayed_batch_is_published_once(spark):
     write(first, 0)
     write(second, 1)
     write(second, 1)
-    assert_rows_match(latest_snapshot(spark, out, ["k"]).collect(), [("a", 3), ("b", 5)])
+    assert_rows_match(latest_snapshot(spark, out, ["k"], "k string, n long").collect(), [("a", 3), ("b", 5)])
+
+
+def test_result_before_any_batch_is_empty(spark):
+    state = os.path.join(workdir("no-batches"), "state")
+    result = running.top_directors_result(spark, state)
+    assert result.columns == ["rank", "director_name", "total_score"] and result.count() == 0
