@@ -32,6 +32,7 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int = 10, rank_col: str = "
     cut at ``k`` does not depend on how rows are spread over tasks.
     """
     best = df.orderBy(*order).limit(k)
+    # The window runs over the k kept rows only, so one partition is fine.
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 

@@ -75,3 +75,27 @@ def test_each_line_is_split_once(spark, small_dir):
         filters = [line for line in text.splitlines() if "Filter" in line]
         assert filters and not any("split(" in line for line in filters)
         assert text.count("Generate") == 1
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, small_dir):
+    from marquee.plans import lines
+
+    movies = table_jobs._movies(spark, small_dir)
+    for inputs in (
+        table_jobs.score_inputs(movies),
+        lines.text_score_inputs(lines.line_fields(lines._lines(spark, small_dir))),
+    ):
+        text = plan(table_jobs.key_metrics(inputs, "director_name", with_maxima=True))
+        assert "partial_sum" in text and "partial_max" in text
+        assert text.index("Exchange") > 0
+
+
+def test_full_ranking_sorts_by_range_not_in_one_partition(spark, small_dir):
+    totals = table_jobs.director_score_components(table_jobs._movies(spark, small_dir)).select("director_name", "total_score")
+    from marquee.operators.rank import global_rank
+
+    sorted_plan = plan(totals.orderBy(*table_jobs.leaderboard_order("director_name")))
+    assert "rangepartitioning" in sorted_plan
+    ranked = plan(global_rank(totals, table_jobs.leaderboard_order("director_name")))
+    assert "Window" in ranked  # only over the per-partition counts
+    assert "rangepartitioning" not in ranked  # the sorted rows were stored once
