@@ -142,3 +142,39 @@ def test_split_line_matches_regex_definition(spark, lines):
     fast = values_of(df, split_line("v"))
     regex = values_of(df, F.split("v", FIELD_SEPARATOR, -1))
     assert fast == regex
+
+
+# ---------------------------------------------------------------- brute force
+
+
+def python_whole(text):
+    if text is None:
+        return None
+    m = re.fullmatch(r"[ \t\n\x0b\f\r]*([+-]?[0-9]+)[ \t\n\x0b\f\r]*", text)
+    if not m:
+        return None
+    value = int(m.group(1))
+    return value if -(2**63) <= value < 2**63 else None
+
+
+def python_exact_integer(text):
+    if text is None or not re.fullmatch(r"-?[0-9]+", text):
+        return None
+    value = int(text)
+    return value if -(2**63) <= value < 2**63 else None
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=" +-0123456789a.\t", max_size=12)), min_size=1, max_size=30))
+def test_number_reading_matches_its_definition(spark, texts):
+    df = one_column(spark, texts)
+    assert values_of(df, whole_number("v")) == [python_whole(t) for t in texts]
+    assert values_of(df, exact_integer("v")) == [python_exact_integer(t) for t in texts]
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.integers(min_value=-10**8, max_value=10**8), min_size=1, max_size=30))
+def test_cents_print_in_shortest_form(spark, cents):
+    values = [c / 100 for c in cents]
+    df = one_column(spark, values, "double")
+    assert values_of(df, plain_decimal_text("v")) == [repr(v) for v in values]
