@@ -7,8 +7,11 @@ files matched by ``pattern``) and keeps its state under ``state``:
 * ``state/checkpoint`` - the files taken so far and the running totals;
 * ``state/published``  - the result after each micro-batch.
 
-Start the same function again with the same ``state`` to resume after a
-stop: files already taken are skipped and the totals carry on.  The
+By default a stream takes every file available now and stops; with
+``available_now=False`` it keeps running, looking for new files every
+``interval``.  Start the same function again with the same ``state`` to
+resume after a stop: files already taken are skipped and the totals carry
+on.  The
 ``*_result`` functions read the newest published result.
 """
 
@@ -39,18 +42,23 @@ def arriving_lines(
     return reader.load(f"{landing.rstrip('/')}/{pattern}")
 
 
-def _start(result: DataFrame, state: str, writer, available_now: bool) -> StreamingQuery:
+def _start(result: DataFrame, state: str, writer, available_now: bool, interval: str) -> StreamingQuery:
     query = (
         result.writeStream.outputMode("complete")
         .option("checkpointLocation", f"{state}/checkpoint")
         .foreachBatch(writer)
     )
-    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="10 seconds")
+    query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime=interval)
     return query.start()
 
 
 def faces_by_color_stream(
-    spark: SparkSession, landing: str, state: str, available_now: bool = True, **source_options
+    spark: SparkSession,
+    landing: str,
+    state: str,
+    available_now: bool = True,
+    interval: str = "10 seconds",
+    **source_options,
 ) -> StreamingQuery:
     """Running total of faces per color key over arriving headerless CSV lines.
 
@@ -59,7 +67,7 @@ def faces_by_color_stream(
     """
     lines = arriving_lines(spark, landing, **source_options)
     totals = text_jobs.faces_by_color_text(lines)
-    return _start(totals, state, snapshot_writer(f"{state}/published"), available_now)
+    return _start(totals, state, snapshot_writer(f"{state}/published"), available_now, interval)
 
 
 def faces_by_color_result(spark: SparkSession, state: str) -> DataFrame:
@@ -67,7 +75,12 @@ def faces_by_color_result(spark: SparkSession, state: str) -> DataFrame:
 
 
 def rating_by_language_stream(
-    spark: SparkSession, landing: str, state: str, available_now: bool = True, **source_options
+    spark: SparkSession,
+    landing: str,
+    state: str,
+    available_now: bool = True,
+    interval: str = "10 seconds",
+    **source_options,
 ) -> StreamingQuery:
     """Running mean rating per language over arriving CSV lines with headers.
 
@@ -76,7 +89,7 @@ def rating_by_language_stream(
     """
     lines = arriving_lines(spark, landing, **source_options)
     means = text_jobs.rating_by_language_text(lines)
-    return _start(means, state, snapshot_writer(f"{state}/published"), available_now)
+    return _start(means, state, snapshot_writer(f"{state}/published"), available_now, interval)
 
 
 def rating_by_language_result(spark: SparkSession, state: str) -> DataFrame:
@@ -92,7 +105,13 @@ def _leaderboard(k: int):
 
 
 def top_directors_stream(
-    spark: SparkSession, landing: str, state: str, k: int = table_jobs.TOP, available_now: bool = True, **source_options
+    spark: SparkSession,
+    landing: str,
+    state: str,
+    k: int = table_jobs.TOP,
+    available_now: bool = True,
+    interval: str = "10 seconds",
+    **source_options,
 ) -> StreamingQuery:
     """Top ``k`` directors by composite score over arriving CSV lines.
 
@@ -108,7 +127,7 @@ def top_directors_stream(
     # Each batch holds every director's running sums and maxima and is read
     # twice (for the maxima and for the scaling), so it is kept for the batch.
     writer = snapshot_writer(f"{state}/published", _leaderboard(k), reuse_batch=True)
-    return _start(metrics, state, writer, available_now)
+    return _start(metrics, state, writer, available_now, interval)
 
 
 def top_directors_result(spark: SparkSession, state: str) -> DataFrame:

@@ -123,3 +123,23 @@ def test_result_before_any_batch_is_empty(spark):
     state = os.path.join(workdir("no-batches"), "state")
     result = running.top_directors_result(spark, state)
     assert result.columns == ["rank", "director_name", "total_score"] and result.count() == 0
+
+
+def test_running_stream_takes_files_as_they_land(spark, small_dir):
+    table = split_into_files(read_table(spark, small_dir, "movie_bare_lines"))
+    base = workdir("running")
+    landing, state = os.path.join(base, "landing"), os.path.join(base, "state")
+    first, *rest = waves(table, 2)
+    write_line_files(first, landing)
+    query = running.faces_by_color_stream(spark, landing, state, available_now=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert_rows_match(running.faces_by_color_result(spark, state).collect(), text_jobs.faces_by_color_text(first).collect())
+        for wave in rest:
+            write_line_files(wave, landing, mode="append")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows_match(
+        running.faces_by_color_result(spark, state).collect(), text_jobs.faces_by_color_text(table).collect()
+    )
