@@ -47,6 +47,49 @@ def drop_header_lines(lines: DataFrame, header: str | None = None, value_col: st
     return lines.filter(F.col(value_col) != F.lit(header))
 
 
+# Characters that mark separating commas inside ``split_line``; the first one
+# a line does not contain is used.
+_MARKS = ("\u0000", "\u001e", "\u001f")
+
+
+def _quote_segments(c: Column) -> Column:
+    """The line's segments between double quotes, last first, each with a flag
+    saying whether its commas separate fields.
+
+    Taken from the end, segment ``r`` has ``r`` quotes after it, so its commas
+    separate fields exactly when ``r`` is even.  The flag depends only on the
+    element's own position, so each segment is looked at once.
+    """
+    reversed_segments = F.reverse(F.split(c, '"', -1))
+    return F.transform(reversed_segments, lambda seg, r: F.struct(seg.alias("text"), (r % 2 == 0).alias("sep")))
+
+
+def _split_with_mark(c: Column, mark: str) -> Column:
+    # Replace the separating commas by ``mark``, put the line back together
+    # and cut it at the marks.
+    marked = F.transform(
+        _quote_segments(c),
+        lambda s: F.when(s["sep"], F.replace(s["text"], F.lit(","), F.lit(mark))).otherwise(s["text"]),
+    )
+    return F.split(F.array_join(F.reverse(marked), '"'), mark, -1)
+
+
+def _split_by_walking(c: Column) -> Column:
+    # For a line holding every mark: walk the segments in order, extending the
+    # current field or starting new ones at separating commas.
+    def add(acc: Column, s: Column) -> Column:
+        text = F.concat(F.when(acc["started"], F.lit('"')).otherwise(F.lit("")), s["text"])
+        pieces = F.when(s["sep"], F.split(text, ",", -1)).otherwise(F.array(text))
+        fields = acc["fields"]
+        done = F.slice(fields, 1, F.size(fields) - 1)
+        current = F.concat(F.element_at(fields, -1), F.get(pieces, 0))
+        new = F.slice(pieces, 2, F.size(pieces) - 1)
+        return F.struct(F.concat(done, F.array(current), new).alias("fields"), F.lit(True).alias("started"))
+
+    start = F.struct(F.array(F.lit("")).alias("fields"), F.lit(False).alias("started"))
+    return F.aggregate(F.reverse(_quote_segments(c)), start, add, lambda acc: acc["fields"])
+
+
 def split_line(c: Column | str) -> Column:
     """The fields of one CSV line: the pieces between commas outside quotes.
 
@@ -55,27 +98,18 @@ def split_line(c: Column | str) -> Column:
     one empty field.  A comma separates fields when an even number of double
     quotes follows it up to the end of the line.
 
-    Lines without quotes are split at every comma.  Otherwise the line is cut
-    at its quotes into segments; segment ``j`` follows ``j`` quotes, so its
-    commas are separators exactly when ``quotes - j`` is even.  Walking the
-    segments once, each one either extends the current field or is split at
-    its commas into new fields.  All of it is Spark's own array functions,
-    in time linear in the line length.
+    A line without quotes is split at every comma.  Otherwise the line is cut
+    at its quotes into segments; a segment's commas separate fields when an
+    even number of quotes follows the segment.  Those commas are replaced by
+    a character the line does not contain, and the line is split there.
+    Everything is Spark's own string and array functions, in time linear in
+    the line length.
     """
     c = F.col(c) if isinstance(c, str) else c
-    segments = F.split(c, '"', -1)
-    quotes = F.size(segments) - 1
-
-    def add_segment(acc: Column, j: Column) -> Column:
-        text = F.concat(F.when(j > 0, F.lit('"')).otherwise(F.lit("")), F.get(segments, j))
-        pieces = F.when((quotes - j) % 2 == 0, F.split(text, ",", -1)).otherwise(F.array(text))
-        done = F.slice(acc, 1, F.size(acc) - 1)
-        current = F.concat(F.element_at(acc, -1), F.get(pieces, 0))
-        started = F.slice(pieces, 2, F.size(pieces) - 1)
-        return F.concat(done, F.array(current), started)
-
-    walked = F.aggregate(F.sequence(F.lit(0), quotes), F.array(F.lit("")), add_segment)
-    return F.when(~c.contains('"'), F.split(c, ",", -1)).otherwise(walked)
+    quoted = _split_by_walking(c)
+    for mark in reversed(_MARKS):
+        quoted = F.when(~c.contains(mark), _split_with_mark(c, mark)).otherwise(quoted)
+    return F.when(~c.contains('"'), F.split(c, ",", -1)).otherwise(quoted)
 
 
 def split_fields(

@@ -111,6 +111,8 @@ def regex_split(line: str) -> list[str]:
 
 CASES = [
     "",
+    'x\x00,"y,z"',
+    '\x00\x1e\x1f,"a,b",c',
     "a",
     "a,b,,",
     'x,"y, z",""q""',
@@ -144,6 +146,15 @@ def test_split_line_matches_regex_definition(spark, lines):
     assert fast == regex
 
 
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet='a ,"\x00\x1e\x1f', max_size=20), min_size=1, max_size=25))
+def test_split_line_with_marker_characters(spark, lines):
+    df = one_column(spark, lines)
+    fast = values_of(df, split_line("v"))
+    regex = values_of(df, F.split("v", FIELD_SEPARATOR, -1))
+    assert fast == regex
+
+
 # ---------------------------------------------------------------- brute force
 
 
