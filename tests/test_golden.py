@@ -122,6 +122,7 @@ def test_repeated_header_lines_are_dropped(spark):
 
 
 def test_blank_last_field_is_missing(spark):
+    # The last field of one line is cut off on purpose.
     texts = [HEADER_LINE] + [csv_line(r) for r in GOLDEN]
     assert texts[4].endswith(",0")
     texts[4] = texts[4][: -len("0")]
@@ -131,6 +132,7 @@ def test_blank_last_field_is_missing(spark):
 
 
 def test_unreadable_faces_are_skipped_in_records_and_fail_in_lines(spark):
+    # A deliberately corrupted face count, made up for the test.
     changed = _change(0, num_faces="n/a")
     records = positional_table(spark, changed)
     assert dict(rows(table_jobs.faces_by_color(records)))["Color"] == 16
@@ -146,6 +148,7 @@ def test_bad_critic_count_on_any_line_fails(spark):
 
 
 def test_bad_rating_fails_only_on_eligible_lines(spark):
+    # Deliberately corrupted ratings, made up for the test.
     ineligible = _change(8, imdb_score="great")
     assert len(rows(text_jobs.rating_by_language_text(line_table(spark, ineligible)))) == 3
     eligible = _change(0, imdb_score="great")

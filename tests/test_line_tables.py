@@ -18,6 +18,7 @@ def job_on(spark, texts):
 
 
 def test_bad_lines_are_set_aside(spark):
+    # Deliberately broken lines, made up for the test.
     good = csv_line(GOLDEN[4])
     too_long = good + ",extra"
     bad_number = csv_line(GOLDEN[0]).replace(",200,", ",2x0,", 1)
@@ -43,6 +44,7 @@ def test_quoted_fields_lose_their_quotes(spark):
 
 
 def test_validation_reasons(spark):
+    # Deliberately broken lines, made up for the test.
     good = csv_line(GOLDEN[4])
     texts = [HEADER_LINE, good, "", "a,b", good + ",x", good.replace(",120,", ", 120,", 1), csv_line(GOLDEN[0]).replace(",8.0,", ",8.0.1,", 1)]
     reasons = {r.line_no: r.reason for r in text_jobs.validate_movie_lines(lines_from_texts(spark, texts)).collect()}
