@@ -1,11 +1,12 @@
 """The director leaderboard written as a chain of named SQL steps.
 
 SQL users often build a report as a series of views, each reading the one
-before.  This is the leaderboard in that form, run through ``staged_views``;
-Spark inlines the views and optimises the chain as one query, so it returns
-the same rows as ``movies.top_directors``.  The maxima are read as scalar
-subqueries, which Spark merges into one and computes once.  View names carry
-a unique suffix so that concurrent runs in one session do not collide.
+before.  This is the leaderboard in that form, run through ``staged_views``:
+eligible movie inputs, one aggregation per director, then scaling, summing
+and ranking.  Spark inlines the views and optimises the chain as one query,
+so it returns the same rows as ``movies.top_directors``.  The maxima are
+scalar subqueries, which Spark merges into one.  View names carry a unique
+suffix so that concurrent runs in one session do not collide.
 """
 
 from __future__ import annotations
@@ -20,72 +21,57 @@ from marquee.sources.tables import read_table
 # The steps, with {n} standing for the run's unique view-name suffix.
 LEADERBOARD_STEPS = (
     (
-        "colour_movies",
+        # Score inputs of every eligible movie; missing measures count 0.
+        "scored_movies",
         """SELECT director_name,
-                  coalesce(num_critic_for_reviews, 0) AS critics,
+                  coalesce(imdb_score, 0.0) AS rating,
+                  coalesce(num_critic_for_reviews, 0) + coalesce(num_voted_users, 0)
+                    + coalesce(num_user_for_reviews, 0) AS weight,
+                  CASE WHEN coalesce(budget, 0) = 0 THEN 0.0
+                       ELSE (coalesce(gross, 0) - budget) / budget END AS profit,
                   coalesce(director_facebook_likes, 0) AS director_likes,
-                  coalesce(gross, 0) AS gross,
-                  coalesce(num_voted_users, 0) AS voted_users,
                   coalesce(cast_total_facebook_likes, 0) AS cast_likes,
-                  coalesce(num_user_for_reviews, 0) AS user_reviews,
-                  coalesce(budget, 0) AS budget,
-                  coalesce(imdb_score, 0.0) AS rating,
                   coalesce(movie_facebook_likes, 0) AS movie_likes
            FROM movies_{n}
-           WHERE color = 'Color'""",
+           WHERE color = 'Color' AND num_critic_for_reviews > 100""",
     ),
     (
-        "movie_scores",
-        """SELECT director_name, rating,
-                  rating * (critics + voted_users + user_reviews) AS weighted_score,
-                  critics + voted_users + user_reviews AS reviews,
-                  CASE WHEN budget = 0 THEN 0.0 ELSE (gross - budget) / budget END AS profit,
-                  director_likes, cast_likes, movie_likes
-           FROM colour_movies_{n}
-           WHERE critics > 100""",
-    ),
-    (
-        "director_totals",
+        # One aggregation per director: the values to scale and, per director,
+        # the largest row measure (the global maxima are their maxima).
+        "per_director",
         """SELECT director_name,
-                  sum(weighted_score) AS total_weighted_score,
-                  sum(reviews) AS total_reviews,
-                  avg(profit) AS avg_profit,
-                  avg(director_likes) AS avg_director_likes,
-                  avg(cast_likes) AS avg_cast_likes,
-                  avg(movie_likes) AS avg_movie_likes
-           FROM movie_scores_{n}
+                  CASE WHEN sum(weight) = 0 THEN 0.0 ELSE sum(rating * weight) / sum(weight) END AS rating_value,
+                  avg(profit) AS profit_value,
+                  avg(director_likes) AS director_likes_value,
+                  avg(cast_likes) AS cast_likes_value,
+                  avg(movie_likes) AS movie_likes_value,
+                  max(rating) AS top_rating, max(profit) AS top_profit,
+                  max(director_likes) AS top_director_likes, max(cast_likes) AS top_cast_likes,
+                  max(movie_likes) AS top_movie_likes
+           FROM scored_movies_{n}
            GROUP BY director_name""",
     ),
     (
-        "maxima",
-        """SELECT max(rating) AS max_rating, max(profit) AS max_profit,
-                  max(director_likes) AS max_director_likes, max(cast_likes) AS max_cast_likes,
-                  max(movie_likes) AS max_movie_likes
-           FROM movie_scores_{n}""",
-    ),
-    (
-        "scaled",
-        """SELECT director_name,
-                  try_divide(CASE WHEN total_reviews = 0 THEN 0.0 ELSE total_weighted_score / total_reviews END,
-                             (SELECT max_rating FROM maxima_{n})) * 100 AS rating_score,
-                  CASE WHEN (SELECT max_profit FROM maxima_{n}) = 0 THEN 0.0
-                       ELSE avg_profit / (SELECT max_profit FROM maxima_{n}) * 100 END AS profit_score,
-                  CASE WHEN (SELECT max_director_likes FROM maxima_{n}) = 0 THEN 0.0
-                       ELSE avg_director_likes / (SELECT max_director_likes FROM maxima_{n}) * 100 END AS director_likes_score,
-                  CASE WHEN (SELECT max_cast_likes FROM maxima_{n}) = 0 THEN 0.0
-                       ELSE avg_cast_likes / (SELECT max_cast_likes FROM maxima_{n}) * 100 END AS cast_likes_score,
-                  CASE WHEN (SELECT max_movie_likes FROM maxima_{n}) = 0 THEN 0.0
-                       ELSE avg_movie_likes / (SELECT max_movie_likes FROM maxima_{n}) * 100 END AS movie_likes_score
-           FROM director_totals_{n}""",
-    ),
-    (
+        # Each value over its global maximum (a scalar subquery), times 100;
+        # summed, ranked and cut at k.
         "leaderboard",
-        """SELECT row_number() OVER (ORDER BY total_score DESC NULLS LAST, director_name ASC NULLS LAST) AS rank,
+        """WITH totals AS (
+             SELECT director_name,
+                    try_divide(rating_value, (SELECT max(top_rating) FROM per_director_{n})) * 100
+                    + CASE WHEN (SELECT max(top_profit) FROM per_director_{n}) = 0 THEN 0.0
+                           ELSE profit_value / (SELECT max(top_profit) FROM per_director_{n}) * 100 END
+                    + CASE WHEN (SELECT max(top_director_likes) FROM per_director_{n}) = 0 THEN 0.0
+                           ELSE director_likes_value / (SELECT max(top_director_likes) FROM per_director_{n}) * 100 END
+                    + CASE WHEN (SELECT max(top_cast_likes) FROM per_director_{n}) = 0 THEN 0.0
+                           ELSE cast_likes_value / (SELECT max(top_cast_likes) FROM per_director_{n}) * 100 END
+                    + CASE WHEN (SELECT max(top_movie_likes) FROM per_director_{n}) = 0 THEN 0.0
+                           ELSE movie_likes_value / (SELECT max(top_movie_likes) FROM per_director_{n}) * 100 END
+                      AS total_score
+             FROM per_director_{n}
+           )
+           SELECT row_number() OVER (ORDER BY total_score DESC NULLS LAST, director_name ASC NULLS LAST) AS rank,
                   director_name, total_score
-           FROM (SELECT director_name,
-                        rating_score + profit_score + director_likes_score + cast_likes_score + movie_likes_score
-                          AS total_score
-                 FROM scaled_{n}
+           FROM (SELECT * FROM totals
                  ORDER BY total_score DESC NULLS LAST, director_name ASC NULLS LAST
                  LIMIT {k})""",
     ),

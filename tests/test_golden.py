@@ -141,7 +141,7 @@ def test_unreadable_faces_are_skipped_in_records_and_fail_in_lines(spark):
 
 
 def test_bad_critic_count_on_any_line_fails(spark):
-    # A black-and-white movie with an unreadable critic count still stops the job.
+    # A made-up black-and-white movie with an unreadable critic count still stops the job.
     changed = _change(8, num_critic_for_reviews="many")
     with pytest.raises(Exception, match="not a bigint number"):
         text_jobs.rating_by_language_text(line_table(spark, changed)).collect()
@@ -203,3 +203,11 @@ def test_padding_a_director_name_changes_nothing_in_text_jobs(spark):
         texts.append(fields[0] + "," + " \t" + name + "  " + rest)
     padded = rows(text_jobs.top_directors_text(lines_from_texts(spark, texts)))
     assert padded == rows(text_jobs.top_directors_text(line_table(spark)))
+
+
+def test_sql_steps_give_the_same_leaderboard(spark):
+    from marquee.plans import sql_steps
+
+    for rows_ in (GOLDEN, [r[:11] + (0.0,) + r[12:] for r in GOLDEN], GOLDEN[7:]):
+        movies = movie_table(spark, rows_)
+        assert_rows_match(rows(sql_steps.top_directors_sql(spark, movies)), rows(table_jobs.top_directors(movies)))
