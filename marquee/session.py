@@ -17,13 +17,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _context(spark: SparkSession):
+    """The session's Spark context, or None where the session has none
+    (a remote Spark Connect session)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def _configured(spark: SparkSession) -> str | None:
     folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        try:
-            folder = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            folder = None
+    context = _context(spark)
+    if not folder and context is not None:
+        folder = context.getCheckpointDir()
     return folder or None
 
 
@@ -43,19 +50,24 @@ def shared_folder(spark: SparkSession) -> str:
             )
         folder = tempfile.mkdtemp(prefix="marquee-")
         spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
+    ensure_context_folder(spark, folder)
     return folder.rstrip("/")
 
 
+def ensure_context_folder(spark: SparkSession, folder: str) -> None:
+    """Point the Spark context's checkpoints at ``folder`` if it has none."""
+    context = _context(spark)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+
+
 def ensure_checkpoint_folder(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has somewhere to write.
 
     When the folder is only named in the session's settings, the Spark
     context is pointed at it too.
     """
-    folder = shared_folder(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
+    shared_folder(spark)
 
 
 def new_work_folder(spark: SparkSession, label: str) -> str:

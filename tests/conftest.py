@@ -22,17 +22,21 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="marquee-tests-", dir="/tmp")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("marquee-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Use the configured shared folder; only a session without one gets a
+    # fresh scratch folder.
+    if not session.conf.get("spark.checkpoint.dir", None):
+        scratch = tempfile.mkdtemp(prefix="marquee-tests-", dir="/tmp")
+        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
