@@ -242,30 +242,37 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movie_line_fields_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Field arrays of the lines in ``<folder>/movie_lines.parquet``."""
     return movie_line_fields(_lines(spark, folder))
 
 
 def faces_by_color_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Faces per color key over ``<folder>/movie_bare_lines.parquet``."""
     return faces_by_color_text(read_table(spark, folder, "movie_bare_lines"))
 
 
 def rating_by_language_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating per language over ``<folder>/movie_lines.parquet``."""
     return rating_by_language_text(_lines(spark, folder))
 
 
 def top_directors_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best directors over ``<folder>/movie_lines.parquet``."""
     return top_directors_text(_lines(spark, folder))
 
 
 def director_rankings_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The full director leaderboard over ``<folder>/movie_lines.parquet``."""
     return director_rankings_text(_lines(spark, folder))
 
 
 def director_component_scores_long_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score components, one row each, over ``<folder>/movie_lines.parquet``."""
     return director_component_scores_long(_lines(spark, folder))
 
 
 def validate_movie_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Layout problems of the lines in ``<folder>/movie_lines.parquet``."""
     return validate_movie_lines(_lines(spark, folder))
 
 

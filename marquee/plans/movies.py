@@ -86,20 +86,24 @@ def conform_types(movies: DataFrame) -> DataFrame:
 
     Tables whose types were inferred from text may hold an int where the
     layout has a bigint, or text where a column had a blank cell; numbers are
-    widened and text is read leniently (bad text becomes NULL).
+    widened and text is read leniently (bad text becomes NULL).  Text fields
+    become strings and columns outside the layout pass through unchanged.
     """
     kinds = dict(MOVIE_FIELDS)
-    out = []
-    for field in movies.schema.fields:
-        kind = kinds.get(field.name)
+
+    def conformed(field: T.StructField) -> Column:
         c = F.col(field.name)
-        if kind is None or kind == "string":
-            out.append(c if kind is None or isinstance(field.dataType, T.StringType) else c.cast("string").alias(field.name))
-        elif isinstance(field.dataType, T.StringType):
-            out.append((whole_number(c) if kind == "bigint" else decimal_number(c)).alias(field.name))
-        else:
-            out.append(c.cast(kind).alias(field.name))
-    return movies.select(*out)
+        kind = kinds.get(field.name)
+        if kind is None:
+            return c
+        if kind == "string":
+            return c.cast("string").alias(field.name)
+        if isinstance(field.dataType, T.StringType):
+            reader = whole_number if kind == "bigint" else decimal_number
+            return reader(c).alias(field.name)
+        return c.cast(kind).alias(field.name)
+
+    return movies.select(*[conformed(f) for f in movies.schema.fields])
 
 
 def eligible(movies: DataFrame, color: str = ELIGIBLE_COLOR, min_critics: int = MIN_CRITICS) -> DataFrame:
@@ -341,54 +345,67 @@ def _movies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def faces_by_color_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Faces per color over ``<folder>/movie_fields.parquet``."""
     return faces_by_color(read_table(spark, folder, "movie_fields"))
 
 
 def rating_by_language_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating per language over ``<folder>/movie_metadata.parquet``."""
     return rating_by_language(_movies(spark, folder))
 
 
 def top_directors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best directors over ``<folder>/movie_metadata.parquet``."""
     return top_directors(_movies(spark, folder))
 
 
 def director_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-director metrics over ``<folder>/movie_metadata.parquet``."""
     return director_metrics(_movies(spark, folder))
 
 
 def metric_maxima_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The maxima of the score measures over ``<folder>/movie_metadata.parquet``."""
     return metric_maxima(_movies(spark, folder))
 
 
 def director_weighted_rating_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Review-weighted rating per director over ``<folder>/movie_metadata.parquet``."""
     return weighted_rating_by(_movies(spark, folder), "director_name")
 
 
 def weighted_rating_by_language_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Review-weighted rating and review total per language over ``<folder>/movie_metadata.parquet``."""
     return weighted_rating_by(_movies(spark, folder), "language", with_reviews=True)
 
 
 def eligible_movies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score inputs of the eligible movies in ``<folder>/movie_metadata.parquet``."""
     return eligible_movies(_movies(spark, folder))
 
 
 def director_score_components_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every director's score components over ``<folder>/movie_metadata.parquet``."""
     return director_score_components(_movies(spark, folder))
 
 
 def director_rankings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The full director leaderboard over ``<folder>/movie_metadata.parquet``."""
     return director_rankings(_movies(spark, folder))
 
 
 def padded_director_keys_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Padded variants of director names in ``<folder>/movie_metadata.parquet``."""
     return padded_director_keys(_movies(spark, folder))
 
 
 def top_languages_by_rating_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten languages with the best mean rating in ``<folder>/movie_metadata.parquet``."""
     return top_languages_by_rating(_movies(spark, folder))
 
 
 def top_languages_by_score_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten languages with the best composite score in ``<folder>/movie_metadata.parquet``."""
     return top_languages_by_score(_movies(spark, folder))
 
 

@@ -75,25 +75,30 @@ def top_directors_text_report(spark: SparkSession, movie_lines: DataFrame, out:
 
 
 def faces_by_color_report_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Printed faces per color key of ``<folder>/movie_bare_lines.parquet``, written under ``out``."""
     out = out or new_work_folder(spark, "faces-report")
     return faces_by_color_report(spark, read_table(spark, folder, "movie_bare_lines"), out)
 
 
 def rating_by_language_report_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Printed mean rating per language of ``<folder>/movie_metadata.parquet``, written under ``out``."""
     out = out or new_work_folder(spark, "rating-report")
     return rating_by_language_report(spark, read_table(spark, folder, "movie_metadata"), out)
 
 
 def rating_by_language_text_report_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Printed mean rating per language of ``<folder>/movie_lines.parquet``, written under ``out``."""
     out = out or new_work_folder(spark, "rating-text-report")
     return rating_by_language_text_report(spark, read_table(spark, folder, "movie_lines"), out)
 
 
 def top_directors_report_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Printed top ten directors of ``<folder>/movie_metadata.parquet``, written under ``out``."""
     out = out or new_work_folder(spark, "directors-report")
     return top_directors_report(spark, read_table(spark, folder, "movie_metadata"), out)
 
 
 def top_directors_text_report_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Printed top ten directors of ``<folder>/movie_lines.parquet``, written under ``out``."""
     out = out or new_work_folder(spark, "directors-text-report")
     return top_directors_text_report(spark, read_table(spark, folder, "movie_lines"), out)

@@ -86,4 +86,5 @@ def top_directors_sql(spark: SparkSession, movies: DataFrame, k: int = 10) -> Da
 
 
 def top_directors_sql_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The SQL-steps leaderboard over ``<folder>/movie_metadata.parquet``."""
     return top_directors_sql(spark, read_table(spark, folder, "movie_metadata"))
