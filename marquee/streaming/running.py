@@ -29,13 +29,23 @@ DEFAULT_PATTERN = "*/*.txt"
 
 
 def arriving_lines(
-    spark: SparkSession, landing: str, pattern: str = DEFAULT_PATTERN, max_files_per_batch: int | None = None
+    spark: SparkSession,
+    landing: str,
+    pattern: str = DEFAULT_PATTERN,
+    max_files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """A stream of the lines of text files as they arrive under ``landing``.
 
     Lines are split at ``\\n`` only.  ``max_files_per_batch`` bounds how
-    many new files one micro-batch takes.
+    many new files one micro-batch takes.  ``state_partitions`` sets how many
+    partitions the running totals are kept in (fixed by a stream's first
+    run); by default the session's shuffle partition count is used.  It is
+    set on a separate session, so the caller's settings stay as they are.
     """
+    if state_partitions:
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

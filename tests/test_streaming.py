@@ -30,7 +30,7 @@ def run_waves(spark, table, start, label):
     landing, state = os.path.join(base, "landing"), os.path.join(base, "state")
     for wave in waves(table):
         write_line_files(wave, landing, mode="append")
-        start(spark, landing, state, max_files_per_batch=1).awaitTermination()
+        start(spark, landing, state, max_files_per_batch=1, state_partitions=4).awaitTermination()
     # A restart with nothing new changes nothing.
     start(spark, landing, state).awaitTermination()
     return state
@@ -143,3 +143,14 @@ def test_running_stream_takes_files_as_they_land(spark, small_dir):
     assert_rows_match(
         running.faces_by_color_result(spark, state).collect(), text_jobs.faces_by_color_text(table).collect()
     )
+
+
+def test_state_partitions_leave_the_callers_settings(spark, small_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    table = read_table(spark, small_dir, "movie_lines")
+    state = run_waves(spark, table, lambda *a, **k: running.rating_by_language_stream(*a, **{**k, "state_partitions": 3}), "partitions")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert_rows_match(
+        running.rating_by_language_result(spark, state).collect(),
+        text_jobs.rating_by_language_text(table).collect(),
+    )
