@@ -15,6 +15,11 @@ by appending its row to ``commits``.  A merge that stops half way leaves an
 uncommitted folder that no reader looks at, so a rerun starts again from
 the last committed version; merging a batch a second time changes nothing.
 One writer at a time is assumed.
+
+``merge_batches`` merges the batches of a DataFrame of lines;
+``merge_arriving_files`` does the same for files as they arrive, one
+micro-batch at a time.  ``director_table`` and ``applied_batches`` read the
+newest committed version.
 """
 
 from __future__ import annotations
