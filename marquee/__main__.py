@@ -91,7 +91,11 @@ def main(argv: list[str] | None = None) -> int:
         start(spark, args.landing, args.state).awaitTermination()
         result(spark, args.state).show(truncate=False)
         return 0
-    parser = argparse.ArgumentParser(prog="marquee", description="Run one movie job and store its result.")
+    parser = argparse.ArgumentParser(
+        prog="marquee",
+        description="Run one movie job and store its result.",
+        epilog="Also: 'marquee merge TABLES STORE' and 'marquee stream NAME LANDING STATE'.",
+    )
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables", help="folder holding the movie tables as <name>.parquet")
     parser.add_argument("out", help="folder to write the result to, as Parquet")
