@@ -112,3 +112,34 @@ def test_inference_from_a_few_files_reads_every_file(spark, small_dir):
     assert_rows_match(
         table_jobs.rating_by_language(back).collect(), table_jobs.rating_by_language(movies).collect()
     )
+
+
+def test_a_large_file_is_written_by_several_tasks_in_order(spark):
+    # One made-up source file of 1,000 lines, written in blocks of 100 lines.
+    lines = spark.createDataFrame([("big.csv", i, f"line {i:04d}") for i in range(1, 1001)], "file_name string, line_no bigint, value string")
+    out = fresh("blocks")
+    # Adaptive execution would merge these tiny blocks into one task.
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        write_line_files(lines.repartition(7), out, lines_per_task=100)
+    finally:
+        spark.conf.set(setting, before)
+    folder = os.path.join(out, "file_name=big.csv")
+    parts = sorted(p for p in os.listdir(folder) if p.startswith("part-"))
+    assert len(parts) > 1
+    seen = []
+    for part in parts:
+        with open(os.path.join(folder, part), encoding="utf-8") as fh:
+            written = fh.read().split("\n")[:-1]
+        assert written == sorted(written)
+        seen.extend(written)
+    assert sorted(seen) == [f"line {i:04d}" for i in range(1, 1001)]
+    # A block of consecutive lines is never split between files.
+    blocks = {}
+    for index, part in enumerate(parts):
+        with open(os.path.join(folder, part), encoding="utf-8") as fh:
+            for text in fh.read().split("\n")[:-1]:
+                blocks.setdefault(int(text.split()[1]) // 100, set()).add(index)
+    assert all(len(files_of_block) == 1 for files_of_block in blocks.values())
