@@ -32,8 +32,8 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int = 10, rank_col: str = "
     cut at ``k`` does not depend on how rows are spread over tasks.
     """
     best = df.orderBy(*order).limit(k)
-    # The window runs over the k kept rows only, so one partition is fine.
-    return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+    # Numbering runs over the k kept rows only, as one group.
+    return best.withColumn(rank_col, F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)))
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
@@ -58,7 +58,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
         "_part",
         F.coalesce(
             F.sum("_rows").over(
-                Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+                Window.partitionBy(F.lit(0)).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
         ).alias("_offset"),
