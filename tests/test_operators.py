@@ -108,3 +108,23 @@ def test_report_layouts(spark):
 def test_header_taken_from_first_line(spark):
     lines = spark.createDataFrame([("h,1",), ("a,2",), ("h,1",)], "value string").coalesce(1)
     assert [r.value for r in drop_header_lines(lines).collect()] == ["a,2"]
+
+
+def test_global_rank_matches_a_plain_sort(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=8, deadline=None)
+    @given(
+        st.lists(st.one_of(st.none(), st.integers(min_value=-3, max_value=3)), min_size=1, max_size=60),
+        st.integers(min_value=1, max_value=9),
+    )
+    def check(scores, parts):
+        rows = [(f"k{i:03d}", None if s is None else float(s)) for i, s in enumerate(scores)]
+        df = spark.createDataFrame(rows, "k string, s double").repartition(parts)
+        order = [F.desc_nulls_last("s"), F.asc_nulls_last("k")]
+        got = [(r.rank, r.k) for r in global_rank(df, order).orderBy("rank").collect()]
+        expected = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0.0), r[0]))
+        assert got == [(i + 1, r[0]) for i, r in enumerate(expected)]
+
+    check()
