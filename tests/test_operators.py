@@ -128,3 +128,23 @@ def test_global_rank_matches_a_plain_sort(spark):
         assert got == [(i + 1, r[0]) for i, r in enumerate(expected)]
 
     check()
+
+
+def test_top_k_matches_a_plain_sort(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=8, deadline=None)
+    @given(
+        st.lists(st.one_of(st.none(), st.integers(min_value=-3, max_value=3)), min_size=0, max_size=40),
+        st.integers(min_value=1, max_value=12),
+    )
+    def check(scores, k):
+        rows = [(f"k{i:03d}", None if s is None else float(s)) for i, s in enumerate(scores)]
+        df = spark.createDataFrame(rows, "k string, s double").repartition(3)
+        order = [F.desc_nulls_last("s"), F.asc_nulls_last("k")]
+        got = [(r.rank, r.k) for r in top_k(df, order, k).orderBy("rank").collect()]
+        expected = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0.0), r[0]))[:k]
+        assert got == [(i + 1, r[0]) for i, r in enumerate(expected)]
+
+    check()
