@@ -28,13 +28,14 @@ row = st.tuples(
 )
 
 
+def z(v):
+    return 0 if v is None else v
+
+
 def python_scores(rows):
     eligible = [r for r in rows if r[0] == "Color" and (r[2] or 0) > 100]
     if not eligible:
         return {}
-    def z(v):
-        return 0 if v is None else v
-
     movies = []
     for color, name, critics, dl, gross, voted, cl, faces, users, lang, budget, rating, ml in eligible:
         w = z(critics) + z(voted) + z(users)
