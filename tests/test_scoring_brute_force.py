@@ -69,3 +69,72 @@ def test_scores_match_python(spark, rows):
             assert got[name] is None
         else:
             assert math.isclose(got[name], value, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def python_text_leaderboard(rows, k=10):
+    """The raw-line leaderboard computed directly from CSV lines in Python."""
+    import re
+
+    from marquee.sources.text import FIELD_SEPARATOR
+    from tests.movie_rows import csv_line
+
+    def number(text):
+        return 0.0 if text.strip() == "" else float(text)
+
+    movies = []
+    for r in rows:
+        fields = re.split(FIELD_SEPARATOR.replace("*+", "*"), csv_line(r))
+        fields += [""] * (28 - len(fields))
+        critics = 0 if fields[2].strip() == "" else int(fields[2])
+        if fields[0] != "Color" or critics <= 100:
+            continue
+        name = fields[1].strip("".join(chr(i) for i in range(33)))
+        w = number(fields[2]) + number(fields[12]) + number(fields[18])
+        gross, budget = number(fields[8]), number(fields[22])
+        profit = 0.0 if budget == 0 else (gross - budget) / budget
+        movies.append((name, number(fields[25]), w, profit, number(fields[4]), number(fields[13]), number(fields[27])))
+    if not movies:
+        return []
+    maxima = [max(m[i] for m in movies) for i in (1, 3, 4, 5, 6)]
+    totals = {}
+    for name in {m[0] for m in movies}:
+        mine = [m for m in movies if m[0] == name]
+        weights = sum(m[2] for m in mine)
+        values = [0.0 if weights == 0 else sum(m[1] * m[2] for m in mine) / weights]
+        values += [sum(m[i] for m in mine) / len(mine) for i in (3, 4, 5, 6)]
+        if maxima[0] == 0:
+            totals[name] = None
+            continue
+        totals[name] = sum(0.0 if top == 0 else v / top * 100 for v, top in zip(values, maxima))
+    ranked = sorted(totals.items(), key=lambda kv: (kv[1] is None, -(kv[1] or 0.0), kv[0]))[:k]
+    return [(i + 1, name, None if t is None else math.floor(t * 100 + 0.5) / 100) for i, (name, t) in enumerate(ranked)]
+
+
+text_row = st.tuples(
+    st.sampled_from(["Color", "Color", "Black and White"]),
+    st.sampled_from(["Ann", " Ann ", "Cy, Jr.", "Bo\\t"]),
+    st.one_of(st.none(), st.integers(min_value=95, max_value=105)),
+    small,
+    small,
+    small,
+    small,
+    small,
+    small,
+    st.sampled_from(["English", "French"]),
+    st.one_of(st.none(), st.integers(min_value=0, max_value=3)),
+    st.one_of(st.none(), st.sampled_from([0.0, 5.0, 7.5])),
+    small,
+)
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(text_row, min_size=0, max_size=12))
+def test_text_leaderboard_matches_python(spark, rows):
+    from marquee.plans import lines as text_jobs
+    from tests.movie_rows import line_table
+
+    got = [tuple(r) for r in text_jobs.top_directors_text(line_table(spark, rows)).collect()]
+    expected = python_text_leaderboard(rows)
+    assert [g[:2] for g in got] == [e[:2] for e in expected]
+    for g, e in zip(got, expected):
+        assert (g[2] is None and e[2] is None) or math.isclose(g[2], e[2], abs_tol=0.011)
