@@ -99,3 +99,8 @@ def test_full_ranking_sorts_by_range_not_in_one_partition(spark, small_dir):
     ranked = plan(global_rank(totals, table_jobs.leaderboard_order("director_name")))
     assert "Window" in ranked  # only over the per-partition counts
     assert "rangepartitioning" not in ranked  # the sorted rows were stored once
+
+
+def test_line_jobs_read_only_the_text_column(spark, small_dir):
+    for job in (text_jobs.rating_by_language_text_job, text_jobs.faces_by_color_text_job):
+        assert "ReadSchema: struct<value:string>" in plan(job(spark, small_dir))
