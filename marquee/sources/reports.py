@@ -29,15 +29,14 @@ def report_line(layout: str, key: Column, value_text: Column, null_key: str = "n
     ``plain_decimal_text`` to format numbers.
     """
     k = F.coalesce(key.cast("string"), F.lit(null_key))
-    v = value_text
     if layout == KEY_VALUE:
-        return F.concat(F.lit("Key is: "), k, F.lit(" value is: "), v)
+        return F.concat(F.lit("Key is: "), k, F.lit(" value is: "), value_text)
     if layout == TUPLE:
-        return F.concat(F.lit("("), k, F.lit(","), v, F.lit(")"))
+        return F.concat(F.lit("("), k, F.lit(","), value_text, F.lit(")"))
     if layout == ROW:
-        return F.concat(F.lit("["), k, F.lit(","), v, F.lit("]"))
+        return F.concat(F.lit("["), k, F.lit(","), value_text, F.lit("]"))
     if layout == LEADERBOARD:
-        return F.concat(F.lit("DIRECTOR NAME: "), k, F.lit(", TOTAL SCORE: "), v)
+        return F.concat(F.lit("DIRECTOR NAME: "), k, F.lit(", TOTAL SCORE: "), value_text)
     raise ValueError(f"unknown report layout: {layout}")
 
 
