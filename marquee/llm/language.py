@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from marquee.llm.work import Batches, map_batches
 from marquee.sources.tables import read_table
 
-ORDER = 5
+ORDER = 4
+#: Code lengths are kept in this part of a bit.
+UNIT = 1024
 #: Learning reads at most this many texts of a language, each up to this many bytes.
 SAMPLE_TEXTS, SAMPLE_BYTES = 500, 20_000
 REMEMBERED = 300_000
@@ -35,12 +37,16 @@ def letters(word: str) -> bytes:
 
 
 class ContextTrees:
-    """Code lengths in bits of bytes in their contexts, for each language."""
+    """Code lengths of bytes in their contexts, for all languages at once.
+
+    The code lengths for one context and byte are the lanes of one integer, so
+    adding such integers adds up every language's code.
+    """
 
     def __init__(self, examples: dict[str, list[str]]) -> None:
         self.languages = sorted(examples)
-        self.costs: list[dict[bytes, float]] = []
-        self.escapes: list[dict[bytes, float]] = []
+        costs: list[dict[bytes, float]] = []
+        escapes: list[dict[bytes, float]] = []
         for language in self.languages:
             words: dict[bytes, int] = defaultdict(int)
             for text in examples[language]:
@@ -51,30 +57,34 @@ class ContextTrees:
                 for end in range(1, len(word)):
                     for start in range(max(0, end - ORDER), end + 1):
                         follows[word[start:end]][word[end : end + 1]] += n
-            costs, escapes = {}, {}
+            costs.append({})
+            escapes.append({})
             for context, after in follows.items():
                 total = sum(after.values()) + len(after)
-                escapes[context] = -log2(len(after) / total)
-                for byte, n in after.items():
-                    costs[context + byte] = -log2(n / total)
-            self.costs.append(costs)
-            self.escapes.append(escapes)
-
-    def code_lengths(self, word: bytes) -> list[float]:
-        """The bits that each language needs for a word."""
-        found = []
-        for costs, escapes in zip(self.costs, self.escapes):
-            bits = 0.0
-            for end in range(1, len(word)):
-                for start in range(max(0, end - ORDER), end + 1):
-                    cost = costs.get(word[start : end + 1])
-                    if cost is not None:
-                        bits += cost
-                        break
-                    bits += escapes.get(word[start:end], 0.0)
-                else:
-                    bits += 8.0
-            found.append(bits)
+                escapes[-1][context] = -log2(len(after) / total)
+                costs[-1] |= {context + byte: -log2(n / total) for byte, n in after.items()}
+        self.escapes = {c: self._lanes([e.get(c, 0.0) for e in escapes]) for c in set().union(*escapes)}
+        self.unknown = self._lanes([8.0] * len(self.languages))
+        self.codes: dict[bytes, int] = {}
+        for seen in sorted(set().union(*costs), key=len):
+            shorter = self.bits(self.codes.get(seen[1:], self.unknown))
+            self.codes[seen] = self._lanes(
+                [c[seen] if seen in c else e.get(seen[:-1], 0.0) + s for c, e, s in zip(costs, escapes, shorter)]
+            )
+
+    @staticmethod
+    def _lanes(bits: list[float]) -> int:
+        return sum(round(b * UNIT) << (32 * i) for i, b in enumerate(bits))
+
+    def bits(self, code: int) -> list[float]:
+        """Each language's code length in an integer of lanes."""
+        return [(code >> (32 * i) & 0xFFFFFFFF) / UNIT for i in range(len(self.languages))]
+
+    def code(self, seen: bytes) -> int:
+        """The code lengths of the last byte of ``seen`` after those before it."""
+        found = self.codes.get(seen)
+        if found is None:
+            found = self.escapes.get(seen[:-1], 0) + (self.code(seen[1:]) if len(seen) > 1 else self.unknown)
         return found
 
 
@@ -82,19 +92,24 @@ class WordCodes(dict):
     """The code lengths of words already met, and whether they have letters."""
 
     def __init__(self, trees: ContextTrees) -> None:
-        self.trees = trees
+        self.trees, self.codes, self.size = trees, trees.codes, 4 * len(trees.languages)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        kept = letters(word)
-        found = self[word] = np.array([*self.trees.code_lengths(kept), bool(kept)], dtype=np.float32).tobytes()
+        kept, total = letters(word), 0
+        for end in range(1, len(kept)):
+            seen = kept[max(0, end - ORDER) : end + 1]
+            total += self.codes.get(seen) or self.trees.code(seen)
+        found = self[word] = total.to_bytes(self.size, "little") + (b"\1\0\0\0" if kept else b"\0\0\0\0")
         return found
 
     def of_text(self, text: str) -> np.ndarray:
-        """Summed code lengths by language, then the number of words with letters."""
-        codes = b"".join(map(self.__getitem__, text.lower().split()))
-        return np.frombuffer(codes, np.float32).reshape(-1, len(self.trees.languages) + 1).sum(axis=0, dtype=np.float64)
+        """Code lengths in bits by language, then the number of words with letters."""
+        codes = np.frombuffer(b"".join(map(self.__getitem__, text.lower().split())), "<u4")
+        total = codes.reshape(-1, len(self.trees.languages) + 1).sum(axis=0, dtype=np.float64)
+        total[:-1] /= UNIT
+        return total
 
 
 _codes: dict[int, WordCodes] = {}

@@ -51,14 +51,22 @@ def word_hashes(text: bytes) -> np.ndarray:
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """A hash of every run of ``length`` consecutive words."""
+    """A hash of every run of ``length`` consecutive words.
+
+    Runs of 1, 2, 4, ... words are put together until their lengths add up.
+    """
     n = len(words) - length + 1
     if n <= 0:
         return words[:0]
-    total = np.full(n, length, dtype=np.uint64)
-    for i in range(length):
-        total = total * MIX_A + words[i : i + n]
-    return mix(total)
+    total, done, part, size = np.full(n, length, dtype=np.uint64), 0, words, 1
+    while True:
+        if length & size:
+            total = mix(total * MIX_A + part[done : done + n])
+            done += size
+        if done == length:
+            return total
+        part = mix(part[:-size] * MIX_A + part[size:])
+        size *= 2
 
 
 def texts(batch: pa.RecordBatch, column: str = "text") -> Iterator[bytes | None]:

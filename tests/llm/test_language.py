@@ -21,11 +21,13 @@ def test_held_out_accuracy(spark):
 
 
 def test_code_lengths_are_those_of_a_probability():
-    trees = ContextTrees({"en": [ENGLISH]})
-    # Every known byte after a known context, with the escape, uses up all probability.
-    for context, escape in trees.escapes[0].items():
-        seen = [c for c in trees.costs[0] if c[:-1] == context]
-        assert math.isclose(sum(2 ** -trees.costs[0][c] for c in seen) + 2**-escape, 1.0)
+    trees = ContextTrees({"en": [ENGLISH], "de": [GERMAN]})
+    # In every context, the codes of all 256 bytes leave no more than a probability of 1.
+    for context in [b"", b" ", b" w", b" the", b"weat", b"zzzz"]:
+        codes = [trees.bits(trees.code(context + bytes([b]))) for b in range(256)]
+        for language in range(2):
+            assert 0.3 < sum(2 ** -c[language] for c in codes) <= 1.01
+    assert math.isclose(trees.bits(trees.code(b" t"))[1], -math.log2(4 / 18), abs_tol=2e-3)
 
 
 def test_odd_rows(documents):
