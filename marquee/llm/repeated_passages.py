@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.work import Batches, long_lists, map_batches, run_hashes, stored, texts, word_hashes
+from marquee.llm.work import Batches, long_lists, map_batches, mix, run_hashes, stored, texts, word_hashes
 from marquee.sources.tables import read_table
 
 WINDOW = 35
@@ -45,17 +45,19 @@ def super_kmers(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]
 def _finding(window: int) -> Callable[[Batches], Batches]:
     def found(batches):
         for batch in batches:
-            keys, rows = [np.empty(0, np.uint64)], [np.empty((2, 0), np.int64)]
+            keys, rows = [np.empty((2, 0), np.uint64)], [np.empty((3, 0), np.int64)]
             for row, text in enumerate(texts(batch)):
                 words = word_hashes(text or b"")
                 if len(words) >= window:
                     key, bounds = super_kmers(words, window)
-                    keys.append(key)
-                    rows.append(np.stack([np.full(len(key), row), bounds[:-1]]))
-            row, starts = np.concatenate(rows, axis=1)
+                    string = np.add.reduceat(mix(run_hashes(words, window)), bounds[:-1])
+                    keys.append(np.stack([key, string]))
+                    rows.append(np.stack([np.full(len(key), row), bounds[:-1], np.diff(bounds)]))
+            row, *places = np.concatenate(rows, axis=1)
             own = [batch.column(name).take(pa.array(row)) for name in OWN]
-            key = pa.array(np.concatenate(keys).view(np.int64))
-            yield pa.RecordBatch.from_arrays([key, *own, pa.array(starts)], ["minimiser", *OWN, "first"])
+            key, string = (pa.array(k.view(np.int64)) for k in np.ascontiguousarray(np.concatenate(keys, axis=1)))
+            places = [pa.array(p, pa.int32()) for p in places]
+            yield pa.RecordBatch.from_arrays([key, string, *own, *places], ["minimiser", "string", *OWN, "first", "size"])
 
     return found
 
@@ -76,7 +78,7 @@ def _packing(window: int) -> Callable[[Batches], Batches]:
             own = [batch.column(name).take(pa.array(rows, pa.int64())) for name in OWN]
             key = pa.array(np.array(keys, np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [key, *own, pa.array(firsts, pa.int64()), long_lists(strings)], ["minimiser", *OWN, "first", "windows"]
+                [key, *own, pa.array(firsts, pa.int32()), long_lists(strings)], ["minimiser", *OWN, "first", "windows"]
             )
 
     return packed
@@ -86,13 +88,13 @@ def _removing(window: int) -> Callable[[Batches], Batches]:
     def kept(batches):
         for batch in batches:
             left, totals, removed = [], [], []
-            for text, starts in zip(texts(batch), batch.column("starts")):
+            for text, repeats in zip(texts(batch), batch.column("repeats")):
                 words = (text or b"").split()
                 change = np.zeros(len(words) + 1, np.int64)
-                if starts.is_valid:
-                    starts = starts.values.to_numpy()
-                    change[starts] += 1
-                    np.subtract.at(change, starts + window, 1)
+                if repeats.is_valid:
+                    first, size = (repeats.values.field(name).to_numpy() for name in ("first", "size"))
+                    np.add.at(change, first, 1)
+                    np.subtract.at(change, first + size - 1 + window, 1)
                 stays = np.cumsum(change)[:-1] == 0
                 totals.append(len(words))
                 removed.append(len(words) - int(stays.sum()))
@@ -118,26 +120,36 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
     own, so exact repeats remove each other's long runs.  Rows without a doc_id
     stay whole and count nowhere.
 
-    Minimisers are counted first: a window whose minimiser occurs once can't be
-    repeated, so only the other super-k-mers are packed.  Equal strings are
-    counted before their windows are, and the counts are joined back to them, so
-    a passage shared by very many documents is never gathered in one task.
+    Super-k-mers are compared by a hash of their string first.  Where a minimiser
+    occurs once, nothing is repeated; where all its strings are equal, they are
+    repeated as a whole.  Only the others are packed and their windows counted.
+    Counts are summed up before rows move and are joined back to the places, so a
+    passage shared by very many documents is never gathered in one task.
     """
-    documents = documents.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    documents = documents.select("doc_id", "text", F.hash("text").alias("version"))
     named = documents.where("doc_id is not null and text is not null")
-    own = "doc_id long, version long, first long"
-    found = stored(map_batches(named, _finding(window), f"minimiser long, {own}"), "super-k-mers")
-    again = found.groupBy("minimiser").agg(F.count("*").alias("n")).where("n > 1").select("minimiser")
-    suspects = found.join(again, "minimiser").groupBy(*OWN).agg(F.collect_set("first").alias("firsts"))
+    own = "doc_id long, version int, first int"
+    found = stored(map_batches(named, _finding(window), f"minimiser long, string long, {own}, size int"), "super-k-mers")
+    again = found.groupBy("minimiser").agg(F.count("*").alias("n"), F.min("string").alias("low"), F.max("string").alias("high"))
+    again = again.where("n > 1").select("minimiser", (F.col("low") == F.col("high")).alias("equal"))
+    again = found.drop("string").join(again, "minimiser")
+    places = again.groupBy(*OWN).agg(
+        F.collect_set(F.when(F.col("equal"), F.struct("first", "size"))).alias("whole"),
+        F.collect_set(F.when(~F.col("equal"), F.col("first"))).alias("firsts"),
+    )
+    places = stored(places, "places")
     kinds = f"minimiser long, {own}, windows array<long>"
+    suspects = places.where("size(firsts) > 0").select(*OWN, "firsts")
     strings = stored(map_batches(named.join(suspects, OWN), _packing(window), kinds), "packed")
+    windows = strings.select("minimiser", *OWN, F.posexplode("windows").alias("place", "window"), "first")
     counts = strings.groupBy("minimiser", "windows").agg(F.count("*").alias("n"))
     counts = counts.select("minimiser", F.explode("windows").alias("window"), "n").groupBy("minimiser", "window").agg(F.sum("n").alias("n"))
-    places = strings.select("minimiser", *OWN, "first", F.posexplode("windows").alias("place", "window"))
-    repeats = places.join(counts.where("n > 1").select("minimiser", "window"), ["minimiser", "window"])
-    repeats = repeats.groupBy(*OWN).agg(F.collect_set(F.col("first") + F.col("place")).alias("starts"))
+    single = windows.join(counts.where("n > 1").select("minimiser", "window"), ["minimiser", "window"])
+    single = single.select(*OWN, F.struct((F.col("first") + F.col("place")).alias("first"), F.lit(1).alias("size")).alias("repeat"))
+    repeats = places.select(*OWN, F.explode("whole").alias("repeat")).union(single)
+    repeats = repeats.groupBy(*OWN).agg(F.collect_set("repeat").alias("repeats"))
     return map_batches(
-        documents.join(repeats, OWN, "left").select("doc_id", "text", "starts"),
+        documents.join(repeats, OWN, "left").select("doc_id", "text", "repeats"),
         _removing(window),
         "doc_id long, kept_text string, n_words long, n_removed long",
     )
