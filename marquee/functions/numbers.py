@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z, since $ also matches before a final line break.
 # White space allowed around a number (Java's \s: space, \t, \n, \x0B, \f, \r).
 _PAD = r"\s*"
 
@@ -34,7 +35,7 @@ FLOAT_PATTERN = DECIMAL_PATTERN + r"(?:[eE][+-]?[0-9]+)?"
 EXACT_INTEGER_PATTERN = r"-?[0-9]+"
 EXACT_DECIMAL_PATTERN = r"-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 
-BLANK_PATTERN = r"^\s*$"
+BLANK_PATTERN = r"^\s*\z"
 
 # Every character from U+0000 to U+0020: the set stripped from keys and
 # from around numbers in raw fields.
@@ -53,26 +54,26 @@ def is_blank(c: Column | str) -> Column:
 
 def whole_number(c: Column | str) -> Column:
     """Padded whole number to bigint; anything else (or overflow) is NULL."""
-    digits = F.regexp_extract(_col(c), rf"^{_PAD}({WHOLE_PATTERN}){_PAD}$", 1)
+    digits = F.regexp_extract(_col(c), rf"^{_PAD}({WHOLE_PATTERN}){_PAD}\z", 1)
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
 def decimal_number(c: Column | str) -> Column:
     """Padded plain decimal number to double; anything else is NULL."""
-    text = F.regexp_extract(_col(c), rf"^{_PAD}({DECIMAL_PATTERN}){_PAD}$", 1)
+    text = F.regexp_extract(_col(c), rf"^{_PAD}({DECIMAL_PATTERN}){_PAD}\z", 1)
     return F.when(text != "", text.try_cast("double"))
 
 
 def exact_integer(c: Column | str) -> Column:
     """Unpadded optional-minus integer to bigint; anything else is NULL."""
     c = _col(c)
-    return F.when(c.rlike(rf"^{EXACT_INTEGER_PATTERN}$"), c.try_cast("bigint"))
+    return F.when(c.rlike(rf"^{EXACT_INTEGER_PATTERN}\z"), c.try_cast("bigint"))
 
 
 def exact_decimal(c: Column | str) -> Column:
     """Unpadded decimal number to double; anything else is NULL."""
     c = _col(c)
-    return F.when(c.rlike(rf"^{EXACT_DECIMAL_PATTERN}$"), c.try_cast("double"))
+    return F.when(c.rlike(rf"^{EXACT_DECIMAL_PATTERN}\z"), c.try_cast("double"))
 
 
 def cast_numeric(c: Column | str, kind: str = "bigint", strict: bool = False) -> Column:
@@ -106,12 +107,12 @@ def parse_or_zero(c: Column | str, kind: str = "bigint") -> Column:
     """
     c = _col(c)
     if value_type(kind) == "bigint":
-        ok = c.rlike(rf"^{WHOLE_PATTERN}$")
+        ok = c.rlike(rf"^{WHOLE_PATTERN}\z")
         value = c.try_cast("bigint")
         zero = F.lit(0).cast("bigint")
     else:
         trimmed = F.btrim(c, F.lit(CONTROL_AND_SPACE))
-        ok = trimmed.rlike(rf"^{FLOAT_PATTERN}$")
+        ok = trimmed.rlike(rf"^{FLOAT_PATTERN}\z")
         value = trimmed.try_cast("double")
         zero = F.lit(0.0)
     bad = F.raise_error(F.concat(F.lit(f"not a {kind} number: "), c))

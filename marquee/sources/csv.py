@@ -23,7 +23,6 @@ ROUND_TRIP_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
-    "lineSep": "\n",
 }
 
 # Spark's reader turns both an empty field and a quoted empty string ("")
@@ -57,6 +56,7 @@ def write_csv(
     (
         df.write.mode(mode)
         .options(**ROUND_TRIP_OPTIONS)
+        .option("lineSep", "\n")
         .option("header", str(header).lower())
         .option("maxRecordsPerFile", max_records_per_file)
         .csv(path)
@@ -75,9 +75,7 @@ def csv_header_scan(
     path: str,
     schema: T.StructType | None = None,
     text_columns: Iterable[str] = (),
-    sampling_ratio: float = 1.0,
     multi_line: bool = False,
-    infer_files: int | None = None,
     **options: str,
 ) -> DataFrame:
     """Read CSV with column names from the header and inferred types.
@@ -92,24 +90,13 @@ def csv_header_scan(
     then read by one task, so use it for files of bounded size (such as
     ``write_csv`` makes).  Without it, large files are split between tasks.
 
-    Inference reads ``sampling_ratio`` of the rows of every file, or, with
-    ``infer_files``, only the first that many files (by name) - a bounded
-    read however much data there is.  A sample can only see narrower types
-    than the whole, which is what the widening is for; callers that need
-    exact types should also cast the columns they use.
+    Inference reads every row of every file, so a value that needs a wider
+    type counts wherever it stands; callers who know the types save that pass
+    with ``schema``.  Lines may end in ``\\n``, ``\\r\\n`` or ``\\r``; pass
+    ``lineSep="\\n"`` for files whose values hold carriage returns.
     """
     if schema is None:
-        sample = path
-        if infer_files:
-            listed = sorted(_reader(spark, True, multi_line, options).schema("_line string").csv(path).inputFiles())
-            sample = listed[:infer_files] or path
-        inferred = (
-            _reader(spark, True, multi_line, options)
-            .option("inferSchema", "true")
-            .option("samplingRatio", str(sampling_ratio))
-            .csv(sample)
-            .schema
-        )
+        inferred = _reader(spark, True, multi_line, options).option("inferSchema", "true").csv(path).schema
         keep_text = set(text_columns)
         schema = T.StructType(
             [
@@ -125,14 +112,15 @@ def csv_header_scan(
 
 
 def csv_positional_scan(
-    spark: SparkSession, path: str, multi_line: bool = False, **options: str
+    spark: SparkSession, path: str, multi_line: bool = False, columns: int | None = None, **options: str
 ) -> DataFrame:
     """Read headerless CSV as text columns ``_c0`` .. ``_cN``; nothing is cast.
 
-    ``multi_line`` as for ``csv_header_scan``.
+    With ``columns``, that many are read, also from files without rows; else
+    their number is that of the first line.  ``multi_line`` and line ends as
+    for ``csv_header_scan``.
     """
-    return (
-        _reader(spark, False, multi_line, options)
-        .option("inferSchema", "false")
-        .csv(path)
-    )
+    reader = _reader(spark, False, multi_line, options)
+    if columns is not None:
+        reader = reader.schema(", ".join(f"_c{i} string" for i in range(columns)))
+    return reader.csv(path)

@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 FIELD_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 
-def text_line_scan(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
+def text_line_scan(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """One row per line of the text files under ``path``, column ``value``.
 
-    Lines are split at ``line_sep`` only, so a stray carriage return stays
-    part of its line.
+    Lines may end in ``\\n``, ``\\r\\n`` or ``\\r``.  With ``line_sep`` they end
+    there only, so a stray carriage return stays part of its line.
     """
-    return spark.read.option("lineSep", line_sep).text(path)
+    reader = spark.read
+    return (reader.option("lineSep", line_sep) if line_sep else reader).text(path)
+
+
+def without_return(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """Drop the carriage return that lines of files with ``\\r\\n`` ends keep
+    when they are split at ``\\n``."""
+    return lines.withColumn(value_col, F.regexp_replace(value_col, r"\r\z", ""))
 
 
 def read_line_files(spark: SparkSession, path: str, file_col: str = "file_name", line_sep: str = "\n") -> DataFrame:
@@ -132,21 +139,17 @@ def write_line_files(
     order_col: str = "line_no",
     value_col: str = "value",
     mode: str = "errorifexists",
-    lines_per_task: int = 1_000_000,
 ) -> None:
     """Write each source file's lines as plain text, in line order.
 
     Lines are written byte for byte (empty lines kept, nothing quoted), one
-    per line, under ``<path>/<file_col>=<name>/``.  Lines are grouped into
-    blocks of ``lines_per_task`` consecutive line numbers of one file, and
-    each block is written whole, in order, by one task.  A file of up to
-    ``lines_per_task`` lines is therefore one text file; a larger one is
-    spread over several tasks and part files instead of loading one task
-    with all of it.
+    per line, under ``<path>/<file_col>=<name>/``.  Each task gets a range of
+    files and line numbers, so a large source file is spread over several
+    tasks, and its part files read in order of their names give its lines in
+    order.
     """
-    block = F.floor(F.col(order_col) / F.lit(lines_per_task))
     (
-        lines.repartition(F.col(file_col), block)
+        lines.repartitionByRange(file_col, order_col)
         .sortWithinPartitions(file_col, order_col)
         .select(file_col, value_col)
         .write.mode(mode)

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee.functions.scoring import round_score
 from marquee.plans import lines as text_jobs
 from marquee.plans import movies as table_jobs
+from marquee.sources.text import without_return
 from marquee.streaming.publish import latest_snapshot, snapshot_writer
 
 DEFAULT_PATTERN = "*/*.txt"
@@ -37,7 +38,7 @@ def arriving_lines(
 ) -> DataFrame:
     """A stream of the lines of text files as they arrive under ``landing``.
 
-    Lines are split at ``\\n`` only.  ``max_files_per_batch`` bounds how
+    Lines end in ``\\n`` or ``\\r\\n``.  ``max_files_per_batch`` bounds how
     many new files one micro-batch takes.  ``state_partitions`` sets how many
     partitions the running totals are kept in (fixed by a stream's first
     run); by default the session's shuffle partition count is used.  It is
@@ -49,7 +50,7 @@ def arriving_lines(
     reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.load(f"{landing.rstrip('/')}/{pattern}")
+    return without_return(reader.load(f"{landing.rstrip('/')}/{pattern}"))
 
 
 def _start(result: DataFrame, state: str, writer, available_now: bool, interval: str) -> StreamingQuery:

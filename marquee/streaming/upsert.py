@@ -39,6 +39,7 @@ from marquee.operators.views import shared_input
 from marquee.plans import layout as L
 from marquee.plans.lines import eligible_lines, field, line_fields
 from marquee.session import ensure_checkpoint_folder
+from marquee.sources.text import without_return
 
 # New batch ids up to this many are broadcast to filter the lines; beyond
 # it the lines are joined to them with a shuffle instead.
@@ -180,9 +181,8 @@ def merge_arriving_files(
     reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    lines = reader.load(f"{landing.rstrip('/')}/{pattern}").select(
-        F.col("_metadata.file_path").alias("file_name"), "value"
-    )
+    lines = reader.load(f"{landing.rstrip('/')}/{pattern}").select(F.col("_metadata.file_path").alias("file_name"), "value")
+    lines = without_return(lines)
 
     def merge(batch: DataFrame, epoch: int) -> None:
         # The merge reads the batch more than once (ids, then lines).

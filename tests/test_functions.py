@@ -189,3 +189,13 @@ def test_cents_print_in_shortest_form(spark, cents):
     values = [c / 100 for c in cents]
     df = one_column(spark, values, "double")
     assert values_of(df, plain_decimal_text("v")) == [repr(v) for v in values]
+
+
+def test_line_breaks_are_not_part_of_exact_numbers(spark):
+    texts = ["5\r", "5\n", "5\r\n", "5"]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    assert values_of(df, exact_integer("v")) == [None, None, None, 5]
+    assert values_of(df, exact_decimal("v")) == [None, None, None, 5.0]
+    for text in texts[:3]:
+        with pytest.raises(Exception, match="not a bigint number"):
+            df.where(F.col("v") == text).select(parse_or_zero("v")).collect()

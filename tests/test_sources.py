@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.plans import files
@@ -26,7 +27,7 @@ def test_positional_csv_round_trip_keeps_every_value(spark, odd_dir):
     records = read_table(spark, odd_dir, "movie_fields")
     out = fresh("fields-csv")
     write_csv(records, out, header=False)
-    back = csv_positional_scan(spark, out, multi_line=True)
+    back = csv_positional_scan(spark, out, multi_line=True, lineSep="\n")
     assert back.columns == records.columns
     assert_rows_match(back.collect(), records.collect())
 
@@ -46,7 +47,7 @@ def test_quoted_line_breaks_survive(spark):
     df = spark.createDataFrame([("a\nb", ' "q" '), ("c\r\nd", None), ("", "x,y")], "s string, t string")
     out = fresh("breaks")
     write_csv(df, out, header=True)
-    back = csv_header_scan(spark, out, schema=df.schema, multi_line=True)
+    back = csv_header_scan(spark, out, schema=df.schema, multi_line=True, lineSep="\n")
     assert_rows_match(back.collect(), df.collect())
 
 
@@ -102,20 +103,52 @@ def test_jobs_on_files_match_jobs_on_tables(spark, small_dir):
     )
 
 
-def test_inference_from_a_few_files_reads_every_file(spark, small_dir):
-    movies = read_table(spark, small_dir, "movie_metadata")
-    out = fresh("many-files")
-    write_csv(movies, out, header=True, max_records_per_file=500)
-    back = files.movies_from_csv(spark, out, infer_files=2)
-    assert back.count() == movies.count()
-    assert [f.dataType for f in back.schema.fields] == [f.dataType for f in movies.schema.fields]
-    assert_rows_match(
-        table_jobs.rating_by_language(back).collect(), table_jobs.rating_by_language(movies).collect()
-    )
+def test_types_are_inferred_from_every_file(spark, small_dir):
+    # Eighteen files of one movie each; only the last two have ratings with a fraction.
+    movie = read_table(spark, small_dir, "movie_metadata").where("color = 'Color' and num_critic_for_reviews > 100").limit(1)
+    movie = movie.withColumn("language", F.lit("English"))
+    out = fresh("late-fractions")
+    for i in range(18):
+        write_csv(movie.withColumn("imdb_score", F.lit(7 if i < 16 else 6.5)), f"{out}/part={i:02d}")
+    got = files.rating_by_language_from_csv(spark, f"{out}/*").collect()
+    assert [tuple(r) for r in got] == [("English", pytest.approx((16 * 7 + 2 * 6.5) / 18))]
+
+
+def test_windows_line_ends_change_nothing(spark, small_dir, tmp_path):
+    lines = [r["value"] for r in read_table(spark, small_dir, "movie_lines").orderBy("file_name", "line_no").limit(400).collect()]
+    lines = [x for i, x in enumerate(lines) if i == 0 or x != lines[0]]
+    results = []
+    for name, end in (("unix", "\n"), ("windows", "\r\n")):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "a.csv").write_bytes("".join(x + end for x in lines).encode())
+        (tmp_path / name / "bare").mkdir()
+        (tmp_path / name / "bare" / "a.csv").write_bytes("".join(x + end for x in lines[1:]).encode())
+        path, bare = str(tmp_path / name / "a.csv"), str(tmp_path / name / "bare")
+        results.append(
+            [
+                sorted(map(str, df.collect()))
+                for df in (
+                    files.rating_by_language_from_csv(spark, path), files.top_directors_from_csv(spark, path),
+                    files.faces_by_color_from_csv(spark, bare), files.rating_by_language_from_text_files(spark, path),
+                    files.top_directors_from_text_files(spark, path), files.faces_by_color_from_text_files(spark, bare),
+                )
+            ]
+        )
+    assert results[0] == results[1] and all(results[0])
+
+
+def test_a_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("Color,x\n" * 300_000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        assert csv_positional_scan(spark, str(tmp_path), columns=28).rdd.getNumPartitions() > 4
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_a_large_file_is_written_by_several_tasks_in_order(spark):
-    # One made-up source file of 1,000 lines, written in blocks of 100 lines.
+    # One made-up source file of 1,000 lines.
     lines = spark.createDataFrame([("big.csv", i, f"line {i:04d}") for i in range(1, 1001)], "file_name string, line_no bigint, value string")
     out = fresh("blocks")
     # Adaptive execution would merge these tiny blocks into one task.
@@ -123,7 +156,7 @@ def test_a_large_file_is_written_by_several_tasks_in_order(spark):
     before = spark.conf.get(setting)
     spark.conf.set(setting, "false")
     try:
-        write_line_files(lines.repartition(7), out, lines_per_task=100)
+        write_line_files(lines.repartition(7), out)
     finally:
         spark.conf.set(setting, before)
     folder = os.path.join(out, "file_name=big.csv")
@@ -135,11 +168,4 @@ def test_a_large_file_is_written_by_several_tasks_in_order(spark):
             written = fh.read().split("\n")[:-1]
         assert written == sorted(written)
         seen.extend(written)
-    assert sorted(seen) == [f"line {i:04d}" for i in range(1, 1001)]
-    # A block of consecutive lines is never split between files.
-    blocks = {}
-    for index, part in enumerate(parts):
-        with open(os.path.join(folder, part), encoding="utf-8") as fh:
-            for text in fh.read().split("\n")[:-1]:
-                blocks.setdefault(int(text.split()[1]) // 100, set()).add(index)
-    assert all(len(files_of_block) == 1 for files_of_block in blocks.values())
+    assert seen == [f"line {i:04d}" for i in range(1, 1001)]
