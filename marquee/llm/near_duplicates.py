@@ -16,12 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.blocks import CELL, each_cell, first_met, in_cells, lists, sides
 from marquee.llm.components import connected_components
 from marquee.llm.work import Batches, long_lists, map_batches, mix, run_hashes, stored, texts, word_hashes
 from marquee.sources.tables import read_table
 
 #: A pair with similarity 0.8 shares no band once in about 150,000 times.
 BANDS, ROWS = 30, 5
+#: Signatures of similar sets agree in a share less by this once in 400,000 times.
+MARGIN = 0.15
 TURN = np.uint32(0x9E3779B1)
 #: Places ranked at a time, so that they stay in the processor's cache.
 BLOCK = 512
@@ -79,13 +82,41 @@ def _sketcher(words: int) -> Callable[[Batches], Batches]:
 def _set_maker(words: int) -> Callable[[Batches], Batches]:
     def sets(batches):
         for batch in batches:
+            found = [shingle_set(t, words) for t in texts(batch)]
+            ranks = [signature(s, BANDS * ROWS) for s in found]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), long_lists([shingle_set(t, words) for t in texts(batch)])], ["doc_id", "shingles"]
+                [
+                    batch.column("doc_id"), long_lists(found),
+                    pa.array([r.view(np.int32) for r in ranks], pa.list_(pa.int32())), long_lists([band_keys(r) for r in ranks]),
+                ],
+                ["doc_id", "shingles", "ranks", "bands"],
             )
 
     return sets
 
 
+def _alike(least: float) -> Callable[[Batches], Batches]:
+    """The pairs of a cell that stand in different groups and agree in at least
+    ``least`` of their signatures."""
+
+    def compare(rows: pa.Table) -> dict[str, np.ndarray]:
+        ranks, nodes, groups = lists(rows, "ranks"), rows.column("node").to_numpy(), rows.column("component").to_numpy()
+        a, b = sides(rows)
+        same = np.zeros((len(a), len(b)), np.uint8)
+        for start in range(0, ranks.shape[1], max(1, 1_000_000 // same.size)):
+            part = ranks[:, start : start + max(1, 1_000_000 // same.size)]
+            same += (part[a][:, None] == part[b][None]).sum(axis=2, dtype=np.uint8)
+        i, j = np.nonzero((same >= least * ranks.shape[1]) & (groups[a][:, None] != groups[b][None]))
+        i, j = a[i], b[j]
+        if a is b:
+            i, j = i[i < j], j[i < j]
+        met = first_met(lists(rows, "bands"), i, j, rows.column("key")[0].as_py())
+        x, y = nodes[i[met]], nodes[j[met]]
+        return {"a": np.minimum(x, y), "b": np.maximum(x, y)}
+
+    return each_cell(compare)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     a, b = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
@@ -112,10 +143,10 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     kept.  Only the columns ``doc_id`` and ``text`` are read.
 
     Equal sets are joined to one class first.  In every bucket the classes are
-    compared with the smallest one; only classes that this leaves in another
-    group than the bucket's main one are then compared with the others there.
-    So a large group of copies costs a few rows per document, and every
-    candidate pair is either compared or already in one group.
+    compared with the smallest one.  Where this leaves several groups in a bucket,
+    the signatures of their members are compared in blocks, and pairs that agree
+    well enough are confirmed too.  So a large group of copies costs a few rows per
+    document, and every candidate pair is compared or already in one group.
     """
     documents = documents.select("doc_id", "text")
     rows = stored(
@@ -135,19 +166,18 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     stars = stored(stars.where("a <> b").where(near_sizes).select("a", "b").distinct(), "pairs")
     candidates = members.select(F.col("node").alias("doc_id")).distinct()
     sets = stored(
-        map_batches(documents.join(candidates, "doc_id", "left_semi"), _set_maker(words), "doc_id long, shingles array<long>"), "sets"
+        map_batches(documents.join(candidates, "doc_id", "left_semi"), _set_maker(words), "doc_id long, shingles array<long>, ranks array<int>, bands array<long>"), "sets"
     )
     links = stored(_confirmed(stars, sets, percent), "links")
     groups = connected_components(links)
 
     placed = members.join(groups, "node", "left").select("key", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
     parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
-    main = parts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-    placed = stored(placed.join(main.where("parts > 1"), "key"), "split")
-    one = placed.where("component <> main").select("key", F.col("node").alias("x"), F.col("n_shingles").alias("n_a"), F.col("component").alias("part"))
-    other = placed.select("key", F.col("node").alias("y"), F.col("n_shingles").alias("n_b"), "component")
-    rest = one.join(other, "key").where("part <> component").where(near_sizes)
-    rest = rest.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
+    mixed = parts.groupBy("key").agg(F.count("*").alias("parts")).where("parts > 1").select("key")
+    split = stored(placed.join(mixed, "key").select("key", "node", "component"), "split")
+    known = sets.select(F.col("doc_id").alias("node"), "ranks", "bands").dropDuplicates(["node"])
+    cells = in_cells(split).join(known, "node").repartition(*CELL).sortWithinPartitions(*CELL)
+    rest = map_batches(cells, _alike(percent / 100 - MARGIN), "a long, b long").join(stars, ["a", "b"], "left_anti")
     groups = connected_components(links.union(_confirmed(rest, sets, percent)))
 
     of_class = classes.select(*same, "node").join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))

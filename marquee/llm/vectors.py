@@ -15,15 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.blocks import CELL, each_cell, first_met, in_cells, lists, sides
 from marquee.llm.components import connected_components
 from marquee.llm.work import Batches, long_lists, map_batches, mix, stored
 from marquee.sources.tables import read_table
 
 #: Of the pairs with a cosine of just 0.9, 99 in 100 meet; of those with 0.95, all.
 TABLES, HASHES = 10, 3
-#: Vectors of one bucket that are compared with as many others at a time.
-BLOCK = 1000
-CELL = ("key", "low", "high")
 
 
 def hadamard(rows: np.ndarray) -> np.ndarray:
@@ -81,20 +79,13 @@ def _comparing(least: float) -> Callable[[Batches], Batches]:
     counts in the one with the smallest key."""
 
     def compare(rows: pa.Table) -> dict[str, np.ndarray]:
-        key, low, high = (rows.column(name)[0].as_py() for name in CELL)
-        units, keys = (rows.column(c).combine_chunks().flatten().to_numpy().reshape(len(rows), -1) for c in ("unit", "keys"))
-        nodes, copies, block = (rows.column(c).to_numpy() for c in ("node", "copies", "block"))
-        a = np.flatnonzero(block == low)
-        b = a if low == high else np.flatnonzero(block == high)
+        units, nodes, copies = lists(rows, "unit"), rows.column("node").to_numpy(), rows.column("copies").to_numpy()
+        a, b = sides(rows)
         i, j = np.nonzero(units[a] @ units[b].T >= least)
         i, j = a[i], b[j]
         if a is b:
             i, j = i[i < j], j[i < j]
-        counted = np.zeros(len(i), bool)
-        for start in range(0, len(i), 20_000):
-            x, y = keys[i[start : start + 20_000]], keys[j[start : start + 20_000]]
-            shared = np.where((x[:, :, None] == y[:, None, :]).any(axis=2), x, np.iinfo(np.int64).max).min(axis=1)
-            counted[start : start + 20_000] = shared == key
+        counted = first_met(lists(rows, "keys"), i, j, rows.column("key")[0].as_py())
         i, j = i[counted], j[counted]
         links = np.bincount(i, copies[j], len(rows)) + np.bincount(j, copies[i], len(rows))
         lowest = nodes.copy()
@@ -109,27 +100,7 @@ def _comparing(least: float) -> Callable[[Batches], Batches]:
             "links": np.concatenate([links[some], np.zeros(loose.sum())]).astype(np.int64),
         }
 
-    def compared(batches):
-        kept: list[pa.RecordBatch] = []  # the rows so far of the last cell
-        for batch in batches:
-            cells = np.stack([batch.column(name).to_numpy() for name in CELL])
-            starts = [0, *(np.flatnonzero((cells[:, 1:] != cells[:, :-1]).any(axis=0)) + 1), batch.num_rows]
-            if kept and any(kept[0].column(name)[0] != batch.column(name)[0] for name in CELL):
-                yield from result(kept)
-                kept = []
-            for start, end in zip(starts[:-2], starts[1:-1]):
-                yield from result([*kept, batch.slice(start, end - start)])
-                kept = []
-            kept.append(batch.slice(starts[-2]))
-        yield from result(kept)
-
-    def result(parts: list[pa.RecordBatch]):
-        if sum(p.num_rows for p in parts) > 1:
-            found = compare(pa.Table.from_batches(parts))
-            if len(found["a"]):
-                yield pa.RecordBatch.from_pydict(found)
-
-    return compared
+    return each_cell(compare)
 
 
 def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9) -> DataFrame:
@@ -155,11 +126,7 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9) -> DataFra
     classes = stored(known.groupBy("class", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "classes")
     hashed = stored(map_batches(classes.drop("class"), _hashing, "node long, copies long, unit array<double>, keys array<long>"), "hashed")
     members = hashed.select("node", F.explode("keys").alias("key")).distinct()
-    buckets = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    buckets = buckets.select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    placed = members.join(buckets, "key").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    cells = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cells = cells.select("key", "node", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    cells = in_cells(members)
     cells = cells.join(hashed, "node").repartition(*CELL).sortWithinPartitions(*CELL)
     found = stored(map_batches(cells, _comparing(least), "a long, b long, links long"), "compared")
     groups = connected_components(found.select("a", "b"))

@@ -33,7 +33,7 @@ def test_stored_vectors_match_all_pairs(spark):
 
 
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
-    monkeypatch.setattr("marquee.llm.vectors.BLOCK", 50)
+    monkeypatch.setattr("marquee.llm.blocks.BLOCK", 50)
     rng = np.random.default_rng(2)
     base = rng.normal(size=(3, 20))
     rows = [(i, (base[i % 3] + rng.normal(size=20) * 0.05).tolist(), 0) for i in range(400)]
