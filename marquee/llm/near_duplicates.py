@@ -25,6 +25,9 @@ from marquee.sources.tables import read_table
 BANDS, ROWS = 30, 5
 #: Signatures of similar sets agree in a share less by this once in 400,000 times.
 MARGIN = 0.15
+#: Coordinates of which pairs that pass are compared the lowest byte, and the share
+#: less by which the signatures of similar sets agree in these once in a million times.
+FINE, FINE_MARGIN = 1024, 0.06
 TURN = np.uint32(0x9E3779B1)
 #: Places ranked at a time, so that they stay in the processor's cache.
 BLOCK = 512
@@ -83,33 +86,43 @@ def _set_maker(words: int) -> Callable[[Batches], Batches]:
     def sets(batches):
         for batch in batches:
             found = [shingle_set(t, words) for t in texts(batch)]
-            ranks = [signature(s, BANDS * ROWS) for s in found]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"), long_lists(found),
-                    pa.array([r.view(np.int32) for r in ranks], pa.list_(pa.int32())), long_lists([band_keys(r) for r in ranks]),
-                ],
-                ["doc_id", "shingles", "ranks", "bands"],
-            )
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), long_lists(found)], ["doc_id", "shingles"])
 
     return sets
 
 
-def _alike(least: float) -> Callable[[Batches], Batches]:
-    """The pairs of a cell that stand in different groups and agree in at least
-    ``least`` of their signatures."""
+def _fine_signatures(batches: Batches) -> Batches:
+    """The lowest bytes of long signatures of sets, and the bands they begin with."""
+    for batch in batches:
+        bands, fine = [], []
+        for shingles in batch.column("shingles"):
+            lowest = signature(shingles.values.to_numpy().view(np.uint64), FINE)
+            bands.append(band_keys(lowest[: BANDS * ROWS]))
+            fine.append(lowest.astype(np.uint8).tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column("node"), long_lists(bands), pa.array(fine, pa.binary())], ["node", "bands", "fine"])
+
+
+def _alike(similar: float) -> Callable[[Batches], Batches]:
+    """The pairs of a cell that stand in different groups and whose signatures
+    agree as those of sets with a similarity of ``similar`` do."""
 
     def compare(rows: pa.Table) -> dict[str, np.ndarray]:
-        ranks, nodes, groups = lists(rows, "ranks"), rows.column("node").to_numpy(), rows.column("component").to_numpy()
+        fine = np.frombuffer(b"".join(rows.column("fine").to_pylist()), np.uint8).reshape(len(rows), FINE)
+        ranks, nodes, groups = fine[:, : BANDS * ROWS], rows.column("node").to_numpy(), rows.column("component").to_numpy()
         a, b = sides(rows)
         same = np.zeros((len(a), len(b)), np.uint8)
         for start in range(0, ranks.shape[1], max(1, 1_000_000 // same.size)):
             part = ranks[:, start : start + max(1, 1_000_000 // same.size)]
             same += (part[a][:, None] == part[b][None]).sum(axis=2, dtype=np.uint8)
-        i, j = np.nonzero((same >= least * ranks.shape[1]) & (groups[a][:, None] != groups[b][None]))
+        i, j = np.nonzero((same >= (similar - MARGIN) * ranks.shape[1]) & (groups[a][:, None] != groups[b][None]))
         i, j = a[i], b[j]
         if a is b:
             i, j = i[i < j], j[i < j]
+        close = np.zeros(len(i), bool)
+        for start in range(0, len(i), 1000):
+            part = slice(start, start + 1000)
+            close[part] = np.count_nonzero(fine[i[part]] == fine[j[part]], axis=1) >= (similar - FINE_MARGIN) * FINE
+        i, j = i[close], j[close]
         met = first_met(lists(rows, "bands"), i, j, rows.column("key")[0].as_py())
         x, y = nodes[i[met]], nodes[j[met]]
         return {"a": np.minimum(x, y), "b": np.maximum(x, y)}
@@ -166,7 +179,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     stars = stored(stars.where("a <> b").where(near_sizes).select("a", "b").distinct(), "pairs")
     candidates = members.select(F.col("node").alias("doc_id")).distinct()
     sets = stored(
-        map_batches(documents.join(candidates, "doc_id", "left_semi"), _set_maker(words), "doc_id long, shingles array<long>, ranks array<int>, bands array<long>"), "sets"
+        map_batches(documents.join(candidates, "doc_id", "left_semi"), _set_maker(words), "doc_id long, shingles array<long>"), "sets"
     )
     links = stored(_confirmed(stars, sets, percent), "links")
     groups = connected_components(links)
@@ -175,9 +188,10 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     mixed = parts.groupBy("key").agg(F.count("*").alias("parts")).where("parts > 1").select("key")
     split = stored(placed.join(mixed, "key").select("key", "node", "component"), "split")
-    known = sets.select(F.col("doc_id").alias("node"), "ranks", "bands").dropDuplicates(["node"])
+    left = sets.withColumnRenamed("doc_id", "node").join(split.select("node").distinct(), "node", "left_semi")
+    known = stored(map_batches(left, _fine_signatures, "node long, bands array<long>, fine binary"), "signatures").dropDuplicates(["node"])
     cells = in_cells(split).join(known, "node").repartition(*CELL).sortWithinPartitions(*CELL)
-    rest = map_batches(cells, _alike(percent / 100 - MARGIN), "a long, b long").join(stars, ["a", "b"], "left_anti")
+    rest = map_batches(cells, _alike(percent / 100), "a long, b long").join(stars, ["a", "b"], "left_anti")
     groups = connected_components(links.union(_confirmed(rest, sets, percent)))
 
     of_class = classes.select(*same, "node").join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
