@@ -2,15 +2,15 @@
 director table, idempotently.
 
 The store is a folder of versions.  Each version holds the whole director
-table and the list of batches (source file names) already merged into it:
+table; the batches (source file names) merged so far are one growing list:
 
-    <store>/versions/v<number>-<unique id>/table     one row per director
-    <store>/versions/v<number>-<unique id>/applied   one row per merged batch
-    <store>/commits                                  one row per version
+    <store>/versions/v<number>-<unique id>/table   one row per director
+    <store>/applied                                one row per merged batch and its version
+    <store>/commits                                one row per version
 
-A merge reads the newest committed version, drops lines of batches it has
-already applied, adds the new lines' sums per director (inserting new
-directors), and writes a new version.  Only then is the version committed
+A merge sums the lines per batch and director, drops the sums of batches
+already applied, adds the others to the newest committed version (inserting
+new directors), and writes a new version.  Only then is the version committed
 by appending its row to ``commits``.  A merge that stops half way leaves an
 uncommitted folder that no reader looks at, so a rerun starts again from
 the last committed version; merging a batch a second time changes nothing.
@@ -41,10 +41,6 @@ from marquee.plans.lines import eligible_lines, field, line_fields
 from marquee.session import ensure_checkpoint_folder
 from marquee.sources.text import without_return
 
-# New batch ids up to this many are broadcast to filter the lines; beyond
-# it the lines are joined to them with a shuffle instead.
-BROADCAST_BATCH_IDS = 100_000
-
 # Columns of the stored director table.
 SUM_COLUMNS = (
     "movies",
@@ -65,25 +61,30 @@ TABLE_SCHEMA = T.StructType(
 )
 
 
-def batch_sums(lines: DataFrame, header: str = L.HEADER_LINE) -> DataFrame:
-    """Per trimmed director name, the sums of one set of lines' eligible rows."""
-    rows = eligible_lines(line_fields(lines, header))
+def batch_sums(lines: DataFrame, header: str = L.HEADER_LINE, per: tuple[str, ...] = ()) -> DataFrame:
+    """Per trimmed director name (and the columns ``per``), the sums of one set
+    of lines' eligible rows."""
+    rows = eligible_lines(line_fields(lines, header, keep=per))
 
     def n(i: int):
         return parse_or_zero(field(i), "bigint")
 
     weight = review_weight(n(L.CRITICS), n(L.VOTED_USERS), n(L.USER_REVIEWS))
-    rating = parse_or_zero(field(L.RATING), "double")
+    def amount(i: int):
+        return parse_or_zero(field(i), "double")
+
+    rating = amount(L.RATING)
     keyed = rows.select(
+        *per,
         trim_key(field(L.DIRECTOR)).alias("director_name"),
         weight.alias("w"),
         (rating * weight).alias("ws"),
-        profit_ratio(n(L.GROSS), n(L.BUDGET)).alias("p"),
+        profit_ratio(amount(L.GROSS), amount(L.BUDGET)).alias("p"),
         n(L.DIRECTOR_LIKES).alias("dl"),
         n(L.CAST_LIKES).alias("cl"),
         n(L.MOVIE_LIKES).alias("ml"),
     )
-    return keyed.groupBy("director_name").agg(
+    return keyed.groupBy(*per, "director_name").agg(
         F.count(F.lit(1)).alias("movies"),
         F.sum("w").alias("weight_sum"),
         F.sum("ws").alias("weighted_score_sum"),
@@ -117,11 +118,15 @@ def director_table(spark: SparkSession, store: str) -> DataFrame:
 
 
 def applied_batches(spark: SparkSession, store: str) -> DataFrame:
-    """The batches (file names) merged into the newest committed version."""
+    """The batches (file names) merged into the newest committed version.
+
+    Batches listed by a merge that stopped before its commit don't count.
+    """
     _, folder = _latest_version(spark, store)
     if folder is None:
         return spark.createDataFrame([], "file_name string")
-    return spark.read.parquet(f"{folder}/applied")
+    listed = spark.read.parquet(f"{store}/applied")
+    return listed.join(spark.read.parquet(f"{store}/commits"), "folder", "left_semi").select("file_name")
 
 
 def merge_batches(spark: SparkSession, lines: DataFrame, store: str, batch_col: str = "file_name") -> DataFrame:
@@ -133,30 +138,24 @@ def merge_batches(spark: SparkSession, lines: DataFrame, store: str, batch_col:
     """
     version, folder = _latest_version(spark, store)
     applied = applied_batches(spark, store).withColumnRenamed("file_name", batch_col)
-    # Decide on batch ids first (one row per batch; stored once because three
-    # steps read them), then keep the lines of the new ones.  A counted, small
-    # id list is broadcast, so the lines are filtered where they are read and
-    # one very large batch never lands in a single task.  A longer list is
-    # joined with a shuffle, where Spark's adaptive skew handling splits an
-    # oversized batch.
     ensure_checkpoint_folder(spark)
     fresh_ids = lines.select(batch_col).distinct().join(applied, batch_col, "left_anti").checkpoint(eager=True)
-    fresh_count = fresh_ids.count()
-    if fresh_count == 0:
+    if fresh_ids.isEmpty():
         return director_table(spark, store)
-    ids = F.broadcast(fresh_ids) if fresh_count <= BROADCAST_BATCH_IDS else fresh_ids
-    fresh = lines.join(ids, batch_col, "left_semi")
+    # Lines are summed before the batches are looked up, so that only a row per
+    # batch and director is joined, however many lines one batch holds.
+    fresh = batch_sums(lines, per=(batch_col,)).join(fresh_ids, batch_col, "left_semi").drop(batch_col)
 
     current = director_table(spark, store)
     merged = (
-        union_scores(current, batch_sums(fresh))
+        union_scores(current, fresh)
         .groupBy("director_name")
         .agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
     )
     target = f"{store}/versions/v{version + 1:010d}-{uuid.uuid4().hex}"
     merged.write.parquet(f"{target}/table")
-    batches = fresh_ids.select(F.col(batch_col).alias("file_name"))
-    applied.withColumnRenamed(batch_col, "file_name").unionByName(batches).distinct().write.parquet(f"{target}/applied")
+    batches = fresh_ids.select(F.col(batch_col).alias("file_name"), F.lit(target).alias("folder"))
+    batches.write.mode("append").parquet(f"{store}/applied")
     commit = spark.createDataFrame([(version + 1, target)], "version bigint, folder string")
     commit.write.mode("append").parquet(f"{store}/commits")
     return spark.read.parquet(f"{target}/table")

@@ -12,6 +12,7 @@ from marquee.sources.tables import read_table
 from marquee.sources.text import write_line_files
 from marquee.streaming import running, upsert
 from tests.compare import assert_rows_match
+from tests.movie_rows import line_table
 
 
 def workdir(label):
@@ -95,6 +96,12 @@ def test_unfinished_merge_is_ignored(spark, small_dir):
     assert_rows_match(upsert.director_table(spark, store).collect(), upsert.batch_sums(lines).collect())
 
 
+def test_merge_reads_amounts_as_the_leaderboard_does(spark):
+    lines = line_table(spark, [("Color", "Ann", 200, 0, 300.5, 0, 0, 1, 0, "English", 100.0, 8.0, 0)])
+    store = os.path.join(workdir("amounts"), "store")
+    assert abs(upsert.merge_batches(spark, lines, store).first().profit_sum - 2.005) < 1e-12
+
+
 def test_merge_as_files_arrive(spark, small_dir):
     lines = split_into_files(read_table(spark, small_dir, "movie_lines"), lines_per_file=1000)
     base = workdir("merge-stream")
