@@ -286,7 +286,11 @@ def movie_lines_to_table_job(spark: SparkSession, folder: str, out: str | None =
     parsed records; ``quarantined_lines(spark, out)`` returns the others.
     """
     out = out or new_work_folder(spark, "movie-lines-table")
-    parsed = parse_movie_lines(_lines(spark, folder))
+    # With a file open for each of the two outcomes, rows needn't be sorted by
+    # outcome first.  The setting is made on a session of its own.
+    writing = spark.newSession()
+    writing.conf.set("spark.sql.maxConcurrentOutputFileWriters", "2")
+    parsed = parse_movie_lines(_lines(writing, folder))
     record_cols = [F.when(F.col("parsed"), F.col(c)).alias(c) for c in L.MOVIE_COLUMNS]
     staged = parsed.select(
         "file_name",

@@ -3,9 +3,10 @@
 SQL users often build a report as a series of views, each reading the one
 before.  This is the leaderboard in that form, run through ``staged_views``:
 eligible movie inputs, one aggregation per director, then scaling, summing
-and ranking.  Spark inlines the views and optimises the chain as one query,
-so it returns the same rows as ``movies.top_directors``.  The maxima are
-scalar subqueries, which Spark merges into one.  View names carry a unique
+and ranking.  The directors' table is stored once, since both the maxima and
+the scaling read it.  The result has the same rows as
+``movies.top_directors``.  The maxima are scalar subqueries, which Spark
+merges into one.  View names carry a unique
 suffix so that concurrent runs in one session do not collide.
 """
 
@@ -82,7 +83,7 @@ def top_directors_sql(spark: SparkSession, movies: DataFrame, k: int = 10) -> Da
     """The ``k`` best directors by composite score, computed by SQL steps."""
     n = uuid.uuid4().hex
     steps = [(f"{name}_{n}", sql.format(n=n, k=int(k))) for name, sql in LEADERBOARD_STEPS]
-    return staged_views(spark, movies, steps, source=f"movies_{n}")
+    return staged_views(spark, movies, steps, source=f"movies_{n}", stored=[f"per_director_{n}"])
 
 
 def top_directors_sql_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,8 +89,10 @@ def test_views_and_shared_input(spark):
         df,
         [("step_one_t", "SELECT k, v FROM source_t WHERE v IS NOT NULL"), ("step_two_t", "SELECT count(*) AS n FROM step_one_t")],
         source="source_t",
+        stored=["step_one_t"],
     )
     assert out.collect()[0].n == 4
+    assert not {t.name for t in spark.catalog.listTables()} & {"source_t", "step_one_t", "step_two_t"}
     kept = shared_input(df)
     assert kept.count() == 5 and kept.is_cached
     kept.unpersist()
