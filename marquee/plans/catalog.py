@@ -73,3 +73,45 @@ def top_movies_by_genre(movies: DataFrame, k: int = 10) -> DataFrame:
 def top_movies_by_genre_job(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-rated movies of every genre."""
     return top_movies_by_genre(read_table(spark, folder, "movie_metadata"))
+
+
+def director_rank_changes(movies: DataFrame) -> DataFrame:
+    """Each director's place on the leaderboard, next to the place its name gets
+    when names that differ only by padding count as one."""
+    exact = scoring.director_rankings(movies).withColumn("padded", trim_key("director_name"))
+    merged = scoring.director_rankings(movies.withColumn("director_name", trim_key("director_name")))
+    merged = merged.toDF("merged_rank", "merged_name", "merged_score")
+    both = exact.join(merged, F.col("padded").eqNullSafe(F.col("merged_name")))
+    return both.select("director_name", "rank", "total_score", "merged_name", "merged_rank", "merged_score")
+
+
+def director_rank_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Leaderboard places before and after padded names are merged."""
+    return director_rank_changes(read_table(spark, folder, "movie_metadata"))
+
+
+def director_profit_outliers(movies: DataFrame) -> DataFrame:
+    """Directors whose profit score exceeds their four other scores together.
+
+    ``best_percent_profit`` is the highest profit ratio among a director's
+    movies, and ``best_budget`` the budget behind it (the smallest, if several
+    movies tie): a tiny budget tells an outlier from a success.
+    """
+    scores = scoring.director_score_components(movies)
+    others = sum(F.col(name) for name, _, _ in scoring.COMPONENTS if name != "profit_score")
+    outliers = scores.where(F.col("profit_score") > others).select("director_name", "profit_score", "total_score")
+
+    rows = scoring.score_inputs(movies, ("director_name", "budget"))
+    best = F.max(F.struct("percent_profit", -F.col("budget")))
+    profits = rows.groupBy(F.col("director_name").alias("name")).agg(
+        F.avg("percent_profit").alias("avg_percent_profit"), best.alias("best")
+    )
+    return outliers.join(profits, F.col("director_name").eqNullSafe(F.col("name"))).select(
+        *outliers.columns, "avg_percent_profit", F.col("best.percent_profit").alias("best_percent_profit"), (-F.col("best.col2")).alias("best_budget")
+    )
+
+
+def director_profit_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Directors that lead by profit alone, small releases included."""
+    movies = read_table(spark, folder, "movie_metadata")
+    return director_profit_outliers(movies.unionByName(read_table(spark, folder, "movie_small_releases")))

@@ -139,11 +139,12 @@ def write_line_files(
     order_col: str = "line_no",
     value_col: str = "value",
     mode: str = "errorifexists",
+    line_sep: str = "\n",
 ) -> None:
     """Write each source file's lines as plain text, in line order.
 
-    Lines are written byte for byte (empty lines kept, nothing quoted), one
-    per line, under ``<path>/<file_col>=<name>/``.  Each task gets a range of
+    Lines are written byte for byte (empty lines kept, nothing quoted), each
+    followed by ``line_sep``, under ``<path>/<file_col>=<name>/``.  Each task gets a range of
     files and line numbers, so a large source file is spread over several
     tasks, and its part files read in order of their names give its lines in
     order.
@@ -153,7 +154,7 @@ def write_line_files(
         .sortWithinPartitions(file_col, order_col)
         .select(file_col, value_col)
         .write.mode(mode)
-        .option("lineSep", "\n")
+        .option("lineSep", line_sep)
         .partitionBy(file_col)
         .text(path)
     )

@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-MOVIE_TABLES = ("movie_metadata", "movie_fields", "movie_lines", "movie_bare_lines")
+MOVIE_TABLES = ("movie_metadata", "movie_fields", "movie_lines", "movie_bare_lines", "movie_small_releases")
 
 
 def data_dir(name: str) -> str:
