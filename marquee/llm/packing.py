@@ -27,32 +27,42 @@ SEQUENCE = 1024
 REMEMBERED = 300_000
 
 
-class WordIds(dict):
-    """Token ids of a space and the word after it, as bytes.
+class WordIds:
+    """Token ids of texts, put together from those of a space and the word after it.
 
     A byte-level tokenizer never joins characters across the start of white
-    space, so a text's ids are those of its words.  A word next to further white
-    space has no ids of its own here.
+    space, so a text's ids are those of its words.  A text with further white
+    space next to a space is tokenized as a whole.
     """
 
     def __init__(self, tokenizer) -> None:
         self.tokenizer = tokenizer
-
-    def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes | None:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        found = self[word] = self.ids(" " + word) if word and not word[-1].isspace() else None
-        return found
+        self.known: dict[str, bytes] = {}
+        vocabulary = tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        # Byte-level vocabularies write a space as this letter.
+        self.opens[[i for token, i in vocabulary.items() if token[0] == "\u0120"]] = True
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+
+    def learn(self, words: list[str]) -> None:
+        """Tokenize new words in one go; each begins at a token with a space."""
+        ids = self.ids(" " + " ".join(words))
+        starts = (4 * np.flatnonzero(self.opens[ids])).tolist()
+        ids = ids.tobytes()
+        self.known.update(zip(words, [ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)])], strict=True))
 
     def of_text(self, text: str) -> bytes:
         first, *rest = text.split(" ")
-        found = list(map(self.__getitem__, rest))
-        if None in found or first[-1:].isspace():
-            return self.ids(text)
-        return (self.ids(first) if first else b"") + b"".join(found)
+        if len(self.known) >= REMEMBERED:
+            self.known.clear()
+        new = list(set(rest).difference(self.known))
+        if first[-1:].isspace() or any(not word or word[-1].isspace() for word in new):
+            return self.ids(text).tobytes()
+        if new:
+            self.learn(new)
+        return (self.ids(first).tobytes() if first else b"") + b"".join(map(self.known.__getitem__, rest))
 
 
 _loaded: dict[int, WordIds] = {}
