@@ -102,14 +102,14 @@ def fold(stream: list[str], longest: int = 24) -> list[str]:
     for token in stream:
         out.append(token)
         for size in range(1, min(longest, len(out) - 1) + 1):
-            group = " ".join(out[-size:])
             before = out[-size - 1]
-            if before == f"({group})+":
+            if before == token:
+                if size > 1 and out[-2 * size : -size] == out[-size:]:
+                    out[-2 * size :] = [f"({' '.join(out[-size:])})+"]
+                    break
+            elif before[-1] == "+" and before == f"({' '.join(out[-size:])})+":
                 del out[-size:]
                 break
-            if size > 1 and out[-2 * size : -size] == out[-size:]:
-                out[-2 * size :] = [f"({group})+"]
-                break
     return out
 
 
