@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from difflib import SequenceMatcher
 
 import pandas as pd
@@ -47,6 +47,8 @@ SIDE_NAMES = set(
     "footer form gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice notices pager pagination popup promo "
     "promoted recommended related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words for elements that often hold articles other than the page's own.
+OTHERS = set("comment comments disqus related recommended promoted replies respond sponsored widget widgets".split())
 MAIN = set("article main".split())
 MAIN_NAMES = set("article content entry main post story".split())
 
@@ -165,39 +167,80 @@ def _own_wrappers(batches: Batches) -> Batches:
         yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(wrappers, pa.list_(pa.string()))], ["host", "wrapper"])
 
 
-def is_side(label: str) -> bool:
-    """Whether an element holds no article text, by its name and attributes."""
+def is_side(label: str, around: Container[str] = (), inside: bool = False) -> bool:
+    """Whether an element holds no article text, by its name and attributes.
+
+    ``around`` has the labels that enclose articles on the host.  For these, a
+    side word among others, as in ``has-sidebar``, tells about the layout.
+    ``inside`` an article, a header is the article's own.
+    """
     name, *names = label.split(".")
-    return name in SIDE or "hidden" in names or (name not in ("html", "body", *MAIN) and not SIDE_NAMES.isdisjoint(names))
+    if name in SIDE or "hidden" in names:
+        return True
+    words = SIDE_NAMES.intersection(names)
+    if name in ("html", "body", *MAIN) or not words or (inside and words == {"header"}):
+        return False
+    return label not in around or words.issuperset(names) or not OTHERS.isdisjoint(names)
 
 
-def main_elements(wrapper: list[str]) -> set[str]:
-    """The labels of the elements that hold a host's articles.
-
-    These are the article elements that hold text outside side elements; without
-    any, elements named like one; without these, the whole body.
-    """
-    found: list[set[str]] = [set(), set()]
+def _slots(wrapper: list[str]) -> Iterator[list[str]]:
+    """The labels of the open elements around each text slot."""
     stack: list[str] = []
     for token in re.findall(r"</?[^>]+>|#text", " ".join(wrapper)):
         if token == TEXT:
-            if not any(map(is_side, stack)):
-                found[0].update(x for x in stack if x.split(".")[0] in MAIN)
-                found[1].update(x for x in stack if x.split(".")[0] in ("div", "section") and not MAIN_NAMES.isdisjoint(x.split(".")[1:]))
+            yield stack
         elif token[1] != "/":
             stack.append(token[1:-1])
         else:
             while stack and stack.pop().split(".")[0] != token[2:-1]:
                 pass
+
+
+def _is_main(label: str) -> bool:
+    return label.split(".")[0] in MAIN
+
+
+def _is_named_main(label: str) -> bool:
+    name, *names = label.split(".")
+    return name in ("div", "section") and not MAIN_NAMES.isdisjoint(names)
+
+
+def enclosing_elements(wrapper: list[str]) -> set[str]:
+    """The labels of the elements around a host's articles."""
+    found: set[str] = set()
+    for stack in _slots(wrapper):
+        last = max((i for i, x in enumerate(stack) if _is_main(x) or _is_named_main(x)), default=0)
+        found.update(stack[:last])
+    return found
+
+
+def main_elements(wrapper: list[str]) -> set[str]:
+    """The labels of the elements that hold a host's articles.
+
+    These are the article elements that hold text outside side elements; without
+    any, elements named like one; without these, the whole body.
+    """
+    found: list[set[str]] = [set(), set()]
+    around = enclosing_elements(wrapper)
+    for stack in _slots(wrapper):
+        if not any(is_side(x, around, any(map(_is_main, stack[:i])) or any(map(_is_named_main, stack[:i]))) for i, x in enumerate(stack)):
+            found[0].update(filter(_is_main, stack))
+            found[1].update(filter(_is_named_main, stack))
     return found[0] or found[1]
 
 
-def main_text(page: str, main: set[str]) -> str:
+def main_text(page: str, main: set[str], around: Container[str] = ()) -> str:
     """The text blocks in the elements ``main``, or in the whole page if it has
-    none of them, without side elements."""
+    none of them, without side elements.
+
+    ``around`` has the labels of the elements that enclose articles.  If a page
+    without main elements has no other text, elements that only their names make side
+    elements count too.
+    """
     inside: list[str] = []
     outside: list[str] = []
-    stack: list[tuple[bool, bool]] = [(False, False)]  # whether in a main and in a side element
+    named: list[str] = []
+    stack: list[tuple[bool, bool, bool]] = [(False, False, False)]  # whether in a main element, a side element, and one by its kind
     parts: list[str] = []
 
     def end_block() -> None:
@@ -205,6 +248,8 @@ def main_text(page: str, main: set[str]) -> str:
         parts.clear()
         if block and not stack[-1][1]:
             (inside if stack[-1][0] else outside).append(block)
+        elif block and not stack[-1][2]:
+            named.append(block)
 
     found = False
     for kind, value in tokens(page):
@@ -215,26 +260,28 @@ def main_text(page: str, main: set[str]) -> str:
         else:
             end_block()
             if kind == "open":
+                in_main, in_side, by_kind = stack[-1]
                 is_main = value in main
                 found |= is_main
-                header = value.split(".")[0] == "header" and not stack[-1][0]
-                stack.append((stack[-1][0] or is_main, stack[-1][1] or header or is_side(value)))
+                name, *names = value.split(".")
+                by_kind |= name in SIDE or "hidden" in names or (name == "header" and not in_main)
+                stack.append((in_main or is_main, in_side or by_kind or is_side(value, around, in_main), by_kind))
             elif len(stack) > 1:
                 stack.pop()
     end_block()
-    return "\n".join(inside if found else outside)
+    return "\n".join(inside if found else outside or named)
 
 
 def _extracting(batches: Batches) -> Batches:
-    known: dict[tuple[str, ...], set[str]] = {}
+    known: dict[tuple[str, ...], tuple[set[str], set[str]]] = {}
     for batch in batches:
         texts = []
         for page, wrapper in zip(batch.column("html"), batch.column("wrapper").to_pylist()):
             key = tuple(wrapper or ())
             if key not in known:
                 known.clear()
-                known[key] = main_elements(list(key))
-            texts.append(main_text(page.as_py() or "", known[key]))
+                known[key] = main_elements(list(key)), enclosing_elements(list(key))
+            texts.append(main_text(page.as_py() or "", *known[key]))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 

@@ -47,6 +47,19 @@ def test_pages_without_an_article_element(spark):
     assert main_text("<p>a < b</p>plain", set()) == "a < b\nplain"
 
 
+def test_layout_names_around_an_article_keep_it(spark):
+    side = '<div class="sidebar"><p>Side</p></div><div class="comments-area"><article><p>First!</p></article></div>'
+    pages = [
+        f'<div class="content-sidebar-wrap"><main><h1>A</h1><p>b</p></main>{side}</div>',
+        f'<div class="layout has-sidebar"><article><header class="entry-header"><h1>A</h1></header><p>b</p></article>{side}</div>',
+        f'<div class="layout has-sidebar"><div class="post"><div class="post-header"><h1>A</h1></div><p>b</p></div>{side}</div>',
+        '<div class="layout has-sidebar"><h1>A</h1><p>b</p><nav>Home</nav></div>',
+    ]
+    rows = [(i, f"http://h{i}.example/", page, "", 0) for i, page in enumerate(pages)]
+    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, KINDS)).collect()}
+    assert got == dict.fromkeys(range(4), "A\nb")
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, "", 0), (2, "", "", "", 0), (None, "x", "just text", "", 0), (4, "http://h", "<p>" * 3000 + "x", "", 0), (4, "http://h", "</p><", "", 0)]
     df = spark.createDataFrame(rows, KINDS)
