@@ -27,6 +27,8 @@ UNIT = 1024
 #: Learning reads at most this many texts of a language, each up to this many bytes.
 SAMPLE_TEXTS, SAMPLE_BYTES = 500, 20_000
 REMEMBERED = 300_000
+#: Bytes of a word whose code lengths fit in one row of 32-bit lanes, at up to 256 bits a byte.
+PIECE = 16_000
 UNKNOWN = "und"
 
 
@@ -89,7 +91,10 @@ class ContextTrees:
 
 
 class WordCodes(dict):
-    """The code lengths of words already met, and whether they have letters."""
+    """The code lengths of words already met, and whether they have letters.
+
+    Long words have several rows of code lengths, one for each piece, which add up.
+    """
 
     def __init__(self, trees: ContextTrees) -> None:
         self.trees, self.codes, self.size = trees, trees.codes, 4 * len(trees.languages)
@@ -97,11 +102,14 @@ class WordCodes(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        kept, total = letters(word), 0
-        for end in range(1, len(kept)):
-            seen = kept[max(0, end - ORDER) : end + 1]
-            total += self.codes.get(seen) or self.trees.code(seen)
-        found = self[word] = total.to_bytes(self.size, "little") + (b"\1\0\0\0" if kept else b"\0\0\0\0")
+        kept, found = letters(word), b""
+        for begin in range(1, max(len(kept), 2), PIECE):
+            total = 0
+            for end in range(begin, min(begin + PIECE, len(kept))):
+                seen = kept[max(0, end - ORDER) : end + 1]
+                total += self.codes.get(seen) or self.trees.code(seen)
+            found += total.to_bytes(self.size, "little") + (b"\1\0\0\0" if kept and begin == 1 else b"\0\0\0\0")
+        self[word] = found
         return found
 
     def of_text(self, text: str) -> np.ndarray:

@@ -4,7 +4,7 @@ import math
 
 from conftest import data_dir
 
-from marquee.llm.language import ContextTrees, language_job, learn_languages, predict_language
+from marquee.llm.language import ContextTrees, WordCodes, language_job, learn_languages, predict_language
 from tests.llm.conftest import ODD_TEXTS
 
 ENGLISH = "the weather was rather nice and they went there with their brother"
@@ -30,6 +30,14 @@ def test_code_lengths_are_those_of_a_probability():
     assert math.isclose(trees.bits(trees.code(b" t"))[1], -math.log2(4 / 18), abs_tol=2e-3)
 
 
+def test_code_lengths_of_very_long_words_add_up():
+    trees = ContextTrees({"en": [ENGLISH], "de": [GERMAN]})
+    one, two, many = (WordCodes(trees).of_text("qxz" * n) for n in (10, 11, 300_000))
+    for language in range(2):
+        assert math.isclose(many[language], one[language] + (two - one)[language] * 299_990, rel_tol=1e-9)
+    assert many[2] == 1
+
+
 def test_odd_rows(documents):
     labelled = documents([(1, ENGLISH, "en", "s"), (2, GERMAN, "de", "s"), (3, None, "en", "s"), (4, "x", None, "s")])
     trees = learn_languages(labelled)
