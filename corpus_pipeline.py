@@ -25,9 +25,12 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language, and fill in languages that are missing."""
+    """Drop documents without letters, and fill in languages that are missing.
+
+    Where no document has a language to learn from, the missing ones are ``und``.
+    """
     found = predict_language(docs, learn_languages(docs), (*COLUMNS[:1], "text", *COLUMNS[2:]))
-    found = found.where(F.col("lang_pred") != UNKNOWN)
+    found = found.where((F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}"))
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 

@@ -24,7 +24,7 @@ from marquee.sources.tables import read_table
 ORDER = 4
 #: Code lengths are kept in this part of a bit.
 UNIT = 1024
-#: Learning reads at most this many texts of a language, each up to this many bytes.
+#: Learning reads at most this many texts of a language, and at most this many bytes of each.
 SAMPLE_TEXTS, SAMPLE_BYTES = 500, 20_000
 REMEMBERED = 300_000
 #: Bytes of a word whose code lengths fit in one row of 32-bit lanes, at up to 256 bits a byte.
@@ -149,15 +149,19 @@ def _predicting(model) -> Callable[[Batches], Batches]:
 def learn_languages(labelled: DataFrame, texts: int = SAMPLE_TEXTS, most_bytes: int = SAMPLE_BYTES) -> ContextTrees:
     """Learn context trees from rows with ``doc_id``, ``text`` and ``lang``.
 
-    A language's sample holds the ``texts`` rows with the smallest hashes among
-    those with a text of at most ``most_bytes`` bytes, so the sample's size is
-    bounded for each language.  Rows without text or language teach nothing.
+    A language's sample holds the ``texts`` rows with the smallest hashes.  Of a text
+    with more than ``most_bytes`` bytes it holds a piece from the middle, so the
+    sample's size is bounded for each language.  Rows without text or language teach
+    nothing.
     """
-    usable = labelled.where("lang is not null and text is not null").where(F.octet_length("text") <= most_bytes)
+    usable = labelled.where("lang is not null and text is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "_hash")
     chosen = usable.select("doc_id", "lang", F.xxhash64("text").alias("_hash")).withColumn("_n", F.row_number().over(order))
     chosen = chosen.where(F.col("_n") <= texts).select("doc_id", "_hash", "lang")
-    sample = usable.select("doc_id", "text", F.xxhash64("text").alias("_hash")).join(F.broadcast(chosen), ["doc_id", "_hash"])
+    # A character has up to four bytes.
+    middle = F.substr("text", F.greatest(F.lit(1), (F.char_length("text") / 2 - most_bytes // 8).cast("int")), F.lit(most_bytes // 4))
+    piece = F.when(F.octet_length("text") <= most_bytes, F.col("text")).otherwise(middle)
+    sample = usable.select("doc_id", piece.alias("text"), F.xxhash64("text").alias("_hash")).join(F.broadcast(chosen), ["doc_id", "_hash"])
     examples: dict[str, list[str]] = defaultdict(list)
     for row in sample.select("lang", "text").toLocalIterator():
         examples[row["lang"]].append(row["text"])

@@ -49,6 +49,13 @@ def test_odd_rows(documents):
     assert got[21][0] == "en" and got[22][0] == "de"
 
 
+def test_long_texts_teach_their_language(documents):
+    labelled = documents([(1, ENGLISH, "en", "s"), (2, "1 " * 9000 + (GERMAN + " ") * 2000 + "2 " * 9000, "de", "s")])
+    trees = learn_languages(labelled)
+    assert trees.languages == ["de", "en"]
+    assert [r["lang_pred"] for r in predict_language(documents([(1, "der bruder")]), trees).collect()] == ["de"]
+
+
 def test_nothing_learned(documents):
     trees = learn_languages(documents([]))
     assert [r["lang_pred"] for r in predict_language(documents([(1, "a")]), trees).collect()] == ["und"]
