@@ -24,6 +24,12 @@ from marquee.sources.tables import read_table
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def identified(docs: DataFrame) -> DataFrame:
+    """Give documents without a doc_id a negative one made from their text, so
+    that equal texts share it and later steps can tell the others apart."""
+    return docs.withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text").bitwiseOR(F.lit(-(1 << 63)))))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, and fill in languages that are missing.
 
@@ -42,13 +48,17 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, and one row of those
+    that repeat a document.  Different texts with the same doc_id both count."""
+    docs = identified(docs)
     dropped = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*COLUMNS)
+    kept = docs.join(dropped, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
+    return kept.dropDuplicates(["doc_id", "_text"]).select(*COLUMNS)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents by source, language and topic, lifting the small ones."""
+    docs = identified(docs)
     taken = mix_documents(stored(measured(docs), "measured")).select("doc_id")
     return docs.join(taken.distinct(), "doc_id", "left_semi").select(*COLUMNS)
 

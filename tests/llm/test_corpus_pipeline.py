@@ -1,8 +1,21 @@
 from __future__ import annotations
 
-from corpus_pipeline import known_language
+from corpus_pipeline import known_language, mixed_sources, without_near_duplicates
 
 
 def test_documents_stay_where_no_language_is_known(spark, documents):
     docs = documents([(1, "some words"), (2, None), (3, "12 + 3"), (4, "\u8a9e")])
     assert sorted((r["doc_id"], r["lang"]) for r in known_language(spark, docs, "").collect()) == [(1, "und"), (4, "und")]
+
+
+def test_repeated_rows_and_rows_without_an_id(spark, documents):
+    text, other = "one two three four five six seven", "a b c d e f g h"
+    docs = documents([(1, text), (1, text), (2, text), (3, "x y z"), (None, other), (None, other), (None, "p q r s t u v")])
+    kept = without_near_duplicates(spark, docs, "").collect()
+    assert sorted(r["text"] for r in kept) == sorted([text, "x y z", other, "p q r s t u v"])
+    assert len({r["doc_id"] for r in kept}) == 4 and None not in {r["doc_id"] for r in kept}
+
+
+def test_mixing_takes_rows_without_an_id(spark, documents):
+    docs = documents([(None, f"text {i}") for i in range(200)])
+    assert 120 < mixed_sources(spark, docs, "").count() < 195
