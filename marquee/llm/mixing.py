@@ -18,9 +18,8 @@ from marquee.sources.tables import read_table
 
 Cell = tuple[str, ...]
 MARGINS = ("source", "lang", "topic")
-#: Values of a margin that have a target of their own; all others share one.
-NAMED = 200
-OTHERS = "(others)"
+#: Up to so many cells are raked on the driver, more of them in tables.
+IN_MEMORY = 20_000
 MISSING = "(none)"
 PASSES = 100
 
@@ -78,6 +77,44 @@ def rake(have: dict[Cell, float], targets: list[dict[str, float]], share: float)
     return take
 
 
+def _level(groups: DataFrame, wanted: float) -> float:
+    """The tokens for each unit of weight with which the values of a margin, none
+    giving more than its ``stock``, give ``wanted`` in all."""
+    level, before = 0.0, -1
+    is_short = F.lit(False)
+    while True:
+        found = groups.agg(
+            F.sum(F.when(is_short, F.col("stock")).otherwise(0.0)).alias("given"),
+            F.sum(F.when(is_short, 0.0).otherwise(F.col("weight"))).alias("weight"),
+            F.count_if(is_short).alias("n"),
+        ).first()
+        if found["n"] == before or not found["weight"]:
+            return level
+        before, level = found["n"], max(level, (wanted - found["given"]) / found["weight"])
+        is_short = F.col("weight") * level >= F.col("stock")
+
+
+def rake_table(cells: DataFrame, targets: dict[str, DataFrame], share: float) -> DataFrame:
+    """``rake`` for any number of cells: adds ``take`` to ``cells``, which has the
+    margins and ``have``.  ``targets`` has a table for each margin, with its values
+    and their ``weight``."""
+    wanted = share * (cells.agg(F.sum("have")).first()[0] or 0.0)
+    cells = cells.withColumn("take", share * F.col("have"))
+    for _ in range(PASSES):
+        change = 0.0
+        for margin, weights in targets.items():
+            groups = cells.groupBy(margin).agg(F.sum("have").alias("stock"), F.sum("take").alias("now")).join(weights, margin, "left")
+            groups = stored(groups.fillna(0.0, ["weight"]), "margin")
+            goal = F.least("stock", F.col("weight") * _level(groups, wanted))
+            scales = groups.select(margin, goal.alias("goal"), F.when(F.col("now") > 0, goal / F.col("now")).otherwise(0.0).alias("scale"))
+            change = max(change, scales.where("goal > 0").agg(F.max(F.abs(F.col("scale") - 1))).first()[0] or 0.0)
+            scaled = cells.join(scales.drop("goal"), margin).withColumn("take", F.least("have", F.col("take") * F.col("scale")))
+            cells = stored(scaled.drop("scale"), "raked")
+        if change < 1e-6:
+            break
+    return cells
+
+
 def tempered(have: dict[Cell, float], margin: int, power: float) -> dict[str, float]:
     """Targets that lift small values: shares of tokens to a power under 1."""
     totals: dict[str, float] = defaultdict(float)
@@ -102,24 +139,30 @@ def mix_documents(
     ``seed``, so the same documents are taken each time.  Adds ``probability``
     to the rows taken.
 
-    The ``NAMED`` largest values of a margin count by themselves, the others as
-    one, so the number of cells on the driver is bounded.  A missing value is a
-    value of its own.  Documents without tokens go with their cell; a cell
+    Every value of a margin counts by itself, and a missing one is a value of its
+    own.  More than ``IN_MEMORY`` cells stay in tables and off the driver.  Documents without tokens go with their cell; a cell
     without tokens gives none.  Rows that repeat a doc_id are taken together if
     they are in one cell.
     """
     names = [f"_{m}" for m in MARGINS]
     rows = documents.withColumns({n: F.coalesce(F.col(m).cast("string"), F.lit(MISSING)) for n, m in zip(names, MARGINS)})
-    for name in names:
-        largest = rows.groupBy(name).agg(F.sum("n_tokens").alias("n")).orderBy(F.desc("n"), name).limit(NAMED).collect()
-        rows = rows.withColumn(name, F.when(F.col(name).isin([r[name] for r in largest]), F.col(name)).otherwise(OTHERS))
-    cells = rows.groupBy(*names).agg(F.sum("n_tokens").alias("n")).collect()
-    have = {tuple(r[n] for n in names): float(r["n"] or 0) for r in cells}
-    weights = [(targets or {}).get(m) or tempered(have, i, power) for i, m in enumerate(MARGINS)]
-    take = rake(have, weights, share)
-    chances = [(*cell, take[cell] / n if n else 0.0) for cell, n in have.items()]
-    schema = ", ".join(f"{n} string" for n in names) + ", probability double"
-    found = rows.drop("probability").join(F.broadcast(documents.sparkSession.createDataFrame(chances, schema)), names)
+    cells = stored(rows.groupBy(*names).agg(F.coalesce(F.sum("n_tokens"), F.lit(0)).cast("double").alias("have")), "cells")
+    spark = documents.sparkSession
+    if len(few := cells.limit(IN_MEMORY + 1).collect()) <= IN_MEMORY:
+        have = {tuple(r[n] for n in names): r["have"] for r in few}
+        weights = [(targets or {}).get(m) or tempered(have, i, power) for i, m in enumerate(MARGINS)]
+        take = rake(have, weights, share)
+        schema = ", ".join(f"{n} string" for n in names) + ", have double, take double"
+        taken = F.broadcast(spark.createDataFrame([(*cell, n, take[cell]) for cell, n in have.items()], schema))
+    else:
+        tables = {}
+        for name, margin in zip(names, MARGINS):
+            given = [(value, float(weight)) for value, weight in ((targets or {}).get(margin) or {}).items()]
+            lifted = cells.groupBy(name).agg(F.pow(F.sum("have"), F.lit(power)).alias("weight"))
+            tables[name] = spark.createDataFrame(given, f"{name} string, weight double") if given else stored(lifted, "weights")
+        taken = rake_table(cells, tables, share)
+    chance = F.when(F.col("have") > 0, F.col("take") / F.col("have")).otherwise(0.0)
+    found = rows.drop("probability").join(taken.select(*names, chance.alias("probability")), names)
     place = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) / F.lit(float(1 << 52))
     return found.where(place < F.col("probability")).select(*(c for c in documents.columns if c != "probability"), "probability")
 

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from marquee.llm import mixing
 from marquee.llm.mixing import measured, mix_documents, rake
 from tests.llm.conftest import ODD_TEXTS
 
@@ -39,3 +40,22 @@ def test_odd_rows(documents):
     everything = mix_documents(measured(documents(ODD_TEXTS)), share=1.0).collect()
     assert Counter(r["doc_id"] for r in everything) == Counter(d for d, _ in ODD_TEXTS)
     assert mix_documents(measured(documents([]))).collect() == []
+
+
+def test_every_source_counts_by_itself(documents):
+    docs = measured(documents([(i, "some words here", "en", f"s{i % 300}") for i in range(6000)]))
+    even = mix_documents(docs, share=0.5).collect()
+    assert {r["source"] for r in even} == {f"s{i}" for i in range(300)}
+    assert {round(r["probability"], 6) for r in even} == {0.5}
+    aimed = mix_documents(docs, {"source": {"s7": 1.0, "s299": 1.0}}, share=0.005).collect()
+    assert {r["source"] for r in aimed} == {"s7", "s299"}
+
+
+def test_cells_in_tables_give_the_same_mix(documents, monkeypatch):
+    docs = measured(documents([(i, "word " * (i % 7), "en" if i % 3 else "de", f"s{int(i**0.5) % 9}") for i in range(900)]))
+    targets = {"source": {f"s{i}": i for i in range(9)}}
+    monkeypatch.setattr(mixing, "PASSES", 2)
+    want = {r["doc_id"]: r["probability"] for r in mix_documents(docs, targets).collect()}
+    monkeypatch.setattr(mixing, "IN_MEMORY", 0)
+    got = {r["doc_id"]: r["probability"] for r in mix_documents(docs, targets).collect()}
+    assert got == pytest.approx(want, rel=1e-9)
