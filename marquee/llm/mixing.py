@@ -8,11 +8,13 @@ which each of its documents is taken.
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.packing import TOKENIZER, with_token_counts
 from marquee.llm.work import stored
 from marquee.sources.tables import read_table
 
@@ -34,11 +36,6 @@ def topic(text: Column) -> Column:
     )
 
 
-def word_count(text: Column) -> Column:
-    """Words between white space; none in a null text."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
-
-
 def rake(have: dict[Cell, float], targets: list[dict[str, float]], share: float) -> dict[Cell, float]:
     """Tokens to take from each cell.
 
@@ -167,10 +164,13 @@ def mix_documents(
     return found.where(place < F.col("probability")).select(*(c for c in documents.columns if c != "probability"), "probability")
 
 
-def measured(documents: DataFrame) -> DataFrame:
-    """The documents' ids, margins and token counts, without their texts."""
-    text = F.coalesce("text", F.lit(""))
-    return documents.select("doc_id", "source", "lang", topic(text).alias("topic"), word_count(F.col("text")).alias("n_tokens"))
+def measured(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """The documents' ids, margins and token counts, without their texts.
+
+    Tokens are those that packing makes, by default with its tokenizer.
+    """
+    rows = documents.select("doc_id", "source", "lang", topic(F.coalesce("text", F.lit(""))).alias("topic"), F.col("text").alias("_text"))
+    return with_token_counts(rows, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
 
 
 def mixing_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -124,6 +124,25 @@ def tokenized(documents: DataFrame, tokenizer_file: str, keep_ids: bool = True,
     return map_batches(documents.select("doc_id", "text"), _tokenizing(source, keep_ids, most), kinds)
 
 
+def _counting(tokenizer) -> Callable[[Batches], Batches]:
+    def counts(batches):
+        words = _word_ids(tokenizer.value)
+        for batch in batches:
+            n = [len(words.of_text(text.as_py() or "")) // 4 + 1 for text in batch.column("_text")]
+            names = [name for name in batch.schema.names if name != "_text"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(n, pa.int64())], [*names, "n_tokens"])
+
+    return counts
+
+
+def with_token_counts(rows: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Replace the column ``_text`` by ``n_tokens``, its number of tokens with the
+    end token, which is the sum of the lengths that ``tokenized`` gives."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        source = rows.sparkSession.sparkContext.broadcast(file.read())
+    return map_batches(rows, _counting(source), rows.drop("_text").schema.add("n_tokens", "long"))
+
+
 def best_fit(counts: dict[int, int], most: int = SEQUENCE) -> list[tuple[int, int, int, int, int]]:
     """Place pieces, given as counts per length, longest first, each where it
     leaves the least room.

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import pytest
 
 from marquee.llm import mixing
 from marquee.llm.mixing import measured, mix_documents, rake
+from marquee.llm.packing import TOKENIZER, tokenized
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -42,6 +44,16 @@ def test_odd_rows(documents):
     assert mix_documents(measured(documents([]))).collect() == []
 
 
+def test_tokens_are_those_of_packing(documents):
+    docs = documents([(1, "unbelievable internationalisation"), (2, "\u4eca\u65e5\u306f\u3044\u3044\u5929\u6c17\u3067\u3059" * 200), (3, None)])
+    pieces = tokenized(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), keep_ids=False)
+    want = Counter()
+    for r in pieces.collect():
+        want[r["doc_id"]] += r["length"]
+    assert {r["doc_id"]: r["n_tokens"] for r in measured(docs).collect()} == want
+    assert want[2] > 1000
+
+
 def test_every_source_counts_by_itself(documents):
     docs = measured(documents([(i, "some words here", "en", f"s{i % 300}") for i in range(6000)]))
     even = mix_documents(docs, share=0.5).collect()
