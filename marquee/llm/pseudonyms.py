@@ -21,10 +21,22 @@ EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
 DATE = r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"
 SOCIAL = r"\d{3}-\d\d-\d{4}"
-PHONE = r"(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]?\d{4}|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}"
+#: A digit or two, then four pairs, as in +33 1 23 45 67 89 and 06 12 34 56 78.
+PAIRS = r"(?:\+\d{1,3}[ .-]?(?:\(0\) ?)?\d|0\d)(?:[ .-]\d\d){4}"
+PHONE = PAIRS + r"|(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]?\d{4}|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}"
 CARD = r"\d(?:[ -]?\d){12,18}"
-FOUND = rf"{EMAIL}|(?<![\w.+-])(?:{ADDRESS}|{DATE}|{SOCIAL}|{PHONE}|{CARD})(?![\w-]|\.\d)"
-DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d\d\.\d\d\.\d{4}$": "dd.MM.yyyy", r"^\d\d/": "MM/dd/yyyy"}
+#: Countries by the length of their international bank account numbers.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+ACCOUNT = "|".join(rf"(?:{countries})\d\d(?: ?[A-Z0-9]){{{n - 4}}}" for n, countries in ACCOUNT_LENGTHS.items())
+#: A date may be followed by a time, as in 2024-02-29T10:00.
+FOUND = rf"{EMAIL}|(?<![\w.+-])(?:(?:{DATE})(?=T\d\d)|(?:{ADDRESS}|{DATE}|{SOCIAL}|{PHONE}|{CARD}|{ACCOUNT})(?![\w-]|\.\d))"
+#: The first format in which a date is valid counts.
+DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d\d\.\d\d\.\d{4}$": "dd.MM.yyyy", r"^\d\d/": "MM/dd/yyyy", r"^\d\d/\d\d/": "dd/MM/yyyy"}
 
 
 def keyed(key: str, *parts: Column) -> Column:
@@ -54,6 +66,16 @@ def luhn(digits: Column) -> Column:
     return F.call_function("luhn_check", digits)
 
 
+def remainder_97(text: Column) -> Column:
+    """The remainder by 97 of digits and capital letters, A being 10 and Z 35."""
+
+    def add(state: Column, char: Column) -> Column:
+        digit = char.between("0", "9")
+        return F.when(digit, state * 10 + F.ascii(char) - 48).otherwise(state * 100 + F.ascii(char) - 55) % 97
+
+    return F.aggregate(F.split(text, ""), F.lit(0), lambda s, c: F.when(c == "", s).otherwise(add(s, c)).cast("int"))
+
+
 def _power(digits: Column) -> Column:
     return F.rpad(F.lit("1"), digits + 1, "0").cast("long")
 
@@ -105,6 +127,12 @@ def pseudonym(value: Column, key: str) -> Column:
     found = found.when(social, _with_digits(value, permuted_digits(digits, key)))
     phone = F.concat(F.left(digits, n - 7), permuted_digits(F.right(digits, F.lit(7)), key))
     found = found.when(value.rlike(f"^(?:{PHONE})$") & n.between(10, 15), _with_digits(value, phone))
+    compact = F.replace(value, F.lit(" "), F.lit(""))
+    country, account = F.left(compact, F.lit(2)), F.substr(compact, F.lit(5))
+    other = permuted_digits(F.substr(digits, F.lit(3)), key)
+    check = 98 - remainder_97(F.concat(_with_digits(account, other), country, F.lit("00")))
+    valid = value.rlike(f"^(?:{ACCOUNT})$") & (n > 3) & (remainder_97(F.concat(account, F.left(compact, F.lit(4)))) == 1)
+    found = found.when(valid, _with_digits(value, F.concat(F.lpad(check.cast("string"), 2, "0"), other)))
     return F.coalesce(found, value)
 
 
@@ -112,8 +140,9 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     """Replace personal data in ``text`` by pseudonyms made with ``key``.
 
     Covers e-mail addresses, network addresses, dates from 1800 to 2199, card
-    numbers with a right check digit, US social security numbers and phone
-    numbers.  Everything else in a text stays as it is, and so do null and empty
+    numbers with a right check digit, US social security numbers, phone numbers and
+    international bank account numbers with right check digits.  A date with slashes
+    is read day first where month first is invalid.  Everything else in a text stays as it is, and so do null and empty
     texts.  Adds ``n_replaced``, the number of values replaced, 0 for a null
     text.  Rows are handled one by one, so repeated rows get equal results.
     """
