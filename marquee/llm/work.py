@@ -69,6 +69,17 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
         size *= 2
 
 
+class WordNumbers(dict):
+    """Numbers words from 0 in the order in which they first come."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+
+
 def texts(batch: pa.RecordBatch, column: str = "text") -> Iterator[bytes | None]:
     """The UTF-8 bytes of each text of a batch, one at a time."""
     for value in batch.column(column).cast(pa.large_binary()):
