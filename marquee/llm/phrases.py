@@ -24,7 +24,7 @@ from marquee.llm.work import Batches, WordNumbers, map_batches, mix, stored, tex
 from marquee.sources.tables import read_table
 
 #: Words counted in memory before a task spills, and those meant for one merging task.
-WORDS_AT_ONCE, WORDS_MERGED = 3_000_000, 2_000_000
+WORDS_AT_ONCE, WORDS_MERGED = 2_000_000, 2_000_000
 #: A container bursts if its word is more than one in so many of all words.
 BURST = 1000
 #: Stands for the end of a piece; no UTF-8 text holds it.
@@ -214,6 +214,11 @@ def _ranked(found: DataFrame, words: DataFrame, sizes: DataFrame, most: int, cov
     )
     order = [F.col("score").desc(), F.col("a").desc(), F.col("phrase")]
     best = reduce(DataFrame.union, [pairs.select(columns), triples.select(columns)])
+    shares = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while shares > 1:  # so that no task ranks all phrases of a language
+        share = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(shares))).orderBy(*order)
+        best = best.withColumn("rank", F.row_number().over(share)).where(F.col("rank") <= most).drop("rank")
+        shares //= 32
     best = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")).where(F.col("rank") <= most)
     return best.join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
