@@ -1,6 +1,7 @@
 """Run the movie jobs from the command line.
 
     marquee/__main__.py JOB TABLES OUT         run a batch job, store its result as Parquet
+    marquee/__main__.py files JOB PATH OUT     run a job on the CSV or text files under PATH
     marquee/__main__.py merge TABLES STORE     merge the lines of TABLES/movie_lines.parquet
                                                into the director store (new files only)
     marquee/__main__.py stream NAME LANDING STATE
@@ -23,7 +24,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from marquee.plans import lines, movies, reports, sql_steps
+from marquee.plans import catalog, estimates, files, lines, movies, reports, sql_steps
 from marquee.sources.tables import read_table
 from marquee.streaming import running, upsert
 
@@ -51,6 +52,12 @@ JOBS = {
     "validate_movie_lines": lines.validate_movie_lines_job,
     "movie_fields_to_table": movies.movie_fields_to_table_job,
     "movie_lines_to_table": lines.movie_lines_to_table_job,
+    "unique_movies": catalog.unique_movies_job,
+    "merged_catalog": catalog.merged_catalog_job,
+    "catalog_profile": catalog.catalog_profile_job,
+    "genre_trends": catalog.genre_trends_job,
+    "director_actor_teams": catalog.director_actor_teams_job,
+    "estimate_missing_ratings": estimates.estimate_missing_ratings_job,
     "faces_by_color_report": reports.faces_by_color_report_job,
     "rating_by_language_report": reports.rating_by_language_report_job,
     "rating_by_language_text_report": reports.rating_by_language_text_report_job,
@@ -58,6 +65,17 @@ JOBS = {
     "top_directors_text_report": reports.top_directors_text_report_job,
 }
 
+# Jobs on files: CSV files with a header (without one for the faces), or plain text
+# files of CSV lines.
+FILE_JOBS = {
+    "faces_by_color_csv": files.faces_by_color_from_csv,
+    "rating_by_language_csv": files.rating_by_language_from_csv,
+    "top_directors_csv": files.top_directors_from_csv,
+    "catalog_report_csv": files.catalog_report_from_csv,
+    "faces_by_color_text": files.faces_by_color_from_text_files,
+    "rating_by_language_text": files.rating_by_language_from_text_files,
+    "top_directors_text": files.top_directors_from_text_files,
+}
 
 STREAMS = {
     "faces_by_color": (running.faces_by_color_stream, running.faces_by_color_result),
@@ -80,6 +98,16 @@ def main(argv: list[str] | None = None) -> int:
         spark = _session("merge")
         upsert.merge_batches(spark, read_table(spark, args.tables, "movie_lines"), args.store)
         return 0
+    if argv[:1] == ["files"]:
+        parser = argparse.ArgumentParser(prog="marquee files", description="Run a movie job on CSV or text files and store its result.")
+        parser.add_argument("job", choices=sorted(FILE_JOBS))
+        parser.add_argument("path", help="a file, or a folder of files")
+        parser.add_argument("out", help="folder to write the result to, as Parquet")
+        parser.add_argument("--multi-line", action="store_true", help="CSV values may hold line breaks; each file is then read by one task")
+        args = parser.parse_args(argv[1:])
+        options = {"multi_line": True} if args.multi_line and args.job.endswith("_csv") else {}
+        FILE_JOBS[args.job](_session(args.job), args.path, **options).write.mode("errorifexists").parquet(args.out)
+        return 0
     if argv[:1] == ["stream"]:
         parser = argparse.ArgumentParser(prog="marquee stream", description="Take newly arrived files into a running job.")
         parser.add_argument("name", choices=sorted(STREAMS))
@@ -94,7 +122,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(
         prog="marquee",
         description="Run one movie job and store its result.",
-        epilog="Also: 'marquee merge TABLES STORE' and 'marquee stream NAME LANDING STATE'.",
+        epilog="Also: 'marquee files JOB PATH OUT', 'marquee merge TABLES STORE' and 'marquee stream NAME LANDING STATE'.",
     )
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables", help="folder holding the movie tables as <name>.parquet")

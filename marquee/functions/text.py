@@ -48,14 +48,11 @@ def java_number_text(c: Column | str) -> Column:
 def plain_decimal_text(c: Column | str, places: int = 2) -> Column:
     """A number already rounded to ``places`` decimals, in plain notation.
 
-    Shortest form with at least one digit after the point and no exponent:
-    305.56, 64.4, 10.0, -12.5.  NULL is written as ``null``.  Values too
-    large for a 38-digit decimal fall back to Java's notation.
+    Shortest form with at least one digit after the point and no exponent at
+    any size: 305.56, 64.4, 10.0, -12.5.  NULL is written as ``null``.
     """
     c = _col(c)
-    fixed = c.cast(f"decimal(38,{places})").cast("string")
+    fixed = F.format_string(f"%.{places}f", c.cast("double"))
     # Drop trailing zeros of the fraction but keep one digit after the point.
     plain = F.regexp_replace(fixed, r"(\.[0-9]*?[0-9])0+$", "$1")
-    return F.when(c.isNull(), F.lit("null")).when(
-        F.abs(c) < F.lit(1e30), plain
-    ).otherwise(c.cast("string"))
+    return F.when(c.isNull(), F.lit("null")).otherwise(plain)

@@ -16,10 +16,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.plans import catalog
 from marquee.plans import lines as text_jobs
 from marquee.plans import movies as table_jobs
 from marquee.plans.layout import MOVIE_FIELDS, TEXT_COLUMNS
+from marquee.session import new_work_folder
 from marquee.sources.csv import csv_header_scan, csv_positional_scan
+from marquee.sources.tables import write_table
 from marquee.sources.text import text_line_scan
 
 
@@ -59,3 +62,9 @@ def faces_by_color_from_text_files(spark: SparkSession, path: str) -> DataFrame:
 def rating_by_language_from_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Mean rating per language from plain text files of CSV lines with headers."""
     return text_jobs.rating_by_language_text(text_line_scan(spark, path))
+
+
+def catalog_report_from_csv(spark: SparkSession, path: str, **options) -> DataFrame:
+    """All three answers from one delivery of CSV files with a header.  The files are
+    parsed once into a stored table, which the three questions read."""
+    return catalog.catalog_report(write_table(movies_from_csv(spark, path, **options), new_work_folder(spark, "delivery")))

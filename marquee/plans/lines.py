@@ -24,8 +24,10 @@ from marquee.operators.aggregate import group_mean, group_sum
 from marquee.operators.combine import stack_columns
 from marquee.plans import layout as L
 from marquee.operators.rank import global_rank
+from marquee.operators.select import fill_missing, pick_fields
 from marquee.plans.movies import (
     ELIGIBLE_COLOR,
+    MEASURES,
     MIN_CRITICS,
     TOP,
     leaderboard_order,
@@ -93,25 +95,15 @@ def text_score_inputs(fields: DataFrame) -> DataFrame:
     is parsed once, in its own projection; the weight and profit are then
     computed from the parsed values.
     """
-    rows = eligible_lines(fields)
-    parsed = rows.select(
-        trim_key(field(L.DIRECTOR)).alias("director_name"),
-        _number(L.RATING).alias("rating"),
-        _number(L.CRITICS).alias("critics"),
-        _number(L.VOTED_USERS).alias("voted_users"),
-        _number(L.USER_REVIEWS).alias("user_reviews"),
-        _number(L.GROSS).alias("gross"),
-        _number(L.BUDGET).alias("budget"),
-        _number(L.DIRECTOR_LIKES).alias("director_facebook_likes"),
-        _number(L.CAST_LIKES).alias("cast_total_facebook_likes"),
-        _number(L.MOVIE_LIKES).alias("movie_facebook_likes"),
-    )
-    weight = review_weight("critics", "voted_users", "user_reviews")
+    picked = pick_fields(eligible_lines(fields), {name: L.field_index(name) for name in ("director_name", *MEASURES)})
+    picked = fill_missing(picked, ["director_name"], "")
+    parsed = picked.select(trim_key("director_name").alias("director_name"), *[parse_or_zero(m, "double").alias(m) for m in MEASURES])
+    weight = review_weight("num_critic_for_reviews", "num_voted_users", "num_user_for_reviews")
     return parsed.select(
         "director_name",
-        F.col("rating").alias("imdb_score"),
+        "imdb_score",
         weight.alias("review_weight"),
-        weighted_score("rating", weight).alias("weighted_score"),
+        weighted_score("imdb_score", weight).alias("weighted_score"),
         profit_ratio("gross", "budget").alias("percent_profit"),
         "director_facebook_likes",
         "cast_total_facebook_likes",

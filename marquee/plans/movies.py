@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.functions.numbers import decimal_number, whole_number
+from marquee.functions.numbers import cast_numeric, whole_number
 from marquee.functions.scoring import (
     profit_ratio,
     review_weight,
@@ -36,10 +36,10 @@ from marquee.functions.scoring import (
     weighted_score,
 )
 from marquee.functions.text import trim_key
-from marquee.operators.aggregate import global_maxima, group_mean, group_metrics, group_sum, weighted_mean
+from marquee.operators.aggregate import global_maxima, group_mean, group_metrics, group_sum, group_weighted_mean, weighted_mean
 from marquee.operators.combine import attach_scalars
 from marquee.operators.rank import global_rank, top_k
-from marquee.operators.select import filter_above, filter_equals
+from marquee.operators.select import fill_missing, filter_above, filter_equals, project_columns
 from marquee.plans.layout import MOVIE_FIELDS, positional_name
 from marquee.session import ensure_checkpoint_folder, new_work_folder
 from marquee.sources.tables import read_table, write_table
@@ -48,6 +48,19 @@ ELIGIBLE_COLOR = "Color"
 MIN_CRITICS = 100
 TOP = 10
 
+# Columns that scores are made from.
+MEASURES = (
+    "imdb_score",
+    "num_critic_for_reviews",
+    "num_voted_users",
+    "num_user_for_reviews",
+    "gross",
+    "budget",
+    "director_facebook_likes",
+    "cast_total_facebook_likes",
+    "movie_facebook_likes",
+)
+
 # Columns of the per-movie score inputs, in output order.
 SCORE_INPUTS = (
     "imdb_score",
@@ -99,8 +112,7 @@ def conform_types(movies: DataFrame) -> DataFrame:
         if kind == "string":
             return c.cast("string").alias(field.name)
         if isinstance(field.dataType, T.StringType):
-            reader = whole_number if kind == "bigint" else decimal_number
-            return reader(c).alias(field.name)
+            return cast_numeric(c, kind).alias(field.name)
         return c.cast(kind).alias(field.name)
 
     return movies.select(*[conformed(f) for f in movies.schema.fields])
@@ -113,10 +125,6 @@ def eligible(movies: DataFrame, color: str = ELIGIBLE_COLOR, min_critics: int =
     return filter_above(filter_equals(movies, "color", color), "num_critic_for_reviews", min_critics, default=0)
 
 
-def _zero(name: str) -> Column:
-    return F.coalesce(F.col(name), F.lit(0))
-
-
 def score_inputs(
     movies: DataFrame,
     keys: Sequence[str] = ("director_name",),
@@ -127,20 +135,19 @@ def score_inputs(
 
     Missing measures count as 0.  Repeated rows stay repeated.
     """
-    rows = eligible(movies, color, min_critics)
-    weight = review_weight(
-        _zero("num_critic_for_reviews"), _zero("num_voted_users"), _zero("num_user_for_reviews")
-    )
-    rating = F.coalesce(F.col("imdb_score"), F.lit(0.0))
+    # Keys are set aside under other names, so that a measure used as a key stays as it is.
+    kept = [F.col(k).alias(f"_{k}") for k in keys]
+    rows = fill_missing(eligible(movies, color, min_critics).select(*kept, *MEASURES), MEASURES)
+    weight = review_weight("num_critic_for_reviews", "num_voted_users", "num_user_for_reviews")
     return rows.select(
-        *keys,
-        rating.alias("imdb_score"),
+        *[F.col(f"_{k}").alias(k) for k in keys],
+        "imdb_score",
         weight.alias("review_weight"),
-        weighted_score(rating, weight).alias("weighted_score"),
-        profit_ratio(_zero("gross"), _zero("budget")).alias("percent_profit"),
-        _zero("director_facebook_likes").alias("director_facebook_likes"),
-        _zero("cast_total_facebook_likes").alias("cast_total_facebook_likes"),
-        _zero("movie_facebook_likes").alias("movie_facebook_likes"),
+        weighted_score("imdb_score", weight).alias("weighted_score"),
+        profit_ratio("gross", "budget").alias("percent_profit"),
+        "director_facebook_likes",
+        "cast_total_facebook_likes",
+        "movie_facebook_likes",
     )
 
 
@@ -248,10 +255,10 @@ def weighted_rating_by(movies: DataFrame, key: str, with_reviews: bool = False)
     """Review-weighted mean rating per ``key`` over eligible movies
     (0 when the weights add up to 0), and optionally the weight total."""
     inputs = score_inputs(movies, (key,))
-    aggs = [weighted_mean("weighted_score", "review_weight").alias("weighted_rating")]
-    if with_reviews:
-        aggs.append(F.sum("review_weight").alias("reviews"))
-    return inputs.groupBy(key).agg(*aggs)
+    if not with_reviews:
+        return group_weighted_mean(inputs, key, "imdb_score", "review_weight", "weighted_rating")
+    rating = weighted_mean("weighted_score", "review_weight")
+    return group_metrics(inputs, key, {"weighted_rating": rating, "reviews": F.sum("review_weight")})
 
 
 def top_directors(movies: DataFrame, k: int = TOP) -> DataFrame:
@@ -326,15 +333,8 @@ def movie_fields_to_table(records: DataFrame) -> DataFrame:
     decimal number, padded or not.  Anything else becomes NULL; no row is
     dropped.
     """
-    cols = []
-    for i, (name, kind) in enumerate(MOVIE_FIELDS):
-        c = F.col(f"_c{i}")
-        if kind == "bigint":
-            c = whole_number(c)
-        elif kind == "double":
-            c = decimal_number(c)
-        cols.append(c.alias(name))
-    return records.select(*cols)
+    fields = {name: (positional_name(name), kind) for name, kind in MOVIE_FIELDS}
+    return project_columns(records, {name: c if kind == "string" else cast_numeric(c, kind) for name, (c, kind) in fields.items()})
 
 
 # ---------------------------------------------------------------- jobs on stored tables

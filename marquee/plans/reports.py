@@ -12,18 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.text import java_number_text, plain_decimal_text
+from marquee.functions.text import plain_decimal_text
 from marquee.plans import lines as text_jobs
 from marquee.plans import movies as table_jobs
 from marquee.session import new_work_folder
-from marquee.sources.reports import KEY_VALUE, LEADERBOARD, ROW, TUPLE, report_line, write_text_report
+from marquee.sources.reports import KEY_VALUE, LEADERBOARD, ROW, TUPLE, report_line, report_lines, write_text_report
 from marquee.sources.tables import read_table, write_table
 from marquee.sources.text import text_line_scan
 
 
 def _write_unordered(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     write_text_report(lines, out)
-    return text_line_scan(spark, out).withColumnRenamed("value", "line")
+    return text_line_scan(spark, out, "\n").withColumnRenamed("value", "line")
 
 
 def _write_ranked(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
@@ -44,22 +44,19 @@ def faces_by_color_report(spark: SparkSession, bare_lines: DataFrame, out: str)
 def rating_by_language_report(spark: SparkSession, movies: DataFrame, out: str) -> DataFrame:
     """``[<language>,<mean>]`` per language of a movie table (NULL as ``null``)."""
     means = table_jobs.rating_by_language(movies)
-    line = report_line(ROW, F.col("language"), java_number_text(F.col("avg_rating")))
-    return _write_unordered(spark, means.select(line.alias("line")), out)
+    return _write_unordered(spark, report_lines(means, ROW, "language", "avg_rating"), out)
 
 
 def rating_by_language_text_report(spark: SparkSession, movie_lines: DataFrame, out: str) -> DataFrame:
     """``(<language>,<mean>)`` per raw language text of CSV lines."""
     means = text_jobs.rating_by_language_text(movie_lines)
-    line = report_line(TUPLE, F.col("language"), java_number_text(F.col("avg_rating")))
-    return _write_unordered(spark, means.select(line.alias("line")), out)
+    return _write_unordered(spark, report_lines(means, TUPLE, "language", "avg_rating"), out)
 
 
 def top_directors_report(spark: SparkSession, movies: DataFrame, out: str) -> DataFrame:
     """``[<director>,<score>]`` for the ten best directors, in rank order."""
     best = table_jobs.top_directors(movies)
-    line = report_line(ROW, F.col("director_name"), java_number_text(F.col("total_score")))
-    return _write_ranked(spark, best.select("rank", line.alias("line")), out)
+    return _write_ranked(spark, report_lines(best, ROW, "director_name", "total_score", keep=("rank",)), out)
 
 
 def top_directors_text_report(spark: SparkSession, movie_lines: DataFrame, out: str) -> DataFrame:

@@ -1,11 +1,10 @@
 """Readers and writers: stored tables, CSV files, raw text lines and report
 text folders."""
 
-from marquee.sources.csv import csv_header_scan, csv_positional_scan, write_csv
+from marquee.sources.csv import csv_header_scan, csv_positional_scan, write_csv, write_csv_lines
 from marquee.sources.reports import report_line, report_lines, write_text_report
 from marquee.sources.tables import read_table, write_table
 from marquee.sources.text import (
-    FIELD_SEPARATOR,
     drop_header_lines,
     read_line_files,
     split_fields,
@@ -15,7 +14,6 @@ from marquee.sources.text import (
 )
 
 __all__ = [
-    "FIELD_SEPARATOR",
     "csv_header_scan",
     "csv_positional_scan",
     "drop_header_lines",
@@ -27,6 +25,7 @@ __all__ = [
     "split_line",
     "text_line_scan",
     "write_csv",
+    "write_csv_lines",
     "write_line_files",
     "write_table",
     "write_text_report",

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Reader and writer settings under which every value survives a round trip:
@@ -63,6 +64,34 @@ def write_csv(
     )
 
 
+def csv_field(c: Column, kind: str) -> Column:
+    """A value as CSV text that reads back unchanged: quoted if it holds a comma,
+    quote or line break, begins or ends with white space, or is the empty string;
+    NULL as an empty field."""
+    text = c.cast("string")
+    if kind == "string":
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        text = F.when(text.rlike(r'[,"\r\n]|^\s|\s\z|^\z'), quoted).otherwise(text)
+    return F.coalesce(text, F.lit(""))
+
+
+def write_csv_lines(df: DataFrame, path: str, line_sep: str = "\r\n") -> None:
+    """Write ``df`` as CSV files with a header line and any line end.
+
+    Spark's CSV writer changes line breaks inside values to the line end it is
+    given.  Here the lines are built as text, so values keep theirs.  Every task
+    puts the header before its first line; one more file holds the header alone, so
+    an empty table has one too.
+    """
+    line = F.concat_ws(",", *[csv_field(F.col(f"`{c}`"), kind) for c, kind in df.dtypes])
+    header = ",".join(df.columns)
+    # The low 33 bits count the rows of a partition from 0.
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    lines = df.select(F.when(first, F.concat(F.lit(header + line_sep), line)).otherwise(line).alias("value"))
+    alone = df.sparkSession.range(0, 1, 1, 1).select(F.lit(header).alias("value"))
+    lines.union(alone).write.option("lineSep", line_sep).option("maxRecordsPerFile", 0).text(path)
+
+
 def _reader(spark: SparkSession, header: bool, multi_line: bool, options: dict):
     reader = spark.read.options(**ROUND_TRIP_OPTIONS).option("nullValue", _READ_NULL)
     reader = reader.option("header", str(header).lower())
@@ -92,8 +121,8 @@ def csv_header_scan(
 
     Inference reads every row of every file, so a value that needs a wider
     type counts wherever it stands; callers who know the types save that pass
-    with ``schema``.  Lines may end in ``\\n``, ``\\r\\n`` or ``\\r``; pass
-    ``lineSep="\\n"`` for files whose values hold carriage returns.
+    with ``schema``.  Lines may end in ``\\n``, ``\\r\\n`` or ``\\r``; pass the
+    files' own line end as ``lineSep`` where values hold others.
     """
     if schema is None:
         inferred = _reader(spark, True, multi_line, options).option("inferSchema", "true").csv(path).schema

@@ -6,12 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A comma that is followed by an even number of double quotes up to the end
-# of the line, i.e. a comma outside quoted text.  This regular expression is
-# the definition of a field separator; ``split_line`` computes the same split
-# in linear time (the expression rescans the rest of the line at every comma).
-FIELD_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
-
 
 def text_line_scan(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """One row per line of the text files under ``path``, column ``value``.

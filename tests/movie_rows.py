@@ -83,6 +83,16 @@ def csv_field(v) -> str:
     return text
 
 
+def plain_split(line: str) -> list[str]:
+    """Cut a line at each comma that an even number of double quotes follows."""
+    fields, start = [], 0
+    for i, character in enumerate(line):
+        if character == "," and line.count('"', i) % 2 == 0:
+            fields.append(line[start:i])
+            start = i + 1
+    return [*fields, line[start:]]
+
+
 def csv_line(row: tuple) -> str:
     rec = full_record(row)
     return ",".join(csv_field(rec[c]) for c in MOVIE_COLUMNS)

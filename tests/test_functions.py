@@ -24,7 +24,8 @@ from marquee.functions import (
     whole_number,
 )
 from marquee.functions.text import java_number_text
-from marquee.sources.text import FIELD_SEPARATOR, split_line
+from marquee.sources.text import split_line
+from tests.movie_rows import plain_split
 
 
 def one_column(spark, values, kind="string"):
@@ -98,6 +99,7 @@ def test_round_score_halves_up(spark):
 def test_printed_numbers(spark):
     df = one_column(spark, [305.56, 64.4, 10.0, -12.5, 0.05, None], "double")
     assert values_of(df, plain_decimal_text("v")) == ["305.56", "64.4", "10.0", "-12.5", "0.05", "null"]
+    assert values_of(one_column(spark, [1e30, 1e18, 0.0], "double"), plain_decimal_text("v")) == ["1" + "0" * 30 + ".0", "1" + "0" * 18 + ".0", "0.0"]
     df = one_column(spark, [6.5, 1e7, 0.0005, None], "double")
     assert values_of(df, java_number_text("v")) == ["6.5", "1.0E7", "5.0E-4", "null"]
 
@@ -105,8 +107,6 @@ def test_printed_numbers(spark):
 # ---------------------------------------------------------------- splitting
 
 
-def regex_split(line: str) -> list[str]:
-    return re.split(FIELD_SEPARATOR.replace("*+", "*"), line) if line else [""]
 
 
 CASES = [
@@ -134,16 +134,15 @@ CASES = [
 def test_split_line_cases(spark):
     df = one_column(spark, CASES)
     got = values_of(df, split_line("v"))
-    assert got == [regex_split(c) for c in CASES]
+    assert got == [plain_split(c) for c in CASES]
 
 
 @settings(max_examples=30, deadline=None)
 @given(st.lists(st.text(alphabet='ab ,"', max_size=24), min_size=1, max_size=25))
-def test_split_line_matches_regex_definition(spark, lines):
+def test_split_line_matches_counting_quotes(spark, lines):
     df = one_column(spark, lines)
     fast = values_of(df, split_line("v"))
-    regex = values_of(df, F.split("v", FIELD_SEPARATOR, -1))
-    assert fast == regex
+    assert fast == [plain_split(line) for line in lines]
 
 
 @settings(max_examples=30, deadline=None)
@@ -151,8 +150,7 @@ def test_split_line_matches_regex_definition(spark, lines):
 def test_split_line_with_marker_characters(spark, lines):
     df = one_column(spark, lines)
     fast = values_of(df, split_line("v"))
-    regex = values_of(df, F.split("v", FIELD_SEPARATOR, -1))
-    assert fast == regex
+    assert fast == [plain_split(line) for line in lines]
 
 
 # ---------------------------------------------------------------- brute force

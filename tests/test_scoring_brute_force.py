@@ -73,17 +73,14 @@ def test_scores_match_python(spark, rows):
 
 def python_text_leaderboard(rows, k=10):
     """The raw-line leaderboard computed directly from CSV lines in Python."""
-    import re
-
-    from marquee.sources.text import FIELD_SEPARATOR
-    from tests.movie_rows import csv_line
+    from tests.movie_rows import csv_line, plain_split
 
     def number(text):
         return 0.0 if text.strip() == "" else float(text)
 
     movies = []
     for r in rows:
-        fields = re.split(FIELD_SEPARATOR.replace("*+", "*"), csv_line(r))
+        fields = plain_split(csv_line(r))
         fields += [""] * (28 - len(fields))
         critics = 0 if fields[2].strip() == "" else int(fields[2])
         if fields[0] != "Color" or critics <= 100:

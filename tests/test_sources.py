@@ -13,7 +13,7 @@ from marquee.plans import files
 from marquee.plans import lines as text_jobs
 from marquee.plans import movies as table_jobs
 from marquee.plans.layout import HEADER_LINE, MOVIE_COLUMNS
-from marquee.sources.csv import csv_header_scan, csv_positional_scan, write_csv
+from marquee.sources.csv import csv_header_scan, csv_positional_scan, write_csv, write_csv_lines
 from marquee.sources.tables import read_table
 from marquee.sources.text import drop_header_lines, text_line_scan, write_line_files
 from tests.compare import assert_rows_match
@@ -169,3 +169,14 @@ def test_a_large_file_is_written_by_several_tasks_in_order(spark):
         assert written == sorted(written)
         seen.extend(written)
     assert seen == [f"line {i:04d}" for i in range(1, 1001)]
+
+
+def test_csv_with_windows_line_ends_keeps_line_breaks_inside_values(spark, tmp_path):
+    texts = ["plain", "", None, " padded ", "a,b", 'say "hi"', "two\nlines", "two\r\nlines", "old\rline", "\t", "é ", "-", "#"]
+    df = spark.createDataFrame([(i, t, t, i / 4) for i, t in enumerate(texts)], "n long, first string, last string, x double").repartition(3)
+    write_csv_lines(df, str(tmp_path / "csv"))
+    back = csv_header_scan(spark, str(tmp_path / "csv"), text_columns=("first", "last"), multi_line=True, lineSep="\r\n")
+    assert back.schema == df.schema
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+    write_csv_lines(df.limit(0), str(tmp_path / "none"))
+    assert csv_header_scan(spark, str(tmp_path / "none"), multi_line=True, lineSep="\r\n").columns == df.columns
