@@ -7,11 +7,14 @@ card number, and equal values get equal pseudonyms in all documents.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.sources.tables import read_table
 
+KEY_SETTING = "spark.marquee.pseudonyms.key"
 ROUNDS = 8
 #: Days in 400 years, after which the calendar repeats, as a product.
 DAYS = (27, 5411)
@@ -101,6 +104,21 @@ def _with_digits(value: Column, digits: Column) -> Column:
     return F.aggregate(F.split(value, ""), start, put)["done"]
 
 
+def _other_social(digits: Column, key: str) -> Column:
+    """Another valid social security number.
+
+    Its three parts are counted without the values that no number has: areas 000,
+    666 and 900 or more, group 00 and serial number 0000.
+    """
+    area, group, serial = (F.substring(digits, *at).cast("long") for at in ((1, 3), (4, 2), (6, 4)))
+    area = F.when(area > 666, area - 2).otherwise(area - 1)
+    high, low = permuted(area * 99 + group - 1, serial - 1, (F.lit(898 * 99), F.lit(9999)), key)
+    area = F.floor(high / 99) + 1
+    area = F.when(area >= 666, area + 1).otherwise(area)
+    parts = ((area, 3), (high % 99 + 1, 2), (low + 1, 4))
+    return F.concat(*(F.lpad(part.cast("string"), width, "0") for part, width in parts))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """Another value of the same kind; a value that fails its checks stays."""
     digits = F.regexp_replace(value, "[^0-9]", "")
@@ -124,7 +142,7 @@ def pseudonym(value: Column, key: str) -> Column:
     card = F.concat(body, F.get(check, F.lit(0)).cast("string"))
     found = found.when(value.rlike(f"^(?:{CARD})$") & luhn(digits), _with_digits(value, card))
     social = value.rlike(f"^{SOCIAL}$") & ~value.rlike("^(?:000|666|9)|-00-|-0000$")
-    found = found.when(social, _with_digits(value, permuted_digits(digits, key)))
+    found = found.when(social, _with_digits(value, _other_social(digits, key)))
     phone = F.concat(F.left(digits, n - 7), permuted_digits(F.right(digits, F.lit(7)), key))
     found = found.when(value.rlike(f"^(?:{PHONE})$") & n.between(10, 15), _with_digits(value, phone))
     compact = F.replace(value, F.lit(" "), F.lit(""))
@@ -158,6 +176,12 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     ).drop("_found")
 
 
-def pseudonyms_job(spark: SparkSession, folder: str, key: str = "change this key") -> DataFrame:
-    """The stored documents with pseudonyms for personal data."""
+def pseudonyms_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored documents with pseudonyms for personal data.
+
+    The key is the session's setting ``spark.marquee.pseudonyms.key``.  Without it
+    each run makes a key of its own, which nobody keeps: values are then linked
+    within the result only.
+    """
+    key = spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
     return pseudonymise(read_table(spark, folder, "documents").select("doc_id", "text"), key)

@@ -22,24 +22,28 @@ from marquee.sources.tables import read_table
 WINDOW = 35
 #: Words in the short runs that minimisers are taken from.
 SHORT = 6
-#: The low bits of a minimiser tell apart its occurrences close to each other.
-PLACE = np.uint64(1023)
 OWN = ["doc_id", "version"]
 
 
 def super_kmers(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The minimiser of each super-k-mer, and the first window of each and the
-    end of the last.  One occurrence of a minimiser makes one super-k-mer."""
+    end of the last.
+
+    Of equal minimisers in a window the first counts, and one occurrence makes one
+    super-k-mer.  Equal windows have it at the same distance from their start, so
+    one super-k-mer never holds the same window twice.
+    """
     short = min(SHORT, window)
     low = run_hashes(words, short)
-    low = (low & ~PLACE) | (np.arange(len(low), dtype=np.uint64) & PLACE)
+    place = np.arange(len(low), dtype=np.int32)
     wide, size = window - short + 1, 1
-    while 2 * size <= wide:
-        low, size = np.minimum(low[:-size], low[size:]), 2 * size
-    if wide > size:
-        low = np.minimum(low[: size - wide], low[wide - size :])
-    starts = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
-    return low[starts] & ~PLACE, np.append(starts, len(low))
+    while size < wide:
+        step = min(size, wide - size)
+        right = low[step:] < low[:-step]
+        low, place = np.where(right, low[step:], low[:-step]), np.where(right, place[step:], place[:-step])
+        size += step
+    starts = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
+    return low[starts], np.append(starts, len(low))
 
 
 def _finding(window: int) -> Callable[[Batches], Batches]:
@@ -144,7 +148,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
     windows = strings.select("minimiser", *OWN, F.posexplode("windows").alias("place", "window"), "first")
     counts = strings.groupBy("minimiser", "windows").agg(F.count("*").alias("n"))
     counts = counts.select("minimiser", F.explode("windows").alias("window"), "n").groupBy("minimiser", "window").agg(F.sum("n").alias("n"))
-    single = windows.join(counts.where("n > 1").select("minimiser", "window"), ["minimiser", "window"])
+    # Stored, so that Spark can split the places of a very common window over tasks.
+    repeated = stored(counts.where("n > 1").select("minimiser", "window"), "repeated")
+    single = windows.join(repeated, ["minimiser", "window"])
     single = single.select(*OWN, F.struct((F.col("first") + F.col("place")).alias("first"), F.lit(1).alias("size")).alias("repeat"))
     repeats = places.select(*OWN, F.explode("whole").alias("repeat")).union(single)
     repeats = repeats.groupBy(*OWN).agg(F.collect_set("repeat").alias("repeats"))

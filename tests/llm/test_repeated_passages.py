@@ -4,9 +4,11 @@ import hashlib
 import random
 from collections import Counter
 
-from conftest import data_dir
+import numpy as np
 
-from marquee.llm.repeated_passages import remove_repeated_passages, repeated_passages_job
+from marquee.llm.repeated_passages import remove_repeated_passages, repeated_passages_job, super_kmers
+from marquee.llm.work import run_hashes
+from tests.conftest import data_dir
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -40,6 +42,29 @@ def test_periodic_and_overlapping_passages(documents):
     assert got == sorted(r for r in brute_force(rows) if r[0])
 
 
+def test_super_kmers_never_hold_a_window_twice():
+    """Periodic passages that start anywhere, also far into a long text."""
+    rng = np.random.default_rng(8)
+    for _ in range(1500):
+        period, start = rng.integers(1, 40), rng.integers(900, 1100)
+        words = rng.integers(1 << 60, size=start + 35 + period + rng.integers(0, 40)).astype(np.uint64)
+        words[start:] = np.resize(words[start : start + period], len(words) - start)
+        keys, bounds = super_kmers(words, 35)
+        windows = run_hashes(words, 35)
+        owner = np.repeat(np.arange(len(keys)), np.diff(bounds))
+        assert len(set(zip(owner.tolist(), windows.tolist()))) == len(windows)
+        assert len({(w, keys[o]) for w, o in zip(windows.tolist(), owner)}) == len(set(windows.tolist()))
+
+
+def test_periodic_passages_far_into_a_text(documents):
+    rows = []
+    for i, period in enumerate(range(12, 30)):
+        words = [f"w{i}_{n}" for n in range(965 + 3 * i)] + [f"p{i}_{n % period}" for n in range(35 + period)]
+        rows.append((i, " ".join([*words, f"end{i}"])))
+    got = sorted((r["doc_id"], r["n_words"], r["n_removed"], r["kept_text"]) for r in remove_repeated_passages(documents(rows)).collect())
+    assert got == sorted(brute_force(rows)) and all(r[2] == 35 + period for r, period in zip(got, range(12, 30)))
+
+
 def test_short_windows_and_odd_rows(documents):
     rows = [*ODD_TEXTS, (20, "q r s t"), (21, "p q r s")]
     got = [(r["doc_id"], r["n_words"], r["n_removed"], r["kept_text"]) for r in remove_repeated_passages(documents(rows), 3).collect()]
