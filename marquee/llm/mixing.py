@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,57 +22,65 @@ from marquee.sources.tables import read_table
 Cell = tuple[str, ...]
 MARGINS = ("source", "lang", "topic")
 #: Up to so many cells are raked on the driver, more of them in tables.
-IN_MEMORY = 20_000
+IN_MEMORY = 500_000
 MISSING = "(none)"
-PASSES = 100
+#: Raking ends when a pass moves less than this part of the tokens.
+CLOSE = 1e-7
 
 
 def topic(text: Column) -> Column:
-    """What a text is about, by the words and forms it holds."""
+    """What a text is about, by the words and forms it holds.
+
+    Plain searches come first, so that few texts are matched with expressions.
+    """
+    lower = F.lower(text)
+    legal = lower.contains("license") | lower.contains("licence") | lower.contains("copyright") | lower.contains("warranty")
     return (
-        F.when(text.rlike(r"(?i)licen[sc]e|copyright|warranty"), "legal")
-        .when(text.rlike(r"(?:password|token|api_key|secret) ?="), "technical")
-        .when(text.rlike(r"[A-Za-z0-9]@[A-Za-z0-9]"), "contact")
+        F.when(legal, "legal")
+        .when(text.contains("=") & text.rlike(r"(?:password|token|api_key|secret) ?="), "technical")
+        .when(text.contains("@") & text.rlike(r"[A-Za-z0-9]@[A-Za-z0-9]"), "contact")
         .otherwise("general")
     )
 
 
+def shares(stock: np.ndarray, weights: np.ndarray, wanted: float) -> np.ndarray:
+    """Divide ``wanted`` by weight among values that give no more than their stock."""
+    ratio = np.divide(stock, weights, out=np.full(len(stock), np.inf), where=weights > 0)
+    order = np.argsort(ratio)
+    given = np.concatenate([[0.0], np.cumsum(np.where(weights > 0, stock, 0.0)[order])[:-1]])
+    open_ = np.cumsum(weights[order][::-1])[::-1]  # weights of this value and those with larger ratios
+    levels = np.divide(wanted - given, open_, out=np.zeros(len(stock)), where=open_ > 0)
+    # Values before the first one that isn't short give all they have.
+    enough = np.flatnonzero(levels <= ratio[order])
+    level = levels[enough[0]] if len(enough) else np.inf
+    return np.where(weights > 0, np.minimum(stock, weights * min(level, 1e300)), 0.0)
+
+
 def rake(have: dict[Cell, float], targets: list[dict[str, float]], share: float) -> dict[Cell, float]:
     """Tokens to take from each cell.
 
     ``targets`` has, for each margin, the weight of every value; ``share`` is the
     part of all tokens to take.  No cell gives more than it has: where a margin's
     value can't reach its target, it gives all, and the rest of the margin makes
-    up for it.
+    up for it.  Goes on until a pass over all margins changes nothing; where the
+    cells can't meet all margins at once, the last one holds.
     """
-    wanted = share * sum(have.values())
-    take = {cell: share * n for cell, n in have.items()}
-    for _ in range(PASSES):
-        change = 0.0
-        for margin, weights in enumerate(targets):
-            groups: dict[str, list[Cell]] = defaultdict(list)
-            for cell in take:
-                groups[cell[margin]].append(cell)
-            stock = {value: sum(have[c] for c in cells) for value, cells in groups.items()}
-            goal, open_values, left = {}, set(groups), wanted
-            while open_values:
-                total = sum(weights.get(v, 0.0) for v in open_values)
-                short = {v for v in open_values if total and left * weights.get(v, 0.0) / total >= stock[v]}
-                if not short:
-                    goal |= {v: left * weights.get(v, 0.0) / total if total else 0.0 for v in open_values}
-                    break
-                goal |= {v: stock[v] for v in short}
-                left -= sum(stock[v] for v in short)
-                open_values -= short
-            for value, cells in groups.items():
-                now = sum(take[c] for c in cells)
-                scale = goal[value] / now if now else 0.0
-                change = max(change, abs(scale - 1.0) if goal[value] else 0.0)
-                for cell in cells:
-                    take[cell] = min(have[cell], take[cell] * scale)
-        if change < 1e-6:
-            break
-    return take
+    stock = np.array(list(have.values()), float)
+    take, wanted, margins = share * stock, share * stock.sum(), []
+    for margin, weights in enumerate(targets):
+        values = {value: i for i, value in enumerate(dict.fromkeys(cell[margin] for cell in have))}
+        of_cell = np.array([values[cell[margin]] for cell in have], np.int64)
+        weight = np.array([weights.get(value, 0.0) for value in values], float)
+        margins.append((of_cell, shares(np.bincount(of_cell, stock), weight, wanted)))
+    change = np.inf
+    while have and change > CLOSE * wanted:
+        before = take
+        for of_cell, goal in margins:
+            now = np.bincount(of_cell, take)
+            scale = np.divide(goal, now, out=np.zeros(len(goal)), where=now > 0)
+            take = np.minimum(stock, take * scale[of_cell])
+        change = np.abs(take - before).sum()
+    return dict(zip(have, take.tolist()))
 
 
 def _level(groups: DataFrame, wanted: float) -> float:
@@ -97,18 +106,18 @@ def rake_table(cells: DataFrame, targets: dict[str, DataFrame], share: float) ->
     and their ``weight``."""
     wanted = share * (cells.agg(F.sum("have")).first()[0] or 0.0)
     cells = cells.withColumn("take", share * F.col("have"))
-    for _ in range(PASSES):
-        change = 0.0
+    change = float("inf")
+    while change > CLOSE * wanted:
+        cells = cells.withColumn("_before", F.col("take"))
         for margin, weights in targets.items():
             groups = cells.groupBy(margin).agg(F.sum("have").alias("stock"), F.sum("take").alias("now")).join(weights, margin, "left")
             groups = stored(groups.fillna(0.0, ["weight"]), "margin")
             goal = F.least("stock", F.col("weight") * _level(groups, wanted))
-            scales = groups.select(margin, goal.alias("goal"), F.when(F.col("now") > 0, goal / F.col("now")).otherwise(0.0).alias("scale"))
-            change = max(change, scales.where("goal > 0").agg(F.max(F.abs(F.col("scale") - 1))).first()[0] or 0.0)
-            scaled = cells.join(scales.drop("goal"), margin).withColumn("take", F.least("have", F.col("take") * F.col("scale")))
+            scales = groups.select(margin, F.when(F.col("now") > 0, goal / F.col("now")).otherwise(0.0).alias("scale"))
+            scaled = cells.join(scales, margin).withColumn("take", F.least("have", F.col("take") * F.col("scale")))
             cells = stored(scaled.drop("scale"), "raked")
-        if change < 1e-6:
-            break
+        change = cells.agg(F.sum(F.abs(F.col("take") - F.col("_before")))).first()[0] or 0.0
+        cells = cells.drop("_before")
     return cells
 
 

@@ -23,8 +23,8 @@ from marquee.sources.tables import read_table
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 SEQUENCE = 1024
-#: Words whose ids a task remembers; then it starts again.
-REMEMBERED = 300_000
+#: Words whose ids, or numbers of tokens, a task remembers; then it starts again.
+REMEMBERED, REMEMBERED_COUNTS = 300_000, 1_000_000
 
 
 class WordIds:
@@ -38,20 +38,39 @@ class WordIds:
     def __init__(self, tokenizer) -> None:
         self.tokenizer = tokenizer
         self.known: dict[str, bytes] = {}
+        self.counts: dict[str, int] = {}
         vocabulary = tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         # Byte-level vocabularies write a space as this letter.
         self.opens[[i for token, i in vocabulary.items() if token[0] == "\u0120"]] = True
 
     def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
-    def learn(self, words: list[str]) -> None:
-        """Tokenize new words in one go; each begins at a token with a space."""
+    def new_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of new words, tokenized in one go, and where each word begins and
+        the last one ends; each begins at a token with a space."""
         ids = self.ids(" " + " ".join(words))
-        starts = (4 * np.flatnonzero(self.opens[ids])).tolist()
-        ids = ids.tobytes()
-        self.known.update(zip(words, [ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)])], strict=True))
+        return ids, np.append(np.flatnonzero(self.opens[ids]), len(ids))
+
+    def learn(self, words: list[str]) -> None:
+        ids, starts = self.new_ids(words)
+        ids, starts = ids.tobytes(), (4 * starts).tolist()
+        self.known.update(zip(words, [ids[a:b] for a, b in zip(starts, starts[1:])], strict=True))
+
+    def count(self, text: str) -> int:
+        """How many tokens ``of_text`` gives, from remembered numbers alone."""
+        first, *rest = text.split(" ")
+        new = set(rest).difference(self.counts)
+        if first[-1:].isspace() or any(not word or word[-1].isspace() for word in new):
+            return len(self.ids(text))
+        if new:
+            if len(self.counts) >= REMEMBERED_COUNTS:
+                self.counts.clear()
+                new = set(rest)
+            words = list(new)
+            self.counts.update(zip(words, np.diff(self.new_ids(words)[1]).tolist(), strict=True))
+        return (len(self.ids(first)) if first else 0) + sum(map(self.counts.__getitem__, rest))
 
     def of_text(self, text: str) -> bytes:
         first, *rest = text.split(" ")
@@ -128,7 +147,7 @@ def _counting(tokenizer) -> Callable[[Batches], Batches]:
     def counts(batches):
         words = _word_ids(tokenizer.value)
         for batch in batches:
-            n = [len(words.of_text(text.as_py() or "")) // 4 + 1 for text in batch.column("_text")]
+            n = [words.count(text.as_py() or "") + 1 for text in batch.column("_text")]
             names = [name for name in batch.schema.names if name != "_text"]
             yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(n, pa.int64())], [*names, "n_tokens"])
 

@@ -1,13 +1,15 @@
 from __future__ import annotations
 
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
 from marquee.llm import mixing
 from marquee.llm.mixing import measured, mix_documents, rake
 from marquee.llm.packing import TOKENIZER, tokenized
+from marquee.llm.work import stored
+from tests.conftest import data_dir
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -63,10 +65,44 @@ def test_every_source_counts_by_itself(documents):
     assert {r["source"] for r in aimed} == {"s7", "s299"}
 
 
+def test_margins_hold_where_raking_takes_many_passes():
+    """A thin link between two groups of cells slows raking down."""
+    have = {("a", "x"): 1e6, ("b", "y"): 1e6, ("a", "y"): 300.0, ("c", "x"): 1e6, ("c", "z"): 400.0, ("b", "z"): 1e6}
+    targets = [{value: 1 / 3 for value in "abc"}, {"x": 2 / 3 - 0.0004, "y": 1 / 6 + 0.0002, "z": 1 / 6 + 0.0002}]
+    take = rake(have, targets, 0.2)
+    total = 0.2 * sum(have.values())
+    for margin, weights in enumerate(targets):
+        got = {value: sum(n for cell, n in take.items() if cell[margin] == value) / total for value in weights}
+        assert got == pytest.approx(weights, rel=1e-3)
+
+
+def test_margins_that_exclude_each_other_still_give_a_mix():
+    take = rake({("a", "x"): 100.0, ("b", "y"): 100.0}, [{"a": 1, "b": 3}, {"x": 1, "y": 1}], 0.5)
+    assert take == pytest.approx({("a", "x"): 50.0, ("b", "y"): 50.0})
+
+
+def test_default_margins_are_met_by_the_documents_taken(spark):
+    documents = stored(measured(spark.read.parquet(data_dir("sf0.01") + "/documents.parquet")), "measured")
+    rows = documents.collect()
+    chance = {r["doc_id"]: r["probability"] for r in mix_documents(documents, share=0.5, seed=1).collect()}
+    cells = defaultdict(float)
+    for r in rows:
+        cells[r["source"], r["lang"], r["topic"]] += r["n_tokens"]
+    take = rake(cells, [mixing.tempered(cells, i, 0.7) for i in range(3)], 0.5)
+    for i, margin in enumerate(mixing.MARGINS):
+        lifted = mixing.tempered(cells, i, 0.7)
+        for value, weight in lifted.items():
+            goal = 0.5 * sum(cells.values()) * weight / sum(lifted.values())
+            stock = sum(n for cell, n in cells.items() if cell[i] == value)
+            got = sum(n for cell, n in take.items() if cell[i] == value)
+            assert got == pytest.approx(goal, rel=0.01) or got == pytest.approx(stock, rel=0.01) or stock > goal < got * 1.2
+    assert all(chance[r["doc_id"]] == pytest.approx(take[c] / cells[c]) for r in rows if r["doc_id"] in chance for c in [(r["source"], r["lang"], r["topic"])])
+
+
 def test_cells_in_tables_give_the_same_mix(documents, monkeypatch):
     docs = measured(documents([(i, "word " * (i % 7), "en" if i % 3 else "de", f"s{int(i**0.5) % 9}") for i in range(900)]))
     targets = {"source": {f"s{i}": i for i in range(9)}}
-    monkeypatch.setattr(mixing, "PASSES", 2)
+    monkeypatch.setattr(mixing, "CLOSE", 0.01)
     want = {r["doc_id"]: r["probability"] for r in mix_documents(docs, targets).collect()}
     monkeypatch.setattr(mixing, "IN_MEMORY", 0)
     got = {r["doc_id"]: r["probability"] for r in mix_documents(docs, targets).collect()}
