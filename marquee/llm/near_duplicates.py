@@ -71,8 +71,9 @@ def _sketcher(words: int) -> Callable[[Batches], Batches]:
             for text in texts(batch):
                 shingles = shingle_set(text, words)
                 sizes.append(len(shingles))
-                first.append(int(shingles.sum().view(np.int64)) if len(shingles) else 0)
-                second.append(int(mix(shingles ^ np.uint64(BANDS)).sum().view(np.int64)) if len(shingles) else 0)
+                one, other = set_hashes(shingles) if len(shingles) else (0, 0)
+                first.append(one)
+                second.append(other)
                 keys.append(band_keys(signature(shingles, BANDS * ROWS)) if len(shingles) else shingles)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()), long_lists(keys)],
@@ -82,11 +83,19 @@ def _sketcher(words: int) -> Callable[[Batches], Batches]:
     return sketches
 
 
+def set_hashes(shingles: np.ndarray) -> tuple[int, int]:
+    """Two hashes of a set, which with its size stand for the set."""
+    return int(shingles.sum().view(np.int64)), int(mix(shingles ^ np.uint64(BANDS)).sum().view(np.int64))
+
+
 def _set_maker(words: int) -> Callable[[Batches], Batches]:
     def sets(batches):
         for batch in batches:
             found = [shingle_set(t, words) for t in texts(batch)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), long_lists(found)], ["doc_id", "shingles"])
+            # Another text of the same document belongs to another class.
+            own = [i for i, known in enumerate(batch.column("set_a").to_pylist()) if len(found[i]) and set_hashes(found[i])[0] == known]
+            nodes = batch.column("node").take(pa.array(own, pa.int64()))
+            yield pa.RecordBatch.from_arrays([nodes, long_lists([found[i] for i in own])], ["node", "shingles"])
 
     return sets
 
@@ -132,7 +141,7 @@ def _alike(similar: float) -> Callable[[Batches], Batches]:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
-    a, b = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
+    a, b = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     both = F.size(F.array_intersect("set_a", "set_b"))
     return (
         pairs.join(a, "a").join(b, "b")
@@ -152,8 +161,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     doc_id reachable over links) and ``kept`` (whether that is its own).
 
     Null and empty texts have an empty set and are linked with nothing.  Rows
-    that repeat a doc_id each get a row, grouped by their own text.  Rows without a doc_id are linked with nothing and
-    kept.  Only the columns ``doc_id`` and ``text`` are read.
+    that repeat a doc_id each get a row, grouped by their own text, and are kept if
+    the group is named after their doc_id.  Rows without a doc_id are linked with
+    nothing and kept.  Only the columns ``doc_id`` and ``text`` are read.
 
     Equal sets are joined to one class first.  In every bucket the classes are
     compared with the smallest one.  Where this leaves several groups in a bucket,
@@ -167,7 +177,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     )
     known = rows.where("n_shingles > 0 and doc_id is not null")
     same = ["set_a", "set_b", "n_shingles"]
-    classes = stored(known.groupBy(*same).agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands")), "classes")
+    classes = known.groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.min_by("bands", "doc_id").alias("bands"))
+    classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
     members = classes.select("node", "n_shingles", F.explode("bands").alias("key"))
     shared = members.groupBy("key").agg(F.min(F.struct("node", "n_shingles")).alias("least"), F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(shared.drop("n"), "key").select("key", "node", "n_shingles", "least"), "buckets")
@@ -177,10 +188,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         F.col("least.node").alias("a"), F.col("node").alias("b"), F.col("least.n_shingles").alias("n_a"), F.col("n_shingles").alias("n_b")
     )
     stars = stored(stars.where("a <> b").where(near_sizes).select("a", "b").distinct(), "pairs")
-    candidates = members.select(F.col("node").alias("doc_id")).distinct()
-    sets = stored(
-        map_batches(documents.join(candidates, "doc_id", "left_semi"), _set_maker(words), "doc_id long, shingles array<long>"), "sets"
-    )
+    candidates = classes.join(members.select("node").distinct(), "node").select(F.col("first_id").alias("doc_id"), "node", "set_a")
+    sets = stored(map_batches(documents.join(candidates, "doc_id"), _set_maker(words), "node long, shingles array<long>"), "sets")
     links = stored(_confirmed(stars, sets, percent), "links")
     groups = connected_components(links)
 
@@ -188,13 +197,17 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     mixed = parts.groupBy("key").agg(F.count("*").alias("parts")).where("parts > 1").select("key")
     split = stored(placed.join(mixed, "key").select("key", "node", "component"), "split")
-    left = sets.withColumnRenamed("doc_id", "node").join(split.select("node").distinct(), "node", "left_semi")
+    left = sets.join(split.select("node").distinct(), "node", "left_semi")
     known = stored(map_batches(left, _fine_signatures, "node long, bands array<long>, fine binary"), "signatures").dropDuplicates(["node"])
     cells = in_cells(split).join(known, "node").repartition(*CELL).sortWithinPartitions(*CELL)
     rest = map_batches(cells, _alike(percent / 100), "a long, b long").join(stars, ["a", "b"], "left_anti")
     groups = connected_components(links.union(_confirmed(rest, sets, percent)))
 
-    of_class = classes.select(*same, "node").join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
+    # A group is named after its smallest document.
+    linked = stored(groups.join(classes.select("node", "first_id"), "node"), "linked")
+    names = stored(linked.groupBy("component").agg(F.min("first_id").alias("name")), "names")
+    named = linked.join(names, "component").select("node", "name")
+    of_class = classes.join(named, "node", "left").select(*same, F.coalesce("name", "first_id").alias("component_id"))
     found = rows.drop("bands").join(of_class, same, "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(

@@ -65,6 +65,13 @@ def test_odd_rows(documents):
     assert got[7] == (1, 7, True)
 
 
+def test_texts_with_one_id_have_links_of_their_own(documents):
+    one, other = " ".join(f"a{i}" for i in range(60)), " ".join(f"b{i}" for i in range(60))
+    rows = [(5, one), (5, other), (3, one + " more"), (7, other + " more"), (5, other)]
+    got = sorted((r["doc_id"], r["component_id"], r["kept"]) for r in near_duplicates(documents(rows)).collect())
+    assert got == [(3, 3, True), (5, 3, False), (5, 5, True), (5, 5, True), (7, 5, False)]
+
+
 def test_empty_table(documents):
     assert near_duplicates(documents([])).collect() == []
 
