@@ -48,12 +48,16 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one row of those
-    that repeat a document.  Different texts with the same doc_id both count."""
-    docs = identified(docs)
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", "_text"]).select(*COLUMNS)
+    """Keep one document of each group of near duplicates.
+
+    Rows are told apart by id and text, so repeated rows are one document, and
+    different texts with the same doc_id are different ones.  Rows without a doc_id
+    take part and get one.  Null and empty texts stay, one for each doc_id.
+    """
+    docs = identified(docs).withColumn("_row", F.xxhash64("doc_id", "text", F.col("text").isNull()))
+    found = near_duplicates(docs.select(F.col("_row").alias("doc_id"), "text"))
+    kept = found.where("kept").select(F.col("doc_id").alias("_row"))
+    return docs.dropDuplicates(["_row"]).join(kept.distinct(), "_row").select(*COLUMNS)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
