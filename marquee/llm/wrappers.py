@@ -3,19 +3,23 @@
 A wrapper is a regular expression without unions over tags and text slots.  A
 page's own stream of tokens is a wrapper without choices, except that equal
 neighbouring groups become one repeated group.  Aligning the streams of a host
-one after another turns every mismatch into an optional group.  What the host's
-wrapper tells about its elements then decides which text of each page to keep.
+one after another turns every mismatch into an optional group.  Text that most of
+the host's pages share belongs to the template; what differs between them fills the
+wrapper's text slots.  The wrapper's elements and the text of its slots decide which
+text of each page to keep.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Container, Iterator
 from difflib import SequenceMatcher
 
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +53,12 @@ SIDE_NAMES = set(
 )
 #: Words for elements that often hold articles other than the page's own.
 OTHERS = set("comment comments disqus related recommended promoted replies respond sponsored widget widgets".split())
+#: Side words that count inside an article as well, where the others may be about its subject.
+INSIDE = OTHERS | set("ad ads advert adverts advertisement advertising disqus newsletter respond".split())
+#: Elements that group blocks of text, and those that hold headlines.
+GROUPS, HEADLINES = set("div section td center form main article".split()), set("h1 h2 h3 header hgroup".split())
+#: Pages of a host that share a text at least before it can belong to the template.
+PAGES = 3
 MAIN = set("article main".split())
 MAIN_NAMES = set("article content entry main post story".split())
 
@@ -115,14 +125,33 @@ def fold(stream: list[str], longest: int = 24) -> list[str]:
     return out
 
 
-def page_wrapper(page: str) -> list[str]:
-    """A page's own wrapper: its elements and text slots, repeats folded."""
+def joined(parts: list[str]) -> str:
+    """The text of a block: references decoded, white space as single spaces."""
+    return " ".join(html.unescape("".join(parts)).split())
+
+
+def text_number(block: str) -> int:
+    """A number that stands for a block's text."""
+    return xxhash.xxh64_intdigest(block.encode("utf-8", "replace")) >> 1
+
+
+def page_wrapper(page: str, numbers: set[int] | None = None) -> list[str]:
+    """A page's own wrapper: its elements and text slots, repeats folded.  The
+    numbers of the texts in its slots are added to ``numbers``."""
     stream: list[str] = []
+    parts: list[str] = []
     for kind, value in tokens(page):
-        if kind == "text" and value.strip() and stream[-1:] != [TEXT]:
-            stream.append(TEXT)
-        elif kind in ("open", "close"):
+        if kind == "text":
+            parts.append(value)
+            if value.strip() and stream[-1:] != [TEXT]:
+                stream.append(TEXT)
+        elif kind == "inline":
+            parts.append(" " if value == "br" else "")
+        else:
             stream.append(f"<{value}>" if kind == "open" else f"</{value}>")
+            if numbers is not None and (block := joined(parts)):
+                numbers.add(text_number(block))
+            parts.clear()
     return fold(stream)
 
 
@@ -146,25 +175,40 @@ def _aligned(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """A wrapper for each host of ``pages`` (``url``, ``html``): ``host`` and
-    ``wrapper``, an array of tokens and groups.
+    """A wrapper for each host of ``pages`` (``url``, ``html``): ``host``,
+    ``wrapper``, an array of tokens and groups, and ``template``, the numbers of the
+    texts that more than half of the host's different pages share.
 
     Pages with equal wrappers of their own count once.  The others are aligned in
     shares of a host first, then the shares' wrappers, so no task needs all pages
     of a large host.
     """
-    own = map_batches(pages.select("url", "html"), _own_wrappers, "host string, wrapper array<string>")
-    own = own.groupBy("host", "wrapper").agg(F.lit(1).alias("n")).withColumn("share", F.pmod(F.xxhash64("wrapper"), F.lit(64)))
+    kinds = "host string, page long, wrapper array<string>, texts array<long>"
+    every = stored(map_batches(pages.select("url", "html"), _own_wrappers, kinds), "own-wrappers")
+    different = every.select("host", "page", "texts").dropDuplicates(["host", "page"])
+    sizes = different.groupBy("host").agg(F.count("*").alias("pages"))
+    shared = different.select("host", F.explode("texts").alias("text")).groupBy("host", "text").agg(F.count("*").alias("n")).where(F.col("n") >= PAGES)
+    # So many texts can't exceed twice the number that a page has on average.
+    template = shared.join(sizes, "host").where(2 * F.col("n") > F.col("pages")).groupBy("host").agg(F.collect_list("text").alias("template"))
+    own = every.groupBy("host", "wrapper").agg(F.lit(1).alias("n")).withColumn("share", F.pmod(F.xxhash64("wrapper"), F.lit(64)))
     kinds = "host string, wrapper array<string>"
-    return own.groupBy("host", "share").applyInPandas(_aligned, kinds).groupBy("host").applyInPandas(_aligned, kinds)
+    wrappers = own.groupBy("host", "share").applyInPandas(_aligned, kinds).groupBy("host").applyInPandas(_aligned, kinds)
+    return wrappers.join(template, "host", "left")
 
 
 def _own_wrappers(batches: Batches) -> Batches:
     for batch in batches:
         urls, pages = batch.column("url"), batch.column("html")
         hosts = [host(u.as_py()) for u in urls]
-        wrappers = [page_wrapper(p.as_py() or "") for p in pages]
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(wrappers, pa.list_(pa.string()))], ["host", "wrapper"])
+        found: list[set[int]] = [set() for _ in hosts]
+        wrappers = [page_wrapper(p.as_py() or "", numbers) for p, numbers in zip(pages, found)]
+        columns = {
+            "host": pa.array(hosts, pa.string()),
+            "page": pa.array([text_number(p.as_py() or "") for p in pages], pa.int64()),
+            "wrapper": pa.array(wrappers, pa.list_(pa.string())),
+            "texts": pa.array(map(list, found), pa.list_(pa.int64())),
+        }
+        yield pa.RecordBatch.from_pydict(columns)
 
 
 def is_side(label: str, around: Container[str] = (), inside: bool = False) -> bool:
@@ -172,13 +216,14 @@ def is_side(label: str, around: Container[str] = (), inside: bool = False) -> bo
 
     ``around`` has the labels that enclose articles on the host.  For these, a
     side word among others, as in ``has-sidebar``, tells about the layout.
-    ``inside`` an article, a header is the article's own.
+    ``inside`` an article only words for comments and adverts count, since others,
+    as in ``form-factor``, may be about its subject.
     """
     name, *names = label.split(".")
     if name in SIDE or "hidden" in names:
         return True
-    words = SIDE_NAMES.intersection(names)
-    if name in ("html", "body", *MAIN) or not words or (inside and words == {"header"}):
+    words = (INSIDE if inside else SIDE_NAMES).intersection(names)
+    if name in ("html", "body", *MAIN) or not words:
         return False
     return label not in around or words.issuperset(names) or not OTHERS.isdisjoint(names)
 
@@ -229,26 +274,49 @@ def main_elements(wrapper: list[str]) -> set[str]:
     return found[0] or found[1]
 
 
-def main_text(page: str, main: set[str], around: Container[str] = ()) -> str:
+def _largest_group(blocks: list[tuple[tuple[int, ...], bool, str]]) -> list[str]:
+    """The blocks of the smallest element with most of the text, and the headlines
+    before it.  ``blocks`` has the elements around each block, whether it is a
+    headline, and its text."""
+    sizes: Counter[int] = Counter()
+    for groups, _, text in blocks:
+        sizes.update(dict.fromkeys(groups, len(text)))
+    most = [group for group, size in sizes.items() if 5 * size > 3 * sum(len(text) for *_, text in blocks)]
+    if not most:
+        return [text for *_, text in blocks]
+    group = max(most)  # elements are numbered as they open, so this is the innermost one
+    first = next(i for i, (groups, *_) in enumerate(blocks) if group in groups)
+    return [text for i, (groups, headline, text) in enumerate(blocks) if group in groups or (headline and i < first)]
+
+
+def main_text(page: str, main: set[str], around: Container[str] = (), template: Container[int] = ()) -> str:
     """The text blocks in the elements ``main``, or in the whole page if it has
     none of them, without side elements.
 
-    ``around`` has the labels of the elements that enclose articles.  If a page
+    ``around`` has the labels of the elements that enclose articles, ``template``
+    the numbers of texts that outside main elements aren't the page's own.  Without main elements, the
+    element with most of the text counts, if there is one.  If a page
     without main elements has no other text, elements that only their names make side
     elements count too.
     """
     inside: list[str] = []
-    outside: list[str] = []
+    outside: list[tuple[tuple[int, ...], bool, str]] = []
+    groups: list[tuple[str, int]] = []  # open elements, numbered
+    opened = 0
     named: list[str] = []
     stack: list[tuple[bool, bool, bool]] = [(False, False, False)]  # whether in a main element, a side element, and one by its kind
     parts: list[str] = []
 
     def end_block() -> None:
-        block = " ".join(html.unescape("".join(parts)).split())
+        block = joined(parts)
         parts.clear()
-        if block and not stack[-1][1]:
-            (inside if stack[-1][0] else outside).append(block)
-        elif block and not stack[-1][2]:
+        if block and stack[-1][0] and not stack[-1][1]:
+            inside.append(block)
+        if not block or stack[-1][0] or text_number(block) in template:
+            return
+        if not stack[-1][1]:
+            outside.append((tuple(n for name, n in groups if name in GROUPS), any(name in HEADLINES for name, _ in groups), block))
+        elif not stack[-1][2]:
             named.append(block)
 
     found = False
@@ -264,24 +332,28 @@ def main_text(page: str, main: set[str], around: Container[str] = ()) -> str:
                 is_main = value in main
                 found |= is_main
                 name, *names = value.split(".")
+                groups.append((name, opened := opened + 1))
                 by_kind |= name in SIDE or "hidden" in names or (name == "header" and not in_main)
                 stack.append((in_main or is_main, in_side or by_kind or is_side(value, around, in_main), by_kind))
             elif len(stack) > 1:
                 stack.pop()
+                groups.pop()
     end_block()
-    return "\n".join(inside if found else outside or named)
+    return "\n".join(inside if found else _largest_group(outside) or named)
+
+
+def _deciding(batches: Batches) -> Batches:
+    """What each host's wrapper tells about its elements."""
+    for batch in batches:
+        wrappers = batch.column("wrapper").to_pylist()
+        labels = [pa.array([sorted(f(w)) for w in wrappers], pa.list_(pa.string())) for f in (main_elements, enclosing_elements)]
+        yield pa.RecordBatch.from_arrays([batch.column("host"), *labels, batch.column("template")], ["_host", "main", "around", "template"])
 
 
 def _extracting(batches: Batches) -> Batches:
-    known: dict[tuple[str, ...], tuple[set[str], set[str]]] = {}
     for batch in batches:
-        texts = []
-        for page, wrapper in zip(batch.column("html"), batch.column("wrapper").to_pylist()):
-            key = tuple(wrapper or ())
-            if key not in known:
-                known.clear()
-                known[key] = main_elements(list(key)), enclosing_elements(list(key))
-            texts.append(main_text(page.as_py() or "", *known[key]))
+        hosts = batch.select(["main", "around", "template"]).to_pylist()
+        texts = [main_text(page.as_py() or "", *(set(own or ()) for own in of_host.values())) for page, of_host in zip(batch.column("html"), hosts)]
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
@@ -290,13 +362,16 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     ``pages`` has ``page_id``, ``url`` and ``html``.  Blocks are joined by a line
     break; character references are decoded and white space within a block is one
-    space.  A null or empty page has an empty text.  Pages without a host share
+    space.  Outside article elements, text that more than half of a host's pages
+    share, at least three, is left out; an article may well hold a passage that
+    others hold too.  A null or empty page has an empty text.  Pages without a host share
     one wrapper.  Every row gives one row, repeated ones too.
     """
-    wrappers = stored(infer_wrappers(pages), "wrappers").withColumnRenamed("host", "_host")
+    kinds = "_host string, main array<string>, around array<string>, template array<long>"
+    wrappers = stored(map_batches(infer_wrappers(pages), _deciding, kinds), "wrappers")
     of_host = F.coalesce(F.lower(F.regexp_extract("url", r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", "html", of_host.alias("_host")).join(wrappers, "_host", "left")
-    return map_batches(rows.select("page_id", "url", "html", "wrapper"), _extracting, "page_id long, url string, text string")
+    return map_batches(rows.select("page_id", "url", "html", "main", "around", "template"), _extracting, "page_id long, url string, text string")
 
 
 def page_text_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,11 @@
 from __future__ import annotations
 
 import html
+import random
 import re
 
-from conftest import data_dir
-
 from marquee.llm.wrappers import align, extract_text, fold, infer_wrappers, main_text, page_text_job, page_wrapper
+from tests.conftest import data_dir
 
 KINDS = "page_id long, url string, html string, host string, wrapper int"
 
@@ -60,6 +60,36 @@ def test_layout_names_around_an_article_keep_it(spark):
     assert got == dict.fromkeys(range(4), "A\nb")
 
 
+#: Templates without telling names, around an article of a headline and paragraphs.
+TEMPLATES = [
+    '<div class="top"><a>Home</a> <a>About</a></div><div class="a1">{article}</div><div class="thread"><p>{comment}</p></div><div class="bottom">Copyright Example</div>',
+    "<table><tr><td>Home<td>{article}</table><p>All rights reserved</p>",
+    '<div class="w"><div class="x1"><ul><li>Home<li>News</ul></div><div class="x2">{article}</div></div><div class="x3"><b>{comment}</b></div>',
+    '<section><div>Call us</div>{article}<div>Tell your friends</div></section><div class="q"><p>{comment}</p><p>Answer</p></div>',
+    '<div>Tell your friends</div><article>{article}</article><div class="y">{comment}</div>',
+    '<p>You are here</p><main>{article}</main><div>{comment}</div>',
+]
+
+
+def test_templates_without_telling_names_give_the_article_alone(spark):
+    rng, rows, want = random.Random(1), [], {}
+    for host, template in enumerate(TEMPLATES):
+        for page in range(5):
+            blocks = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(n)) for n in (4, 40, 30)]
+            # Inside an article such names are about its subject.
+            names = ("form-factor", "share") if "<article>" in template or "<main>" in template else ("", "")
+            article = f"<h1>{blocks[0]}</h1>" + "".join(f'<p class="{c}">{b}</p>' for c, b in zip(names, blocks[1:]))
+            number = 10 * host + page
+            rows.append((number, f"http://h{host}.example/{page}", template.format(article=article, comment=f"Nice page {rng.random()}"), "", 0))
+            want[number] = "\n".join(blocks)
+    assert {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, KINDS)).collect()} == want
+
+
+def test_repeated_pages_keep_their_text(spark):
+    rows = [(i, "http://h.example/", "<body><p>One text</p></body>", "", 0) for i in range(9)]
+    assert {r["text"] for r in extract_text(spark.createDataFrame(rows, KINDS)).collect()} == {"One text"}
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, "", 0), (2, "", "", "", 0), (None, "x", "just text", "", 0), (4, "http://h", "<p>" * 3000 + "x", "", 0), (4, "http://h", "</p><", "", 0)]
     df = spark.createDataFrame(rows, KINDS)
