@@ -14,14 +14,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.llm.blocks import CELL, each_cell, first_met, in_cells, lists, sides
 from marquee.llm.components import connected_components
 from marquee.llm.work import Batches, long_lists, map_batches, mix, stored
 from marquee.sources.tables import read_table
 
-#: Of the pairs with a cosine of just 0.9, 99 in 100 meet; of those with 0.95, all.
-TABLES, HASHES = 10, 3
+HASHES = 3
+
+
+def tables(size: int) -> int:
+    """How many tables of hashes vectors of ``size`` components need.
+
+    The wider the vectors, the less often two close ones share a bucket of one table.
+    With these numbers 99 in 100 pairs with a cosine of just 0.9 meet at any width.
+    """
+    return max(10, 3 * size.bit_length() - 11)
 
 
 def hadamard(rows: np.ndarray) -> np.ndarray:
@@ -41,7 +50,7 @@ def bucket_keys(vectors: np.ndarray) -> np.ndarray:
     padded = np.zeros((len(vectors), size))
     padded[:, : vectors.shape[1]] = vectors
     keys = []
-    for table in range(TABLES):
+    for table in range(tables(size)):
         axes = []
         for part in range(HASHES):
             turned = padded
@@ -50,28 +59,31 @@ def bucket_keys(vectors: np.ndarray) -> np.ndarray:
             both = np.concatenate([turned, -turned], axis=1)
             axes.append(np.argsort(-both, axis=1, kind="stable")[:, :2].astype(np.uint64))
         for second in range(-1, HASHES):
-            key = np.full(len(vectors), vectors.shape[1] * TABLES + table + 1, np.uint64)
+            key = np.full(len(vectors), (vectors.shape[1] << 8) + table + 1, np.uint64)
             for part, found in enumerate(axes):
                 key = mix(key) + found[:, int(part == second)]
             keys.append(mix(key))
     return np.sort(np.stack(keys, axis=1).view(np.int64), axis=1)
 
 
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """The vectors as doubles of length 1."""
+    vectors = vectors.astype(np.float64)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)  # so that squares of tiny or huge values stay finite
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _hashing(batches: Batches) -> Batches:
     for batch in batches:
-        rows = [np.array(v, dtype=np.float64) for v in batch.column("embedding").to_pylist()]
-        units, keys = [None] * len(rows), [None] * len(rows)
-        for width in {len(r) for r in rows}:
-            at = [i for i, r in enumerate(rows) if len(r) == width]
-            block = np.stack([rows[i] for i in at])
-            block /= np.abs(block).max(axis=1, keepdims=True)  # so that squares of tiny or huge values stay finite
-            block /= np.linalg.norm(block, axis=1, keepdims=True)
-            for i, unit, key in zip(at, block, bucket_keys(block)):
-                units[i], keys[i] = unit, key
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("node"), batch.column("copies"), pa.array(units, pa.list_(pa.float64())), long_lists([k.view(np.uint64) for k in keys])],
-            ["node", "copies", "unit", "keys"],
-        )
+        vectors = batch.column("embedding")
+        widths = vectors.value_lengths().to_numpy()
+        keys = [None] * len(widths)
+        for width in np.unique(widths):
+            at = np.flatnonzero(widths == width)
+            block = vectors.take(pa.array(at)).flatten().to_numpy().reshape(len(at), width)
+            for i, key in zip(at, bucket_keys(directions(block))):
+                keys[i] = key.view(np.uint64)
+        yield pa.RecordBatch.from_arrays([batch.column("node"), long_lists(keys)], ["node", "keys"])
 
 
 def _comparing(least: float) -> Callable[[Batches], Batches]:
@@ -79,7 +91,7 @@ def _comparing(least: float) -> Callable[[Batches], Batches]:
     counts in the one with the smallest key."""
 
     def compare(rows: pa.Table) -> dict[str, np.ndarray]:
-        units, nodes, copies = lists(rows, "unit"), rows.column("node").to_numpy(), rows.column("copies").to_numpy()
+        units, nodes, copies = directions(lists(rows, "embedding")), rows.column("node").to_numpy(), rows.column("copies").to_numpy()
         a, b = sides(rows)
         i, j = np.nonzero(units[a] @ units[b].T >= least)
         i, j = a[i], b[j]
@@ -119,15 +131,19 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9) -> DataFra
     A bucket of any size is compared in blocks of bounded size, spread over
     tasks, which return counts and a few links instead of all pairs.
     """
-    rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    # Vectors travel as they are stored; floats take half the room of doubles.
+    kind = "float" if embeddings.schema["embedding"].dataType == T.ArrayType(T.FloatType()) else "double"
+    rows = embeddings.select("vec_id", F.col("embedding").cast(f"array<{kind}>").alias("embedding"))
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = rows.withColumn("class", F.when(sound & F.exists("embedding", lambda x: x != 0), F.xxhash64("embedding")))
     known = rows.where("class is not null and vec_id is not null")
     classes = stored(known.groupBy("class", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "classes")
-    hashed = stored(map_batches(classes.drop("class"), _hashing, "node long, copies long, unit array<double>, keys array<long>"), "hashed")
+    hashed = stored(map_batches(classes.select("node", "embedding"), _hashing, "node long, keys array<long>"), "hashed")
     members = hashed.select("node", F.explode("keys").alias("key")).distinct()
     cells = in_cells(members)
-    cells = cells.join(hashed, "node").repartition(*CELL).sortWithinPartitions(*CELL)
+    several = cells.select("node").distinct()
+    met = stored(hashed.join(several, "node").join(classes.select("node", "copies", "embedding"), "node"), "met")
+    cells = cells.join(met, "node").repartition(*CELL).sortWithinPartitions(*CELL)
     found = stored(map_batches(cells, _comparing(least), "a long, b long, links long"), "compared")
     groups = connected_components(found.select("a", "b"))
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))

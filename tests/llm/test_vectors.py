@@ -1,10 +1,11 @@
 from __future__ import annotations
 
 import numpy as np
-from conftest import data_dir
+import pytest
 
 from marquee.llm.nearest import highest_products, highest_products_job
-from marquee.llm.vectors import near_duplicate_vectors, near_duplicate_vectors_job
+from marquee.llm.vectors import bucket_keys, directions, near_duplicate_vectors, near_duplicate_vectors_job
+from tests.conftest import data_dir
 
 KINDS = "vec_id long, embedding array<float>, node int"
 
@@ -41,6 +42,28 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert groups(near_duplicate_vectors(spark.createDataFrame(rows, KINDS))) == linked(rows)
 
 
+@pytest.mark.parametrize("width", [64, 768, 1536])
+def test_close_pairs_meet_at_any_width(width):
+    """Of planted pairs with a cosine of just 0.9, nearly all share a bucket."""
+    rng = np.random.default_rng(width)
+    a, b = directions(rng.normal(size=(600, width))), rng.normal(size=(600, width))
+    b = directions(b - (a * b).sum(axis=1, keepdims=True) * a)
+    b = 0.9 * a + np.sqrt(1 - 0.81) * b
+    met = [bool(set(x) & set(y)) for x, y in zip(bucket_keys(a).tolist(), bucket_keys(b).tolist())]
+    assert np.mean(met) >= 0.97
+
+
+def test_planted_pairs_of_wide_vectors_are_linked(spark):
+    rng = np.random.default_rng(9)
+    a = rng.normal(size=(150, 768))
+    b = a + 0.45 * rng.normal(size=a.shape)  # cosines around 0.91
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(np.stack([a, b], axis=1).reshape(300, 768))]
+    want, got = linked(rows), groups(near_duplicate_vectors(spark.createDataFrame(rows, KINDS)))
+    links = sum(n for n, *_ in want.values())
+    assert links > 250 and sum(n for n, *_ in got.values()) >= 0.95 * links
+    assert all(got[i][0] <= want[i][0] for i in want)
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, None), (2, []), (3, [0.0, 0.0]), (4, [nan, 1.0]), (5, [inf, 1.0]), (6, [None, 1.0]), (7, [1e-30, 0.0]), (8, [3e30, 0.0])]
