@@ -76,8 +76,8 @@ def _sketcher(words: int) -> Callable[[Batches], Batches]:
                 second.append(other)
                 keys.append(band_keys(signature(shingles, BANDS * ROWS)) if len(shingles) else shingles)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()), long_lists(keys)],
-                ["doc_id", "n_shingles", "set_a", "set_b", "bands"],
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()), long_lists(keys)],
+                ["doc_id", "text_hash", "n_shingles", "set_a", "set_b", "bands"],
             )
 
     return sketches
@@ -162,7 +162,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
     Null and empty texts have an empty set and are linked with nothing.  Rows
     that repeat a doc_id each get a row, grouped by their own text, and are kept if
-    the group is named after their doc_id.  Rows without a doc_id are linked with
+    the group is named after them; ``text_hash`` (``xxhash64`` of the text) tells them apart.  Rows without a doc_id are linked with
     nothing and kept.  Only the columns ``doc_id`` and ``text`` are read.
 
     Equal sets are joined to one class first.  In every bucket the classes are
@@ -171,16 +171,17 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     well enough are confirmed too.  So a large group of copies costs a few rows per
     document, and every candidate pair is compared or already in one group.
     """
-    documents = documents.select("doc_id", "text")
+    documents = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     rows = stored(
-        map_batches(documents, _sketcher(words), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"), "sketches"
+        map_batches(documents, _sketcher(words), "doc_id long, text_hash long, n_shingles long, set_a long, set_b long, bands array<long>"), "sketches"
     )
     known = rows.where("n_shingles > 0 and doc_id is not null")
     same = ["set_a", "set_b", "n_shingles"]
     classes = known.groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.min_by("bands", "doc_id").alias("bands"))
     classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
-    members = classes.select("node", "n_shingles", F.explode("bands").alias("key"))
-    shared = members.groupBy("key").agg(F.min(F.struct("node", "n_shingles")).alias("least"), F.count("*").alias("n")).where("n > 1")
+    members = classes.select("node", "first_id", "n_shingles", F.explode("bands").alias("key"))
+    # The smallest document of a bucket is often the one that the others were copied from.
+    shared = members.groupBy("key").agg(F.min(F.struct("first_id", "node", "n_shingles")).alias("least"), F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(shared.drop("n"), "key").select("key", "node", "n_shingles", "least"), "buckets")
 
     near_sizes = "100 * least(n_a, n_b) >= {0} * greatest(n_a, n_b)".format(percent)
@@ -205,14 +206,15 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
     # A group is named after its smallest document.
     linked = stored(groups.join(classes.select("node", "first_id"), "node"), "linked")
-    names = stored(linked.groupBy("component").agg(F.min("first_id").alias("name")), "names")
+    names = stored(linked.groupBy("component").agg(F.min(F.struct("first_id", "node")).alias("name")), "names")
     named = linked.join(names, "component").select("node", "name")
-    of_class = classes.join(named, "node", "left").select(*same, F.coalesce("name", "first_id").alias("component_id"))
+    leads = F.coalesce(F.col("name.node") == F.col("node"), F.lit(True))
+    of_class = classes.join(named, "node", "left").select(*same, F.coalesce("name.first_id", "first_id").alias("component_id"), leads.alias("leads"))
     found = rows.drop("bands").join(of_class, same, "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
-        "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
-    )
+    found = found.select("doc_id", "n_shingles", component.alias("component_id"), "leads", "text_hash")
+    kept = (F.col("doc_id") == F.col("component_id")) & F.coalesce("leads", F.lit(True))
+    return found.select("doc_id", "n_shingles", "component_id", F.coalesce(kept, F.lit(True)).alias("kept"), "text_hash")
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
