@@ -54,10 +54,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     different texts with the same doc_id are different ones.  Rows without a doc_id
     take part and get one.  Null and empty texts stay, one for each doc_id.
     """
-    docs = identified(docs).withColumn("_row", F.xxhash64("doc_id", "text", F.col("text").isNull()))
-    found = near_duplicates(docs.select(F.col("_row").alias("doc_id"), "text"))
-    kept = found.where("kept").select(F.col("doc_id").alias("_row"))
-    return docs.dropDuplicates(["_row"]).join(kept.distinct(), "_row").select(*COLUMNS)
+    docs = identified(docs)
+    kept = near_duplicates(docs).where("kept").select("doc_id", F.col("text_hash").alias("_text")).distinct()
+    docs = docs.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"])
+    return docs.join(kept, ["doc_id", "_text"]).select(*COLUMNS)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
