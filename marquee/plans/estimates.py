@@ -1,15 +1,19 @@
-"""Ratings for movies that have none, learned from those that have one."""
+"""Ratings learned from the catalog: for movies that have none, and for directors
+with the effect of their casts taken out."""
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.combine import attach_scalars
+from marquee.operators.select import fill_missing
+from marquee.plans.catalog import unique_movies
 from marquee.plans.layout import DECIMAL_COLUMNS, INTEGER_COLUMNS, MOVIE_COLUMNS
+from marquee.plans.movies import eligible
 from marquee.sources.tables import read_table
 
 RATING = "imdb_score"
@@ -69,3 +73,41 @@ def estimate_missing_ratings(movies: DataFrame, penalty: float = 0.001) -> DataF
 def estimate_missing_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated ratings for the unrated movies of the catalog."""
     return estimate_missing_ratings(read_table(spark, folder, "movie_metadata"))
+
+
+def cast_adjusted_ratings(movies: DataFrame, penalty: float = 5.0) -> DataFrame:
+    """Each director's eligible ``movies``, their ``avg_rating``, and the rating to
+    expect with a cast that neither lifts nor lowers it (``adjusted_rating``).
+
+    A rating is modelled as a base plus the effects of the director and of each
+    different actor.  They minimise the squared errors plus ``penalty`` times the
+    squared effects.  Copies count once, and a missing rating is 0.  Movies are only
+    read in passes that add up gradients; the model has a number per person, which
+    is what Spark's driver must have room for.
+    """
+    rows = fill_missing(unique_movies(eligible(movies)), [RATING])
+    cast = F.array_distinct(F.array_compact(F.array("actor_1_name", "actor_2_name", "actor_3_name")))
+    director = F.array_compact(F.array(F.concat(F.lit("director "), "director_name")))
+    people = F.concat(director, F.transform(cast, lambda name: F.concat(F.lit("actor "), name)))
+    rows = rows.select("director_name", F.col(RATING).cast("double").alias(RATING), people.alias("_people"))
+    directors = rows.where("director_name is not null").groupBy("director_name").agg(
+        F.count("*").alias("movies"), F.avg(RATING).alias("avg_rating"), F.first(director).alias("_people")
+    )
+    if directors.isEmpty():
+        return directors.select("director_name", "movies", "avg_rating", F.lit(None).cast("double").alias("adjusted_rating"))
+    n, deviation = rows.agg(F.count("*"), F.coalesce(F.stddev(RATING), F.lit(0.0))).first()
+    steps = [
+        CountVectorizer(inputCol="_people", outputCol="_places", binary=True, minDF=1, vocabSize=2**31 - 1),
+        # The regression divides its penalty by the ratings' deviation and the errors by their number.
+        LinearRegression(
+            featuresCol="_places", labelCol=RATING, predictionCol="adjusted_rating", solver="l-bfgs",
+            regParam=penalty * deviation / n, standardization=False, maxIter=1000, tol=1e-8,
+        ),
+    ]
+    found = Pipeline(stages=steps).fit(rows).transform(directors)
+    return found.select("director_name", "movies", "avg_rating", "adjusted_rating")
+
+
+def cast_adjusted_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings of the catalog's directors without the effect of their casts."""
+    return cast_adjusted_ratings(read_table(spark, folder, "movie_metadata"))
