@@ -101,7 +101,7 @@ def cast_adjusted_ratings(movies: DataFrame, penalty: float = 5.0) -> DataFrame:
         # The regression divides its penalty by the ratings' deviation and the errors by their number.
         LinearRegression(
             featuresCol="_places", labelCol=RATING, predictionCol="adjusted_rating", solver="l-bfgs",
-            regParam=penalty * deviation / n, standardization=False, maxIter=1000, tol=1e-8,
+            regParam=penalty * deviation / n, standardization=False, maxIter=1000, tol=1e-6,
         ),
     ]
     found = Pipeline(stages=steps).fit(rows).transform(directors)
