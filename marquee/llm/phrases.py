@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from marquee.llm.work import Batches, WordNumbers, map_batches, mix, stored, tex
 from marquee.sources.tables import read_table
 
 #: Words counted in memory before a task spills, and those meant for one merging task.
-WORDS_AT_ONCE, WORDS_MERGED = 2_000_000, 2_000_000
+WORDS_AT_ONCE, WORDS_MERGED = 1_000_000, 1_000_000
 #: A container bursts if its word is more than one in so many of all words.
 BURST = 1000
 #: Stands for the end of a piece; no UTF-8 text holds it.
@@ -83,39 +84,52 @@ def _containers(hot: np.ndarray, many: int, words: list[np.ndarray]) -> np.ndarr
     return (key % np.uint64(many)).astype(np.int64)
 
 
+def _counted(part: list[bytes]) -> tuple[np.ndarray, ...]:
+    """The pairs of words in the texts and their counts; the place of each triple's
+    first pair among them, its third word and its count."""
+    numbers = WordNumbers({STOP: 0})
+    words = np.concatenate([numbers.of([*pieces(text), STOP]) for text in part] + [np.zeros(2, np.int64)])
+    size, known = len(numbers), hashed(numbers)
+    del numbers
+    of_two = np.flatnonzero((words[:-2] > 0) & (words[1:-1] > 0))
+    pairs, pair, n_pairs = np.unique(words[of_two] * size + words[of_two + 1], return_inverse=True, return_counts=True)
+    third = words[of_two + 2]
+    del words, of_two
+    triples, n_triples = np.unique(pair[third > 0] * size + third[third > 0], return_counts=True)
+    del pair, third
+    first, second, third = known[pairs // size], known[pairs % size], known[triples % size]
+    return first, second, n_pairs.astype(np.uint32), triples // size, third, n_triples.astype(np.uint32)
+
+
 def _spilling(hot: np.ndarray, many: int) -> Callable[[Batches], Batches]:
     def runs(lang: str, part: list[bytes]) -> Iterator[dict]:
-        numbers = WordNumbers({STOP: 0})
-        words = np.concatenate([numbers.of([*pieces(text), STOP]) for text in part] + [np.zeros(2, np.int64)])
-        size, known = len(numbers), hashed(numbers)
-        of_two = np.flatnonzero((words[:-2] > 0) & (words[1:-1] > 0))
-        pairs, pair, n_pairs = np.unique(words[of_two] * size + words[of_two + 1], return_inverse=True, return_counts=True)
-        third = words[of_two + 2]
-        triples, n_triples = np.unique(pair[third > 0] * size + third[third > 0], return_counts=True)
-        top, third = triples // size, known[triples % size]
-        first, second = known[pairs // size], known[pairs % size]
+        first, second, n_pairs, top, third, n_triples = _counted(part)
+        part.clear()
         # A pair stands in its own container and, without a count, over its triples elsewhere.
-        own = _containers(hot, many, [first, second]) * len(pairs) + np.arange(len(pairs))
-        below = _containers(hot, many, [first[top], second[top], third]) * len(pairs) + top
-        nodes, at = np.unique(np.concatenate([own, below]), return_inverse=True)
-        count = np.zeros(len(nodes), np.uint32)
-        count[at[: len(own)]] = n_pairs
-        at = at[len(own) :]
-        order, sizes = np.argsort(at, kind="stable"), np.bincount(at, minlength=len(nodes))
-        third, n_triples = third[order], n_triples[order].astype(np.uint32)
-        container, pair = nodes // max(1, len(pairs)), nodes % max(1, len(pairs))
-        starts = np.flatnonzero(np.concatenate([[True], container[1:] != container[:-1]])) if len(nodes) else []
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        for start, end in zip(starts, [*starts[1:], len(nodes)]):
-            own, low, high = pair[start:end], ends[start], ends[end]
-            arrays = (first[own], second[own], count[start:end], sizes[start:end].astype(np.uint32), third[low:high], n_triples[low:high])
-            yield {"lang": lang, "container": int(container[start]), **{k: v.tobytes() for k, v in zip(NODES, arrays)}}
+        own = _containers(hot, many, [first, second])
+        below = _containers(hot, many, [first[top], second[top], third])
+        own_order, below_order = np.argsort(own, kind="stable"), np.argsort(below, kind="stable")
+        own_ends, below_ends = (np.cumsum(np.bincount(c, minlength=many)) for c in (own, below))
+        del own, below
+        for container in range(many):
+            own, below = (
+                order[ends[container - 1] if container else 0 : ends[container]] for order, ends in ((own_order, own_ends), (below_order, below_ends))
+            )
+            if len(own) or len(below):
+                nodes, at = np.unique(np.concatenate([own, top[below]]), return_inverse=True)
+                count = np.zeros(len(nodes), np.uint32)
+                count[at[: len(own)]] = n_pairs[own]
+                # Triples are in the order of their pairs.
+                sizes = np.bincount(at[len(own) :], minlength=len(nodes)).astype(np.uint32)
+                arrays = (first[nodes], second[nodes], count, sizes, third[below], n_triples[below])
+                yield {"lang": lang, "container": container, **{k: v.tobytes() for k, v in zip(NODES, arrays)}}
 
     kinds = pa.schema([("lang", pa.string()), ("container", pa.int32()), *((name, pa.binary()) for name in NODES)])
 
     def spilled(batches):
         for lang, part in _by_language(batches, WORDS_AT_ONCE):
-            yield pa.RecordBatch.from_pylist(list(runs(lang, part)), kinds)
+            for some in batched(runs(lang, part), max(1, many // 16)):
+                yield pa.RecordBatch.from_pylist(list(some), kinds)
 
     return spilled
 

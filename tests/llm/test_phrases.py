@@ -3,6 +3,8 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from marquee.llm import phrases as module
@@ -53,6 +55,15 @@ def test_odd_rows_and_bursting_containers(documents, monkeypatch):
     assert sorted(tuple(r) for r in phrases(documents(rows).repartition(7), least=3, most=15).collect()) == want
 
 
+def test_counts_leave_a_task_in_small_batches():
+    """A task never holds all its counted phrases a second time to pass them on."""
+    texts = [" ".join(f"w{i * j % 997}" for j in range(200)) for i in range(50)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+    spilled = list(module._spilling(np.zeros(0, np.uint64), 64)(iter([batch])))
+    assert sum(b.num_rows for b in spilled) == 64
+    assert max(b.nbytes for b in spilled) < sum(b.nbytes for b in spilled) / 8
+
+
 def test_no_documents(documents):
     assert phrases(documents([])).collect() == []
     assert phrases(documents([(1, None), (2, ", .")])).collect() == []
