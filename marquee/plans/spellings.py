@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import trim_key
-from marquee.sources.tables import read_table
+from marquee.session import new_work_folder
+from marquee.sources.tables import read_table, write_table
 
 #: Names longer than this are matched by pieces: leaving characters out of them
 #: would give too many texts.
@@ -59,21 +60,31 @@ def similar_names(names: DataFrame, max_edits: int = 2) -> DataFrame:
     characters around a name don't count; null and empty names are left out.
     Returns ``name`` (the smaller by code point), ``other_name``, ``edits``, and how
     often each is used.  Only names that share a key are compared, and nearly all of
-    those are similar, so the work grows with the names and the pairs found.
+    those are similar, so the work grows with the names and the pairs found.  A name
+    has over a hundred keys, so they travel with its number instead of its text.
     """
-    used = names.select(trim_key("name").alias("name")).where("name <> ''").groupBy("name").agg(F.count("*").alias("name_rows"))
-    lower, length = F.lower("name"), F.char_length(F.lower("name"))
+    used = names.select(trim_key("name").alias("name")).where("name <> ''").groupBy("name").agg(F.count("*").alias("rows"))
+    # Stored, so that a name has the same number whenever it is read.
+    used = used.select(F.monotonically_increasing_id().alias("id"), F.struct("name", "rows").alias("used"))
+    used = write_table(used, new_work_folder(names.sparkSession, "similar-names"))
+    lower = F.lower("used.name")
+    length = F.char_length(lower)
     # Names around the limit take both kinds of keys, so that they meet either side.
     none = F.array().cast("array<bigint>")
     keys = F.concat(
         F.when(length <= LONG + max_edits, _short_keys(lower, max_edits)).otherwise(none),
         F.when(length > LONG, _long_keys(lower, max_edits)).otherwise(none),
     )
-    keyed = used.select("name", "name_rows", F.explode(keys).alias("key"))
-    others = keyed.toDF("other_name", "other_rows", "key")
-    edits = F.levenshtein(F.lower("name"), F.lower("other_name"), max_edits)
-    pairs = keyed.join(others, "key").where("name < other_name").withColumn("edits", edits).where("edits >= 0")
-    return pairs.select("name", "other_name", "edits", "name_rows", "other_rows").distinct()
+    keyed = used.select("id", F.explode(keys).alias("key"))
+    # Spark takes the keys for as small as the names, and would send them all to every task.
+    met = keyed.alias("one").hint("merge").join(keyed.alias("other"), "key").where("one.id < other.id")
+    met = met.select(F.col("one.id").alias("id"), F.col("other.id").alias("other_id")).distinct()
+    met = met.join(used, "id").join(used.toDF("other_id", "other_used"), "other_id")
+    pairs = met.select(F.least("used", "other_used").alias("one"), F.greatest("used", "other_used").alias("other"))
+    edits = F.levenshtein(F.lower("one.name"), F.lower("other.name"), max_edits)
+    return pairs.select(
+        "one.name", F.col("other.name").alias("other_name"), edits.alias("edits"), F.col("one.rows").alias("name_rows"), F.col("other.rows").alias("other_rows")
+    ).where("edits >= 0")
 
 
 def director_name_spellings_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,6 +48,13 @@ def test_similar_names_equal_a_comparison_of_all_pairs(spark):
     assert len(found) == len(expected) and set(found) == expected
 
 
+def test_keys_of_names_are_not_sent_to_every_task(spark, tmp_path, capsys):
+    """However small the stored names are, their keys take far more room."""
+    spark.createDataFrame([("Ann Lee",), ("Anne Lee",), ("Bo",)], "name string").write.parquet(str(tmp_path / "names"))
+    similar_names(spark.read.parquet(str(tmp_path / "names"))).explain()
+    assert "SortMergeJoin [key#" in capsys.readouterr().out
+
+
 def tags_of(rows):
     tags = defaultdict(set)
     for r in rows:
