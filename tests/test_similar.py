@@ -8,9 +8,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from marquee.plans import similar
 from marquee.plans.layout import MOVIE_COLUMNS, MOVIE_SCHEMA
 from marquee.plans.similar import similar_movies
 from marquee.plans.spellings import similar_names
+from marquee.sources.tables import write_table
 
 
 def plain_edits(a, b):
@@ -102,5 +104,25 @@ def test_similar_movies_equal_a_comparison_of_all_pairs(spark, group):
         assert sorted(found[a].values(), reverse=True) == pytest.approx(due)
 
 
+def test_few_sets_of_common_tags_are_stored(spark, monkeypatch):
+    """Movies that share a director are similar enough to rule out most sets of common tags."""
+    choice = random.Random(8)
+    rows = [
+        {"movie_link": f"m{i}", "director_name": f"d{i % 40}", "actor_1_name": f"a{i % 40}", "plot_keywords": "|".join(choice.sample("abcdefghij", 6))}
+        for i in range(600)
+    ]
+    written = []
+
+    def counted(df, path):
+        table = write_table(df, path)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(similar, "write_table", counted)
+    movies = spark.createDataFrame([tuple(r.get(c) for c in MOVIE_COLUMNS) for r in rows], MOVIE_SCHEMA)
+    assert similar_movies(movies, k=3, group=15).count() == 3 * len(rows)
+    assert sum(written) < 20 * len(rows)
+
+
 def test_no_movies(spark):
     assert similar_movies(spark.createDataFrame([], MOVIE_SCHEMA)).collect() == []
