@@ -120,16 +120,11 @@ class WordCodes(dict):
         return total
 
 
-_codes: dict[int, WordCodes] = {}
-
-
 def _predicting(model) -> Callable[[Batches], Batches]:
     def predictions(batches):
         trees = model.value
-        if id(trees) not in _codes:
-            _codes.clear()
-            _codes[id(trees)] = WordCodes(trees)
-        codes = _codes[id(trees)]
+        # Words are remembered for one task, as its process goes on to other work.
+        codes = WordCodes(trees)
         for batch in batches:
             found, scores = [], []
             for text in batch.column("_text"):

@@ -8,12 +8,16 @@ planned slots by their rank among the pieces of their length.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +27,30 @@ from marquee.sources.tables import read_table
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 SEQUENCE = 1024
-#: Words whose ids, or numbers of tokens, a task remembers; then it starts again.
-REMEMBERED, REMEMBERED_COUNTS = 300_000, 1_000_000
+#: Words that a worker process remembers; then it keeps those of the texts at hand.
+REMEMBERED = 400_000
+#: Texts are tokenized together up to about this many bytes, longer ones alone.
+TOGETHER = 5_000_000
+#: Letters on which all versions of Unicode agree.
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u01bf\u0400-\u0481\u048a-\u0513\u4e00-\u9fa5\uac00-\ud7a3"
+#: The parts into which a byte-level tokenizer splits text of these letters and ASCII.
+PARTS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[0-9]+| ?[^\s{LETTERS}0-9]+|\s+(?!\S)|\s+")
+BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+
+
+def byte_letters() -> np.ndarray:
+    """The letters, as numbers, that byte-level vocabularies write for the 256 bytes."""
+    printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    letters = np.zeros(256, "<u4")
+    letters[printed] = printed
+    letters[letters == 0] = np.arange(256, 512 - len(printed))
+    return letters
+
+
+def spans(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Parts of an array, one after another."""
+    moved = np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+    return values[moved + np.arange(len(moved))]
 
 
 class WordIds:
@@ -33,62 +59,126 @@ class WordIds:
     A byte-level tokenizer never joins characters across the start of white
     space, so a text's ids are those of its words.  A text with further white
     space next to a space is tokenized as a whole.
+
+    Most words are split into parts here, which takes half the time of the
+    tokenizer's own splitting; its model then gives the ids.  Words with other
+    characters, or with the first one of a special token, go through all of it.
     """
 
     def __init__(self, tokenizer) -> None:
+        from tokenizers import Tokenizer, pre_tokenizers
+
         self.tokenizer = tokenizer
-        self.known: dict[str, bytes] = {}
-        self.counts: dict[str, int] = {}
         vocabulary = tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         # Byte-level vocabularies write a space as this letter.
         self.opens[[i for token, i in vocabulary.items() if token[0] == "\u0120"]] = True
+        self.of_parts = Tokenizer(tokenizer.model)
+        self.of_parts.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self.letters = byte_letters()
+        self.letters[0] = ord(" ")  # between parts
+        special = "".join({re.escape(token.content[0]) for token in tokenizer.get_added_tokens_decoder().values()})
+        splitting = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
+        usual = tokenizer.normalizer is None and BYTE_LEVEL.items() <= splitting.items()
+        self.other = re.compile(rf"[^{LETTERS}\n -~]" + (f"|[{special}]" if special else "") if usual else "")
+        # The ids of word n are those in ``known`` from ``ends[n]`` to ``ends[n + 1]``.
+        self.numbers: dict[str, int] = {}
+        self.known, self.ends = np.empty(0, "<u4"), np.zeros(1, np.int64)
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
-    def new_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of new words, tokenized in one go, and where each word begins and
-        the last one ends; each begins at a token with a space."""
-        ids = self.ids(" " + " ".join(words))
-        return ids, np.append(np.flatnonzero(self.opens[ids]), len(ids))
+    def ids_of_parts(self, text: str) -> np.ndarray:
+        """``ids`` of a text that has no ``other`` characters."""
+        parts = np.frombuffer("\0".join(PARTS.findall(text)).encode(), np.uint8)
+        written = self.letters[parts].tobytes().decode("utf-32-le")
+        return np.array(self.of_parts.encode_batch_fast([written], add_special_tokens=False)[0].ids, dtype="<u4")
 
     def learn(self, words: list[str]) -> None:
-        ids, starts = self.new_ids(words)
-        ids, starts = ids.tobytes(), (4 * starts).tolist()
-        self.known.update(zip(words, [ids[a:b] for a, b in zip(starts, starts[1:])], strict=True))
-
-    def count(self, text: str) -> int:
-        """How many tokens ``of_text`` gives, from remembered numbers alone."""
-        first, *rest = text.split(" ")
-        new = set(rest).difference(self.counts)
-        if first[-1:].isspace() or any(not word or word[-1].isspace() for word in new):
-            return len(self.ids(text))
-        if new:
-            if len(self.counts) >= REMEMBERED_COUNTS:
-                self.counts.clear()
-                new = set(rest)
-            words = list(new)
-            self.counts.update(zip(words, np.diff(self.new_ids(words)[1]).tolist(), strict=True))
-        return (len(self.ids(first)) if first else 0) + sum(map(self.counts.__getitem__, rest))
+        """Remember the ids of new words, tokenized in one go; each word begins at
+        a token with a space."""
+        others = list(filter(self.other.search, words))
+        if others:
+            found = set(others)
+            words = [word for word in words if word not in found]
+        for some, tokenize in ((words, self.ids_of_parts), (others, self.ids)):
+            if some:
+                ids = tokenize(" " + " ".join(some))
+                ends = np.append(np.flatnonzero(self.opens[ids])[1:], len(ids))
+                self.numbers.update(zip(some, range(len(self.numbers), len(self.numbers) + len(some)), strict=True))
+                self.ends = np.append(self.ends, len(self.known) + ends)
+                self.known = np.append(self.known, ids)
+
+    def keep(self, words: list[str], number: np.ndarray) -> None:
+        """Forget all words but these, which have these numbers, and number them anew."""
+        lengths = np.diff(self.ends)[number]
+        self.known = spans(self.known, self.ends[number], lengths)
+        self.ends = np.append(0, np.cumsum(lengths))
+        self.numbers = dict(zip(words, range(len(words))))
+
+    def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For every word of the texts, where its ids start in the array that comes
+        last and how many they are; then the place of each text's first word."""
+        split = pc.split_pattern(texts.fill_null(""), " ")
+        firsts, sizes = split.offsets.to_numpy()[:-1], np.diff(split.offsets.to_numpy())
+        coded = split.flatten().dictionary_encode()
+        words, place = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        number = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int64, len(words))
+        is_new = number < 0
+        # Texts with a word that is empty or ends in white space are tokenized as a whole.
+        spaced = np.zeros(len(words), bool)
+        spaced[is_new] = [not word or word[-1].isspace() for word in compress(words, is_new)]
+        whole = spaced[place]
+        whole[firsts] = [words[i][-1:].isspace() for i in place[firsts]]
+        whole = np.logical_or.reduceat(whole, firsts)
+        # A text's first word has no space before it.
+        by_word = np.repeat(~whole, sizes)
+        by_word[firsts] = False
+        used = np.zeros(len(words), bool)
+        used[place[by_word]] = True
+        new = list(compress(words, used & is_new))
+        if len(self.numbers) + len(new) > REMEMBERED:
+            kept = used & ~is_new
+            self.keep(list(compress(words, kept)), number[kept])
+            number[kept] = np.arange(len(self.numbers))
+        self.learn(new)
+        number[used & is_new] = [self.numbers[word] for word in new]
+        number = np.where(by_word, number[place], -1)
+        begun = [self.ids(text.as_py() if all_of_it else words[i]) for text, all_of_it, i in zip(texts, whole, place[firsts])]
+        number[firsts] = len(self.numbers) + np.arange(len(begun))
+        ends = np.append(self.ends, len(self.known) + np.cumsum([len(ids) for ids in begun]))
+        lengths = np.append(np.diff(ends), 0)  # the last one is for words of texts tokenized as a whole
+        return ends[number], lengths[number], firsts, np.concatenate([self.known, *begun])
+
+    def counts(self, texts: pa.Array) -> np.ndarray:
+        """How many tokens each text has."""
+        _, lengths, firsts, _ = self._words(texts)
+        return np.add.reduceat(lengths, firsts)
+
+    def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another, and how many each text has."""
+        starts, lengths, firsts, known = self._words(texts)
+        return spans(known, starts, lengths), np.add.reduceat(lengths, firsts)
 
     def of_text(self, text: str) -> bytes:
-        first, *rest = text.split(" ")
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        new = list(set(rest).difference(self.known))
-        if first[-1:].isspace() or any(not word or word[-1].isspace() for word in new):
-            return self.ids(text).tobytes()
-        if new:
-            self.learn(new)
-        return (self.ids(first).tobytes() if first else b"") + b"".join(map(self.known.__getitem__, rest))
+        return self.of_texts(pa.array([text], pa.string()))[0].tobytes()
+
+
+def together(batches: Batches, column: str) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches with about ``TOGETHER`` bytes of text, or one row."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // TOGETHER)) + 1
+        for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), len(sizes)]):
+            if start < stop:
+                yield batch.slice(start, stop - start)
 
 
 _loaded: dict[int, WordIds] = {}
 
 
 def _word_ids(source: str) -> WordIds:
-    """One tokenizer with its remembered words for each worker process."""
+    """One tokenizer for each worker process."""
     key = zlib.crc32(source.encode())
     if key not in _loaded:
         from tokenizers import Tokenizer
@@ -106,22 +196,23 @@ def cuts(length: int, most: int) -> list[int]:
 def _tokenizing(tokenizer, keep_ids: bool, most: int) -> Callable[[Batches], Batches]:
     def pieces(batches):
         words = _word_ids(tokenizer.value)
-        end = np.array([END_ID], dtype="<u4").tobytes()
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = words.of_text(text.as_py() or "") + end
-                starts = cuts(len(ids) // 4, most)
-                for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], len(ids) // 4])):
-                    part = ids[4 * start : 4 * stop]
-                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(part), np.frombuffer(part, "<i4") if keep_ids else None))
+        for batch in together(batches, "text"):
+            ids, counts = words.of_texts(batch.column("text"))
+            ids = np.insert(ids, np.cumsum(counts), END_ID)
+            rows, begin = [], 0
+            for row, length in enumerate((counts + 1).tolist()):
+                starts = cuts(length, most)
+                for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], length])):
+                    rows.append((row, piece, start, stop - start, zlib.crc32(ids[begin + start : begin + stop])))
+                begin += length
+            row, piece, start, length, crc32 = map(np.array, zip(*rows))
+            ends = pa.array(np.append(0, np.cumsum(length)), pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(column, kind)
-                    for column, kind in zip(
-                        zip(*rows) if rows else [[]] * 6,
-                        (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())),
-                    )
+                    batch.column("doc_id").take(pa.array(row)).cast(pa.int64()),
+                    pa.array(piece, pa.int32()),
+                    *(pa.array(column, pa.int64()) for column in (start, length, crc32)),
+                    pa.ListArray.from_arrays(ends, pa.array(ids.view("<i4"))) if keep_ids else pa.nulls(len(rows), pa.list_(pa.int32())),
                 ],
                 ["doc_id", "piece", "start", "length", "ids_crc32", "ids"],
             )
@@ -146,8 +237,8 @@ def tokenized(documents: DataFrame, tokenizer_file: str, keep_ids: bool = True,
 def _counting(tokenizer) -> Callable[[Batches], Batches]:
     def counts(batches):
         words = _word_ids(tokenizer.value)
-        for batch in batches:
-            n = [words.count(text.as_py() or "") + 1 for text in batch.column("_text")]
+        for batch in together(batches, "_text"):
+            n = words.counts(batch.column("_text")) + 1
             names = [name for name in batch.schema.names if name != "_text"]
             yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(n, pa.int64())], [*names, "n_tokens"])
 

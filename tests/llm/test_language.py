@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+import gc
 import math
 
+import pyarrow as pa
 from conftest import data_dir
 
+from marquee.llm import language
 from marquee.llm.language import ContextTrees, WordCodes, language_job, learn_languages, predict_language
 from tests.llm.conftest import ODD_TEXTS
 
@@ -56,6 +59,16 @@ def test_long_texts_teach_their_language(documents):
     assert [r["lang_pred"] for r in predict_language(documents([(1, "der bruder")]), trees).collect()] == ["de"]
 
 
+def test_words_are_forgotten_after_a_task():
+    class Model:
+        value = ContextTrees({"en": [ENGLISH], "de": [GERMAN]})
+
+    batch = pa.record_batch({"_text": [ENGLISH, GERMAN]})
+    assert [b.column("lang_pred").to_pylist() for b in language._predicting(Model)(iter([batch]))] == [["en", "de"]]
+    gc.collect()
+    assert not [o for o in gc.get_objects() if type(o) is WordCodes and o.trees is Model.value]
+
+
 def test_nothing_learned(documents):
     trees = learn_languages(documents([]))
     assert [r["lang_pred"] for r in predict_language(documents([(1, "a")]), trees).collect()] == ["und"]

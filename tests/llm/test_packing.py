@@ -5,11 +5,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from conftest import data_dir
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from marquee.llm import packing
 from marquee.llm.packing import TOKENIZER, WordIds, best_fit, packed_documents, packing_job
 from tests.llm.conftest import ODD_TEXTS
 
@@ -64,6 +66,27 @@ def test_ids_of_words_are_those_of_the_text(text):
     assert np.frombuffer(WordIds(PLAIN).of_text(text), "<u4").tolist() == want
 
 
+def test_ordinary_words_skip_the_splitting_of_the_tokenizer(monkeypatch):
+    words = WordIds(PLAIN)
+    seen = []
+    monkeypatch.setattr(words, "ids", lambda text: seen.append(text) or WordIds.ids(words, text))
+    text = "It's the gar\u00e7on, who paid 25 (or 30).\nThe <|endoftext|> of \u00bd caf\u00e9!"
+    assert np.frombuffer(words.of_text(text), "<u4").tolist() == PLAIN.encode(text, add_special_tokens=False).ids
+    assert sorted(seen) == [" <|endoftext|> \u00bd", "It's"]
+
+
+def test_remembered_words_are_bounded(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 50)
+    words = WordIds(PLAIN)
+    for n in range(20):
+        texts = ["", f"same word{n} " + " ".join(f"w{i}, again" for i in range(20 * n, 20 * n + 40)), None]
+        want = [PLAIN.encode(text or "", add_special_tokens=False).ids for text in texts]
+        ids, counts = words.of_texts(pa.array(texts))
+        assert ids.tolist() == sum(want, [])
+        assert counts.tolist() == words.counts(pa.array(texts)).tolist() == [len(w) for w in want]
+        assert len(words.numbers) <= 50
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.dictionaries(st.integers(1, 32), st.integers(1, 50), max_size=12))
 def test_best_fit_places_every_rank_once(counts):
