@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.work import Batches, map_batches
+from marquee.llm.work import Batches, map_batches, together
 from marquee.sources.tables import read_table
 
 ORDER = 4
@@ -120,22 +120,24 @@ class WordCodes(dict):
         return total
 
 
-def _predicting(model) -> Callable[[Batches], Batches]:
+def _predicting(model, column: str = "_text") -> Callable[[Batches], Batches]:
+    """Adds predictions for the texts in ``column``, and drops ``_text``."""
+
     def predictions(batches):
         trees = model.value
         # Words are remembered for one task, as its process goes on to other work.
         codes = WordCodes(trees)
-        for batch in batches:
+        for batch in together(batches, column):
             found, scores = [], []
-            for text in batch.column("_text"):
+            for text in batch.column(column):
                 *bits, words = codes.of_text(text.as_py() or "")
                 best = int(np.argmin(bits)) if words else None
                 found.append(UNKNOWN if best is None else trees.languages[best])
                 scores.append(0.0 if best is None else 1.0 / sum(2.0 ** ((bits[best] - b) / words) for b in bits))
-            columns = [batch.column(name) for name in batch.schema.names if name != "_text"]
+            names = [name for name in batch.schema.names if name != "_text"]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(found, pa.string()), pa.array(scores, pa.float64())],
-                [*(name for name in batch.schema.names if name != "_text"), "lang_pred", "score"],
+                [*map(batch.column, names), pa.array(found, pa.string()), pa.array(scores, pa.float64())],
+                [*names, "lang_pred", "score"],
             )
 
     return predictions
@@ -172,11 +174,13 @@ def predict_language(documents: DataFrame, trees: ContextTrees, keep: tuple[str,
     is null or has no letters gets ``und`` and 0.  Equally short codes go to the
     language first in order of its name.  With nothing learned, all is ``und``.
     """
-    rows = documents.select(*keep, F.col("text").alias("_text"))
+    # A text that is kept goes to the tasks once.
+    column = "text" if "text" in keep else "_text"
+    rows = documents.select(*keep) if column in keep else documents.select(*keep, F.col("text").alias(column))
     kinds = rows.drop("_text").schema.add("lang_pred", "string").add("score", "double")
     if not trees.languages:
         return rows.drop("_text").withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
-    return map_batches(rows, _predicting(documents.sparkSession.sparkContext.broadcast(trees)), kinds)
+    return map_batches(rows, _predicting(documents.sparkSession.sparkContext.broadcast(trees), column), kinds)
 
 
 def held_out(doc_id: Column) -> Column:

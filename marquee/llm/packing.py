@@ -13,6 +13,7 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import compress, repeat
 
 import numpy as np
@@ -21,16 +22,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.work import Batches, map_batches, stored
+from marquee.llm.work import Batches, map_batches, stored, together
 from marquee.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 SEQUENCE = 1024
-#: Words that a worker process remembers; then it keeps those of the texts at hand.
+#: Words that a task remembers; then it keeps those of the texts at hand.
 REMEMBERED = 400_000
-#: Texts are tokenized together up to about this many bytes, longer ones alone.
-TOGETHER = 5_000_000
+#: Words are tokenized so many at a time, as the tokenizer needs some hundred bytes for each.
+AT_ONCE = 20_000
 #: Letters on which all versions of Unicode agree.
 LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u01bf\u0400-\u0481\u048a-\u0513\u4e00-\u9fa5\uac00-\ud7a3"
 #: The parts into which a byte-level tokenizer splits text of these letters and ASCII.
@@ -102,10 +103,11 @@ class WordIds:
             found = set(others)
             words = [word for word in words if word not in found]
         for some, tokenize in ((words, self.ids_of_parts), (others, self.ids)):
-            if some:
-                ids = tokenize(" " + " ".join(some))
+            for start in range(0, len(some), AT_ONCE):
+                part = some[start : start + AT_ONCE]
+                ids = tokenize(" " + " ".join(part))
                 ends = np.append(np.flatnonzero(self.opens[ids])[1:], len(ids))
-                self.numbers.update(zip(some, range(len(self.numbers), len(self.numbers) + len(some)), strict=True))
+                self.numbers.update(zip(part, range(len(self.numbers), len(self.numbers) + len(part)), strict=True))
                 self.ends = np.append(self.ends, len(self.known) + ends)
                 self.known = np.append(self.known, ids)
 
@@ -116,6 +118,10 @@ class WordIds:
         self.ends = np.append(0, np.cumsum(lengths))
         self.numbers = dict(zip(words, range(len(words))))
 
+    def forget(self) -> None:
+        """Forget all words."""
+        self.keep([], np.empty(0, np.int64))
+
     def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For every word of the texts, where its ids start in the array that comes
         last and how many they are; then the place of each text's first word."""
@@ -164,27 +170,23 @@ class WordIds:
         return self.of_texts(pa.array([text], pa.string()))[0].tobytes()
 
 
-def together(batches: Batches, column: str) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches with about ``TOGETHER`` bytes of text, or one row."""
-    for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // TOGETHER)) + 1
-        for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), len(sizes)]):
-            if start < stop:
-                yield batch.slice(start, stop - start)
-
-
 _loaded: dict[int, WordIds] = {}
 
 
-def _word_ids(source: str) -> WordIds:
-    """One tokenizer for each worker process."""
+@contextmanager
+def _word_ids(source: str) -> Iterator[WordIds]:
+    """The tokenizer of this worker process.  It remembers words for one task, as
+    the process goes on to other work."""
     key = zlib.crc32(source.encode())
     if key not in _loaded:
         from tokenizers import Tokenizer
 
         _loaded[key] = WordIds(Tokenizer.from_str(source))
-    return _loaded[key]
+    try:
+        yield _loaded[key]
+    finally:
+        _loaded[key].forget()
+        pa.default_memory_pool().release_unused()
 
 
 def cuts(length: int, most: int) -> list[int]:
@@ -195,27 +197,27 @@ def cuts(length: int, most: int) -> list[int]:
 
 def _tokenizing(tokenizer, keep_ids: bool, most: int) -> Callable[[Batches], Batches]:
     def pieces(batches):
-        words = _word_ids(tokenizer.value)
-        for batch in together(batches, "text"):
-            ids, counts = words.of_texts(batch.column("text"))
-            ids = np.insert(ids, np.cumsum(counts), END_ID)
-            rows, begin = [], 0
-            for row, length in enumerate((counts + 1).tolist()):
-                starts = cuts(length, most)
-                for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], length])):
-                    rows.append((row, piece, start, stop - start, zlib.crc32(ids[begin + start : begin + stop])))
-                begin += length
-            row, piece, start, length, crc32 = map(np.array, zip(*rows))
-            ends = pa.array(np.append(0, np.cumsum(length)), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").take(pa.array(row)).cast(pa.int64()),
-                    pa.array(piece, pa.int32()),
-                    *(pa.array(column, pa.int64()) for column in (start, length, crc32)),
-                    pa.ListArray.from_arrays(ends, pa.array(ids.view("<i4"))) if keep_ids else pa.nulls(len(rows), pa.list_(pa.int32())),
-                ],
-                ["doc_id", "piece", "start", "length", "ids_crc32", "ids"],
-            )
+        with _word_ids(tokenizer.value) as words:
+            for batch in together(batches, "text"):
+                ids, counts = words.of_texts(batch.column("text"))
+                ids = np.insert(ids, np.cumsum(counts), END_ID)
+                rows, begin = [], 0
+                for row, length in enumerate((counts + 1).tolist()):
+                    starts = cuts(length, most)
+                    for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], length])):
+                        rows.append((row, piece, start, stop - start, zlib.crc32(ids[begin + start : begin + stop])))
+                    begin += length
+                row, piece, start, length, crc32 = map(np.array, zip(*rows))
+                ends = pa.array(np.append(0, np.cumsum(length)), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("doc_id").take(pa.array(row)).cast(pa.int64()),
+                        pa.array(piece, pa.int32()),
+                        *(pa.array(column, pa.int64()) for column in (start, length, crc32)),
+                        pa.ListArray.from_arrays(ends, pa.array(ids.view("<i4"))) if keep_ids else pa.nulls(len(rows), pa.list_(pa.int32())),
+                    ],
+                    ["doc_id", "piece", "start", "length", "ids_crc32", "ids"],
+                )
 
     return pieces
 
@@ -236,11 +238,11 @@ def tokenized(documents: DataFrame, tokenizer_file: str, keep_ids: bool = True,
 
 def _counting(tokenizer) -> Callable[[Batches], Batches]:
     def counts(batches):
-        words = _word_ids(tokenizer.value)
-        for batch in together(batches, "_text"):
-            n = words.counts(batch.column("_text")) + 1
-            names = [name for name in batch.schema.names if name != "_text"]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(n, pa.int64())], [*names, "n_tokens"])
+        with _word_ids(tokenizer.value) as words:
+            for batch in together(batches, "_text"):
+                n = words.counts(batch.column("_text")) + 1
+                names = [name for name in batch.schema.names if name != "_text"]
+                yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(n, pa.int64())], [*names, "n_tokens"])
 
     return counts
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,9 @@ from marquee.sources.tables import write_table
 
 Batches = Iterator[pa.RecordBatch]
 
+#: Texts are worked on together up to about this many bytes, longer ones alone.
+TOGETHER = 1_000_000
+
 MIX_A = np.uint64(0xFF51AFD7ED558CCD)
 MIX_B = np.uint64(0xC4CEB9FE1A85EC53)
 SHIFT = np.uint64(33)
@@ -38,6 +42,16 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema) -
     return df.mapInArrow(function, schema)
 
 
+def together(batches: Batches, column: str) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches with about ``TOGETHER`` bytes of text, or one row."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // TOGETHER)) + 1
+        for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), len(sizes)]):
+            if start < stop:
+                yield batch.slice(start, stop - start)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit integers evenly; different inputs stay different."""
     values = (values ^ (values >> SHIFT)) * MIX_A

@@ -8,6 +8,7 @@ from conftest import data_dir
 
 from marquee.llm import language
 from marquee.llm.language import ContextTrees, WordCodes, language_job, learn_languages, predict_language
+from marquee.llm.work import map_batches
 from tests.llm.conftest import ODD_TEXTS
 
 ENGLISH = "the weather was rather nice and they went there with their brother"
@@ -69,6 +70,15 @@ def test_words_are_forgotten_after_a_task():
     assert not [o for o in gc.get_objects() if type(o) is WordCodes and o.trees is Model.value]
 
 
+def test_kept_texts_go_to_the_tasks_once(documents, monkeypatch):
+    sent = []
+    monkeypatch.setattr(language, "map_batches", lambda rows, *rest: sent.append(rows.columns) or map_batches(rows, *rest))
+    trees = ContextTrees({"en": [ENGLISH], "de": [GERMAN]})
+    found = predict_language(documents([(1, "der bruder"), (2, None)]), trees, ("doc_id", "text"))
+    assert sent == [["doc_id", "text"]]
+    assert sorted((r["doc_id"], r["text"], r["lang_pred"]) for r in found.collect()) == [(1, "der bruder", "de"), (2, None, "und")]
+
+
 def test_nothing_learned(documents):
     trees = learn_languages(documents([]))
     assert [r["lang_pred"] for r in predict_language(documents([(1, "a")]), trees).collect()] == ["und"]

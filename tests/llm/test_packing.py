@@ -87,6 +87,25 @@ def test_remembered_words_are_bounded(monkeypatch):
         assert len(words.numbers) <= 50
 
 
+def test_words_are_forgotten_after_a_task():
+    class Source:
+        value = PLAIN.to_str()
+
+    for task, column in ((packing._tokenizing(Source, True, 1024), "text"), (packing._counting(Source), "_text")):
+        batch = pa.record_batch({"doc_id": [1, 2], column: ["some words of a text", None]})
+        assert sum(found.num_rows for found in task(iter([batch]))) == 2
+        assert packing._loaded and not any(words.numbers or len(words.known) for words in packing._loaded.values())
+
+
+def test_words_tokenized_in_parts(monkeypatch):
+    monkeypatch.setattr(packing, "AT_ONCE", 3)
+    words, lengths = WordIds(PLAIN), []
+    monkeypatch.setattr(words, "ids_of_parts", lambda text: lengths.append(len(text.split())) or WordIds.ids_of_parts(words, text))
+    text = "a text of eight words, which are tokenized apart"
+    assert np.frombuffer(words.of_text(text), "<u4").tolist() == PLAIN.encode(text, add_special_tokens=False).ids
+    assert sorted(lengths) == [2, 3, 3]
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.dictionaries(st.integers(1, 32), st.integers(1, 50), max_size=12))
 def test_best_fit_places_every_rank_once(counts):
